@@ -1,0 +1,98 @@
+"""AdaBoost.R2 with linear loss (Drucker, 1997), as a loop over weighted Spark ML trees."""
+
+import math
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import functions as F
+
+from hazeline.functions.values import SEED
+from hazeline.ml.examples import Examples
+from hazeline.ml.forest import NODE_SCHEMA, Forest
+from hazeline.ml.scaling import Scaler
+from hazeline.ml.trees import SPLIT_BINS
+from hazeline.storage.scratch import checkpoint
+
+TREES_PER_CHECKPOINT = 5
+
+_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+@dataclass(frozen=True)
+class MedianEnsemble:
+    """Predicts the median of its trees, each counting with its vote."""
+
+    name: str
+    scaler: Scaler
+    forest: Forest
+    votes: np.ndarray
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        outputs = np.column_stack(list(self.forest.outputs(self.scaler.inputs(rows))))
+        ascending = np.argsort(outputs, axis=1)
+        middle = (self.votes[ascending].cumsum(axis=1) >= self.votes.sum() / 2).argmax(axis=1)
+        each = np.arange(len(rows))
+        return outputs[each, ascending[each, middle]]
+
+
+@dataclass(frozen=True)
+class AdaBoost:
+    """Shallow trees that attend ever more to the rows that earlier ones predicted badly."""
+
+    name: str = "adaboost"
+    trees: int = 200
+    depth: int = 3
+    learning_rate: float = 0.1
+
+    def fit(self, examples: Examples) -> MedianEnsemble:
+        nodes, votes = [], []
+        for tree_no, (tree, vote) in enumerate(self._boost(examples)):
+            nodes += _nodes(tree, tree_no)
+            votes.append(vote)
+        forest = Forest(pa.Table.from_pylist(nodes, NODE_SCHEMA))
+        return MedianEnsemble(self.name, examples.scaler, forest, np.array(votes))
+
+    def _boost(self, examples: Examples) -> Iterator[tuple[DecisionTreeRegressionModel, float]]:
+        learner = DecisionTreeRegressor(
+            maxDepth=self.depth, maxBins=SPLIT_BINS, weightCol="weight", seed=SEED
+        )
+        weight, error = F.col("weight"), F.abs(F.col("prediction") - F.col("label"))
+        totals = (F.max(error), F.avg(weight * error), F.avg(weight))
+        rows = examples.rows.select("label", "features", F.lit(1.0).alias("weight"))
+        for grown in range(1, self.trees + 1):
+            tree = learner.fit(rows)
+            scored = tree.transform(rows)
+            worst, weighted_error, mean_weight = scored.agg(*totals).first()
+            loss = weighted_error / (mean_weight * worst) if worst else 0.0
+            if not 0 < loss < 0.5:
+                # A perfect tree ends the ensemble; a useless one is kept only if it is alone.
+                if loss == 0 or grown == 1:
+                    yield tree, 1.0
+                return
+            vote = self.learning_rate * math.log((1 - loss) / loss)
+            yield tree, vote
+            reweighted = weight / mean_weight * F.exp(vote * (error / worst - 1))
+            rows = scored.select("label", "features", reweighted.alias("weight"))
+            if grown % TREES_PER_CHECKPOINT == 0:
+                rows = checkpoint(rows)
+
+
+def _nodes(tree: DecisionTreeRegressionModel, tree_no: int) -> list[dict]:
+    """A tree's nodes, from its description, which lists each node before its two branches."""
+    nodes, awaiting_right = [], []
+    for node_no, (feature, threshold, value) in enumerate(_NODE_LINE.findall(tree.toDebugString)):
+        node = {"tree_no": tree_no, "node_no": node_no}
+        nodes.append(node)
+        if value:
+            node["leaf_value"] = float(value)
+            if awaiting_right:
+                awaiting_right.pop()["right_no"] = node_no + 1
+        else:
+            node |= {"feature_no": int(feature), "threshold": float(threshold)}
+            node["left_no"] = node_no + 1
+            awaiting_right.append(node)
+    return nodes
