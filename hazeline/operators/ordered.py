@@ -107,11 +107,14 @@ class OrderedGroups:
                 for name in columns
             ),
         )
-        so_far = _so_far(self._in_block)
+        in_block, filled = {}, {}
+        for name in columns:
+            in_block[name], in_block[f"later_{name}"] = _neighbours(name, self._in_block)
+            filled[name] = F.coalesce(name, f"carried_{name}", f"later_{name}")
         return (
-            self._rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in columns})
+            self._rows.withColumns(in_block)
             .join(F.broadcast(carried), self._block_keys, "left")
-            .withColumns({name: F.coalesce(name, f"carried_{name}") for name in columns})
+            .withColumns(filled)
             .select(*self._columns)
         )
 
@@ -157,8 +160,12 @@ class OrderedGroups:
 
 def nearest_value(column: str, window: WindowSpec) -> Column:
     """The row's value, else the nearest earlier one in the window, else the nearest later one."""
+    return F.coalesce(*_neighbours(column, window))
+
+
+def _neighbours(column: str, window: WindowSpec) -> tuple[Column, Column]:
     # Without an earlier value, the nearest later one is the first of all: no quadratic frame.
-    return F.coalesce(
+    return (
         F.last(column, ignorenulls=True).over(_so_far(window)),
         F.first(column, ignorenulls=True).over(_whole(window)),
     )

@@ -1,0 +1,19 @@
+"""All ready-made queries by name."""
+
+import importlib
+import inspect
+import pkgutil
+
+from hazeline import queries
+
+_AREAS = [
+    importlib.import_module(area.name)
+    for area in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    if area.ispkg
+]
+QUERIES = {
+    name: function
+    for area in _AREAS
+    for name, function in inspect.getmembers(area, inspect.isfunction)
+    if function.__module__ == area.__name__ and not name.startswith("_")
+}
