@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+FIRST_WEEKEND_DAY = WEEKDAYS.index("Saturday")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -36,7 +37,7 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
         "month": F.month(ts),
         "year": F.year(ts),
         "day_of_week": weekday,
-        "is_weekend": (weekday >= 5).cast("int"),
+        "is_weekend": (weekday >= FIRST_WEEKEND_DAY).cast("int"),
         "time_of_day": F.when(hour.between(6, 11), 1)
         .when(hour.between(12, 17), 2)
         .when(hour.between(18, 21), 3)

@@ -1,22 +1,23 @@
 """Forecasts of the next days, each day's prediction feeding the features of the next.
 
-One row per station and model carries the features. Each day is one step of column arithmetic
-and one batched model call for all stations at once, with no shuffle in between.
+Spark reduces the stored hours to one row per station. Each task then takes its batch of stations
+through all days and models, so neither the horizon nor the number of models adds a stage.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import AQI_LAGS, AQI_MEANS, FEATURES, LAGS, SPANS, WEATHER
 from hazeline.functions.aqi import TOP_OF_SCALE, category, outlook
-from hazeline.functions.times import WEEKDAYS, calendar_fields, instant
-from hazeline.functions.values import lookup, nan_to_null, stable_random
+from hazeline.functions.times import FIRST_WEEKEND_DAY, WEEKDAYS, instant
+from hazeline.functions.values import lookup, stable_random
 from hazeline.ml.models import Model
-from hazeline.ml.scoring import model_names, own_prediction
+from hazeline.ml.scoring import model_names
 from hazeline.operators.hourly import HISTORY_DAYS, MIN_HISTORY_ROWS
 from hazeline.operators.predictions import FORECAST_HOUR
 from hazeline.operators.reshape import top_rows
@@ -36,6 +37,19 @@ DAILY_DRIFT = {"temperature": 2, "humidity": 5}
 HUMIDITY_RANGE = (10, 100)
 WEEKEND_FACTOR = 0.95
 
+# Takes a model, a batch of stations and the dates to forecast; gives the stations' state on each.
+_Course = Callable[[Model, pd.DataFrame, Sequence[date]], list[pd.DataFrame]]
+_DAY_COLUMNS = {
+    "station_id": "bigint",
+    "model_name": "string",
+    "day_no": "int",
+    "current_aqi": "int",
+    "temperature": "double",
+    "humidity": "double",
+    "predicted": "double",
+    "last_predicted": "double",
+}
+
 
 def inference_vectors(hours: DataFrame, as_of: datetime) -> DataFrame:
     """Each station's latest conditions and recent AQI history, where a forecast starts from.
@@ -72,34 +86,14 @@ def daily_forecasts(
     vectors: DataFrame, models: Sequence[Model], as_of: datetime, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Every model's forecast for every station, with the weather held as it is now."""
-    predicted, newest = F.col("predicted"), F.col("aqi_lag_1h")
-    inputs = {
-        "time_of_day": F.lit(1),
-        "aqi_change_1h": newest - F.col("aqi_lag_3h"),
-        "aqi_change_6h": newest - F.col("aqi_lag_6h"),
-    }
-    usable = F.when(nan_to_null(predicted) > 0, predicted).otherwise(F.col("recent_aqi"))
-    feedback = _shifted_lags(predicted) | {
-        "aqi_rolling_mean_6h": (5 * F.col("aqi_rolling_mean_6h") + predicted) / 6,
-        "aqi_rolling_mean_24h": (23 * F.col("aqi_rolling_mean_24h") + predicted) / 24,
-    }
-    state, prediction = _per_model(vectors, models), own_prediction(models)
-    for day_no in range(1, horizon + 1):
-        state = (
-            state.withColumns(_calendar_of_day(as_of, day_no) | inputs)
-            .withColumn("predicted", prediction)
-            .withColumn("predicted", _clamp(usable, LOWEST_FORECAST, TOP_OF_SCALE))
-            .withColumns(feedback | {f"day_{day_no}": F.struct(predicted)})
-        )
-    final_aqi = F.bround(f"day_{horizon}.predicted", 1)
-    return _per_day(state, as_of, horizon).select(
+    return _forecast_days(vectors, models, _daily_course, as_of, horizon).select(
         *("station_id", "model_name", "day_no", "for_date"),
         lookup(WEEKDAYS, F.weekday("for_date")).alias("weekday_name"),
-        F.bround("forecast.predicted", 1).alias("aqi"),
-        category(F.col("forecast.predicted")).alias("category"),
+        "aqi",
+        category(F.col("predicted")).alias("category"),
         F.col("model_name").isin([m.name for m in models if m.is_best]).alias("is_best"),
         "current_aqi",
-        outlook(F.col("current_aqi"), final_aqi).alias("trend"),
+        outlook(F.col("current_aqi"), F.bround("last_predicted", 1)).alias("trend"),
     )
 
 
@@ -110,50 +104,21 @@ def on_demand_forecasts(
 
     Where a model can't be applied or gives no number, all its days follow the current AQI instead.
     """
-    predicted, current, course = F.col("predicted"), F.col("current_aqi"), F.col("course")
-    start = dict.fromkeys(AQI_LAGS + AQI_MEANS, current) | {
-        "aqi_rolling_std_24h": 0.1 * current,
-        "aqi_change_1h": F.lit(0),
-        "aqi_change_6h": F.lit(0),
-        "course": F.array(current.cast("double")),
-        "failed": F.lit(False),
-    }
-    discount = F.when(F.col("is_weekend") == 1, WEEKEND_FACTOR).otherwise(1.0)
-    checked = {
-        "failed": F.col("failed") | F.isnan(predicted),
-        "predicted": _clamp(predicted, 0, TOP_OF_SCALE) * discount,
+    steps = {
+        f"{name}_step_{n}": reach * (2 * stable_random(f"{name} {as_of} {n}", "station_id") - 1)
+        for name, reach in DAILY_DRIFT.items()
+        for n in range(1, horizon + 1)
     }
-    squares = F.transform(course, lambda value: (value - F.col("mean")) ** 2)
-    feedback = _shifted_lags(predicted) | dict.fromkeys(AQI_MEANS, F.col("mean"))
-    feedback["aqi_rolling_std_24h"] = F.sqrt(_mean(squares))
-    feedback["aqi_change_1h"] = predicted - F.col("aqi_lag_1h")
-
-    state = _per_model(vectors, models).withColumns(start)
-    prediction = own_prediction([model for model in models if _can_predict(model)])
-    for day_no in range(1, horizon + 1):
-        calendar = _calendar_of_day(as_of, day_no)
-        state = (
-            state.withColumns(calendar | _drifted_weather(as_of, day_no))
-            .withColumn("predicted", prediction)
-            .withColumns(checked)
-            .withColumn("course", F.array_append(course, predicted))
-            .withColumn("mean", _mean(course))
-            .withColumns(feedback | {f"day_{day_no}": F.struct(predicted, *DAILY_DRIFT)})
-        )
-    fallback = current * (0.9 + 0.03 * F.col("day_no"))
-    aqi = F.when(F.col("failed"), fallback).otherwise(F.col("forecast.predicted"))
-    return _per_day(state, as_of, horizon).select(
-        *("station_id", "model_name", "day_no", "for_date"),
-        *("forecast.temperature", "forecast.humidity"),
-        F.bround(aqi, 1).alias("aqi"),
-    )
+    days = _forecast_days(vectors.withColumns(steps), models, _drifting_course, as_of, horizon)
+    return days.select("station_id", "model_name", "day_no", "for_date", *DAILY_DRIFT, "aqi")
 
 
 def prediction_records(
     days: DataFrame, models: Sequence[Model], as_of: datetime, saved_at: datetime
 ) -> DataFrame:
     """Daily forecasts nested into one record per station, shaped like the predictions table."""
-    day = F.struct("day_no", F.col("for_date").cast("string"), "weekday_name", "aqi")
+    for_date = F.col("for_date").cast("string").alias("for_date")
+    day = F.struct("day_no", for_date, "weekday_name", "aqi")
     labels = F.map_from_arrays(model_names(models), F.lit([m.display_name for m in models]))
     entry = F.struct(
         "model_name",
@@ -177,48 +142,98 @@ def prediction_records(
     )
 
 
-def _per_model(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
-    return vectors.withColumn("model_name", F.explode(model_names(models)))
-
-
-def _per_day(state: DataFrame, as_of: datetime, horizon: int) -> DataFrame:
-    days = F.array(*(f"day_{day_no}" for day_no in range(1, horizon + 1)))
-    return (
-        state.select("*", F.posexplode(days).alias("day_no", "forecast"))
-        .withColumn("day_no", F.col("day_no") + 1)
-        .withColumn("for_date", F.date_add(F.lit(as_of.date()), "day_no"))
+def _forecast_days(
+    vectors: DataFrame, models: Sequence[Model], course: _Course, as_of: datetime, horizon: int
+) -> DataFrame:
+    dates = [as_of.date() + timedelta(days=n) for n in range(1, horizon + 1)]
+
+    def forecast(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for stations in batches:
+            for model in models:
+                days = course(model, stations, dates)
+                shared = {"model_name": model.name, "last_predicted": days[-1].predicted}
+                for day_no, day in enumerate(days, 1):
+                    yield day.assign(day_no=day_no, **shared)[list(_DAY_COLUMNS)]
+
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _DAY_COLUMNS.items())
+    return vectors.mapInPandas(forecast, schema).withColumns(
+        {"for_date": F.date_add(F.lit(as_of.date()), "day_no"), "aqi": F.bround("predicted", 1)}
     )
 
 
-def _calendar_of_day(as_of: datetime, day_no: int) -> dict[str, Column]:
-    noon = datetime.combine(as_of.date() + timedelta(days=day_no), time(FORECAST_HOUR))
-    return calendar_fields(instant(noon))
-
-
-def _shifted_lags(newest: Column) -> dict[str, Column]:
-    return dict(zip(AQI_LAGS, [newest, *map(F.col, AQI_LAGS)]))
-
-
-def _drifted_weather(as_of: datetime, day_no: int) -> dict[str, Column]:
-    key = ("station_id", instant(as_of), F.lit(day_no))
-    drifted = {
-        name: F.col(name) + reach * (2 * stable_random(name, *key) - 1)
-        for name, reach in DAILY_DRIFT.items()
+def _daily_course(model: Model, state: pd.DataFrame, dates: Sequence[date]) -> list[pd.DataFrame]:
+    days = []
+    for day in dates:
+        state = state.assign(
+            **_noon_of(day),
+            time_of_day=1,
+            aqi_change_1h=state.aqi_lag_1h - state.aqi_lag_3h,
+            aqi_change_6h=state.aqi_lag_1h - state.aqi_lag_6h,
+        )
+        raw = _predict(model, state)
+        predicted = np.where(raw > 0, raw, state.recent_aqi).clip(LOWEST_FORECAST, TOP_OF_SCALE)
+        state = state.assign(
+            predicted=predicted,
+            **_shifted_lags(state, predicted),
+            aqi_rolling_mean_6h=(5 * state.aqi_rolling_mean_6h + predicted) / 6,
+            aqi_rolling_mean_24h=(23 * state.aqi_rolling_mean_24h + predicted) / 24,
+        )
+        days.append(state)
+    return days
+
+
+def _drifting_course(
+    model: Model, state: pd.DataFrame, dates: Sequence[date]
+) -> list[pd.DataFrame]:
+    current = state.current_aqi.to_numpy(float)
+    state = state.assign(
+        **dict.fromkeys(AQI_LAGS + AQI_MEANS, current),
+        aqi_rolling_std_24h=0.1 * current,
+        aqi_change_1h=0,
+        aqi_change_6h=0,
+    )
+    days, seen = [], [current]
+    for day_no, day in enumerate(dates, 1):
+        state = state.assign(
+            **_noon_of(day),
+            time_of_day=2,
+            temperature=state.temperature + state[f"temperature_step_{day_no}"],
+            humidity=(state.humidity + state[f"humidity_step_{day_no}"]).clip(*HUMIDITY_RANGE),
+        )
+        try:
+            raw = _predict(model, state)
+        except (ValueError, IndexError):
+            raw = np.full(len(state), np.nan)
+        predicted = raw.clip(0, TOP_OF_SCALE) * np.where(state.is_weekend, WEEKEND_FACTOR, 1)
+        seen.append(predicted)
+        state = state.assign(
+            **_shifted_lags(state, predicted),
+            **dict.fromkeys(AQI_MEANS, np.mean(seen, axis=0)),
+            aqi_rolling_std_24h=np.std(seen, axis=0),
+            aqi_change_1h=predicted - seen[-2],
+        )
+        days.append(state)
+    failed = np.isnan(seen).any(axis=0)
+    return [
+        day.assign(predicted=np.where(failed, current * (0.9 + 0.03 * day_no), seen[day_no]))
+        for day_no, day in enumerate(days, 1)
+    ]
+
+
+def _noon_of(day: date) -> dict[str, int]:
+    return {
+        "hour": FORECAST_HOUR,
+        "day": day.day,
+        "month": day.month,
+        "year": day.year,
+        "day_of_week": day.weekday(),
+        "is_weekend": int(day.weekday() >= FIRST_WEEKEND_DAY),
     }
-    return drifted | {"humidity": _clamp(drifted["humidity"], *HUMIDITY_RANGE)}
-
-
-def _can_predict(model: Model) -> bool:
-    try:
-        model.predict(np.zeros((1, len(FEATURES))))
-    except (ValueError, IndexError):
-        return False
-    return True
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _shifted_lags(state: pd.DataFrame, newest: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(AQI_LAGS, [newest, *(state[name].to_numpy() for name in AQI_LAGS)]))
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+def _predict(model: Model, state: pd.DataFrame) -> np.ndarray:
+    return model.predict(state[list(FEATURES)].to_numpy(float))

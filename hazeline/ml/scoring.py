@@ -51,21 +51,6 @@ def score(frame: DataFrame, models: Sequence[Regressor]) -> DataFrame:
     return frame.select("*", F.explode(predictions).alias("model_name", "prediction"))
 
 
-def own_prediction(models: Sequence[Regressor]) -> Column:
-    """Each row's prediction by the model that its ``model_name`` names."""
-
-    @F.arrow_udf("double")
-    def predict(names: pa.Array, features: pa.Array) -> pa.Array:
-        rows, names = as_matrix(features), names.to_numpy(zero_copy_only=False)
-        predictions = np.full(len(rows), np.nan)
-        for model in models:
-            own = names == model.name
-            predictions[own] = model.predict(rows[own])
-        return pa.array(predictions)
-
-    return predict("model_name", feature_array())
-
-
 def errors(scored: DataFrame, *keys: str) -> DataFrame:
     """``row_count``, ``rmse``, ``mae`` and ``r2`` for each model and further ``keys``."""
     return scored.groupBy("model_name", *keys).agg(

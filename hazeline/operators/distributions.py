@@ -159,7 +159,7 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy("station_id")
         .agg(*(correlation(name, "aqi").alias(name) for name in POLLUTANTS))
-        .unpivot("station_id", list(POLLUTANTS), "pollutant", "pairs")
+        .select("station_id", as_rows({"pollutant": p, "pairs": F.col(p)} for p in POLLUTANTS))
         .select("station_id", "pollutant", "pairs.*")
         .withColumn("rank_no", F.row_number().over(strongest))
     )
