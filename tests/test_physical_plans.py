@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.catalogue import QUERIES
+from hazeline.queries.catalogue import QUERIES
 
 MOST_SHUFFLES = {
     "repair_readings": 0,

@@ -2,8 +2,8 @@
 
 import pytest
 
+from hazeline.queries.catalogue import QUERIES
 from hazeline.queries.statements import statement_names
-from tests.catalogue import QUERIES
 from tests.comparing import assert_same_rows, expected
 
 # Messages are free in their wording, so these statements give all other columns.
