@@ -1,0 +1,84 @@
+"""Training rows as cached NumPy blocks, for learners that take hundreds of passes over them.
+
+In a pass every partition reduces its blocks to a summary of fixed size, and Spark merges the
+summaries in a tree. DataFrames have no such merge and plan each pass anew, so this is an RDD.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from math import ceil, log
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from hazeline.ml.examples import Examples
+from hazeline.ml.scoring import as_matrix
+
+Block = dict[str, np.ndarray]
+Summary = TypeVar("Summary")
+
+# About how many summaries meet in one place.
+MERGE_FAN_IN = 32
+
+# Changes are replayed in each pass until they are cached, and after the loss of an executor until
+# they are checkpointed.
+CHANGES_PER_CACHE = 8
+CHANGES_PER_CHECKPOINT = 8 * CHANGES_PER_CACHE
+
+
+class Blocks:
+    """Blocks that ``prepare`` makes from batches of ``inputs`` and ``label``, each with a ``seed``."""
+
+    def __init__(self, examples: Examples, prepare: Callable[[Block], Block]):
+        width = len(examples.scaler.feature_names) + 2
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"cells": [as_matrix(batch[0], width).tobytes()]})
+
+        def unpack(row: Row) -> Block:
+            cells = np.frombuffer(row.cells).reshape(-1, width)
+            seed = cells[0, 0].view(np.uint64)
+            return prepare({"seed": seed, "label": cells[:, 1], "inputs": cells[:, 2:]})
+
+        numbers = F.concat(F.array("draw", "label"), vector_to_array(F.col("features")))
+        packed = examples.rows.select(numbers.alias("cells")).mapInArrow(pack, "cells binary")
+        self._current, self._changes = packed.rdd.map(unpack), 0
+        self._cached = self._materialised()
+        self._merge_depth = max(1, ceil(log(self._cached.getNumPartitions(), MERGE_FAN_IN)))
+
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cached.unpersist()
+
+    def summarise(
+        self,
+        of_partition: Callable[[Iterable[Block]], Iterable[Summary]],
+        merge: Callable[[Summary, Summary], Summary] = operator.add,
+    ) -> Summary:
+        """Take one pass, and merge all summaries that the partitions give."""
+        return self._current.mapPartitions(of_partition).treeReduce(merge, self._merge_depth)
+
+    def change(self, arrays: Callable[[Block], Block]) -> None:
+        """For all later passes, put ``arrays`` of each block in place of those of the same name."""
+        self._current = self._current.map(lambda block: block | arrays(block))
+        self._changes += 1
+        if self._changes % CHANGES_PER_CACHE == 0:
+            outdated, self._cached = self._cached, self._materialised()
+            outdated.unpersist()
+
+    def _materialised(self) -> RDD[Block]:
+        self._current.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._changes % CHANGES_PER_CHECKPOINT == 0:
+            self._current.checkpoint()
+        self._current.count()
+        return self._current

@@ -1,0 +1,160 @@
+"""Long sequences of regression trees, at one pass over the data per tree.
+
+Spark ML runs a shuffle job for every level of every boosted tree: 3,500 in a row for 500 trees of
+depth 7. Here each tree starts one pass after the one before, and a pass sums up the histograms for
+the next level of all unfinished trees. A tree's last splits and its leaf values thus follow from
+all earlier trees, as in plain boosting, while its upper splits were chosen a few trees earlier.
+With a small learning rate, the targets hardly move in that time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from hazeline.functions.values import SEED
+from hazeline.ml.blocks import Block, Blocks
+from hazeline.ml.examples import Examples
+from hazeline.ml.forest import NODE_SCHEMA, Forest
+from hazeline.ml.trees import SPLIT_BINS
+
+# As in Spark ML, candidate thresholds are quantiles of a sample; all rows choose among them.
+THRESHOLD_SAMPLE_ROWS = 10_000
+
+# No row lies beyond the last bin, so a node that is cut there passes all its rows to the left.
+_UNSPLIT = SPLIT_BINS - 1
+
+
+@dataclass(frozen=True)
+class Tree:
+    """For each level, every node's feature and last bin on the left; below them, the leaves."""
+
+    number: int
+    levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+    leaf_weights: np.ndarray = field(default_factory=partial(np.zeros, 1))
+    leaf_means: np.ndarray = field(default_factory=partial(np.zeros, 1))
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, given the rows' bins with one line per feature."""
+        rows = np.arange(bins.shape[1])
+        node = np.zeros_like(rows)
+        for features, cuts in self.levels:
+            node = 2 * node + (bins.take((features * len(rows))[node] + rows) > cuts[node])
+        return node
+
+    def predict(self, block: Block) -> np.ndarray:
+        return self.leaf_means[self.leaves(block["bins"])]
+
+
+def split_candidates(examples: Examples) -> np.ndarray:
+    """The rising thresholds between the bins, with one line per feature."""
+    levels = [n / SPLIT_BINS for n in range(1, SPLIT_BINS)]
+    by_feature = (
+        examples.rows.where(F.col("draw") < THRESHOLD_SAMPLE_ROWS / examples.count)
+        .select(F.posexplode(vector_to_array(F.col("features"))).alias("feature_no", "value"))
+        .groupBy("feature_no")
+        .agg(F.percentile("value", levels))
+    )
+    return np.sort([thresholds for _, thresholds in sorted(by_feature.collect())])
+
+
+def binned(examples: Examples, thresholds: np.ndarray) -> Blocks:
+    """Blocks of ``bins``, one byte per value, with the label as ``target`` and ``weight`` 1."""
+
+    def prepare(rows: Block) -> Block:
+        return {
+            "bins": np.array(list(map(np.searchsorted, thresholds, rows["inputs"].T)), np.uint8),
+            "target": rows["label"],
+            "weight": np.ones(len(rows["label"])),
+            "seed": rows["seed"],
+        }
+
+    return Blocks(examples, prepare)
+
+
+def grow_trees(
+    blocks: Blocks, count: int, depth: int, row_share: float = 1.0, precision: type = np.float64
+) -> Iterator[Tree]:
+    """Trees that fit ``target`` by ``weight``, each on its own random share of the rows.
+
+    The caller changes the blocks' targets or weights between one tree and the next. Histograms
+    travel in ``precision``; those of deep trees are large enough for that to matter.
+    """
+    histograms = partial(_histograms, row_share=row_share, precision=precision)
+    growing: list[Tree] = []
+    for pass_no in range(count + depth - 1):
+        if pass_no < count:
+            growing.append(Tree(pass_no))
+        totals = blocks.summarise(partial(histograms, trees=growing)).astype(np.float64)
+        growing = [_deepened(tree, totals[:, :, _own_nodes(tree)]) for tree in growing]
+        if len(growing[0].levels) == depth:
+            yield growing.pop(0)
+
+
+def as_forest(trees: Iterable[Tree], thresholds: np.ndarray) -> Forest:
+    """The trees as a node table, with thresholds in place of bins."""
+    nodes = [node for tree in trees for node in _nodes(tree, thresholds)]
+    return Forest(pa.Table.from_pylist(nodes, NODE_SCHEMA))
+
+
+def _own_nodes(tree: Tree) -> slice:
+    """Where the tree's leaves stand in a histogram; no other unfinished tree has its depth."""
+    return slice(len(tree.leaf_means) - 1, 2 * len(tree.leaf_means) - 1)
+
+
+def _histograms(
+    blocks: Iterable[Block], trees: Sequence[Tree], row_share: float, precision: type
+) -> Iterator[np.ndarray]:
+    """For each block, the sums of weights and of weighted targets by feature, node and bin."""
+    size = _own_nodes(trees[0]).stop * SPLIT_BINS
+    for block in blocks:
+        bins, rows = block["bins"], len(block["target"])
+        draws = [np.random.default_rng([SEED, t.number, block["seed"]]).random(rows) for t in trees]
+        weights = block["weight"] * (np.array(draws) < row_share)
+        summands = (weights.ravel(), (weights * block["target"]).ravel())
+        starts = SPLIT_BINS * np.array([_own_nodes(t).start + t.leaves(bins) for t in trees])
+        totals = np.empty((2, len(bins), size), precision)
+        for feature_no, feature_bins in enumerate(bins):
+            cells = (starts + feature_bins).ravel()
+            totals[:, feature_no] = [np.bincount(cells, values, size) for values in summands]
+        yield totals.reshape(2, len(bins), -1, SPLIT_BINS)
+
+
+def _deepened(tree: Tree, totals: np.ndarray) -> Tree:
+    """Split each leaf where that removes the most weighted squared error."""
+    left, right = totals.cumsum(axis=-1), np.zeros_like(totals)
+    # Summed from its own end, an empty side weighs exactly 0.
+    right[..., -2::-1] = totals[..., :0:-1].cumsum(axis=-1)
+    gains = _ratio((left[1] * right[0] - right[1] * left[0]) ** 2, left[0] * right[0])
+    by_node = gains.swapaxes(0, 1).reshape(len(tree.leaf_means), -1)
+    features, cuts = np.divmod(by_node.argmax(axis=1), SPLIT_BINS)
+    cuts[by_node.max(axis=1) == 0] = _UNSPLIT
+    chosen = [side[:, features, np.arange(len(cuts)), cuts] for side in (left, right)]
+    weights, sums = np.stack(chosen, axis=-1).reshape(2, -1)
+    return Tree(tree.number, (*tree.levels, (features, cuts)), weights, _ratio(sums, weights))
+
+
+def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    return np.divide(above, below, out=np.zeros_like(above), where=below > 0)
+
+
+def _nodes(tree: Tree, thresholds: np.ndarray) -> Iterator[dict]:
+    depth, pending = len(tree.levels), [(0, 0)]
+    for node_no, (level, place) in enumerate(pending):
+        while level < depth and tree.levels[level][1][place] == _UNSPLIT:
+            level, place = level + 1, 2 * place
+        cover = round(tree.leaf_weights.reshape(2**level, -1)[place].sum())
+        node = {"tree_no": tree.number, "node_no": node_no, "cover": cover}
+        if level == depth:
+            yield node | {"leaf_value": tree.leaf_means[place]}
+            continue
+        feature_no, cut = (choices[place] for choices in tree.levels[level])
+        children = {"left_no": len(pending), "right_no": len(pending) + 1}
+        pending += [(level + 1, 2 * place), (level + 1, 2 * place + 1)]
+        yield node | children | {"feature_no": feature_no, "threshold": thresholds[feature_no, cut]}

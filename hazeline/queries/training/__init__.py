@@ -4,8 +4,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.ml.adaboost import AdaBoost
-from hazeline.ml.learners import LARGE_BOOSTING, Learner
+from hazeline.ml.boosting import AdaBoost, StochasticBoosting
+from hazeline.ml.learners import Learner
 from hazeline.ml.matrix import ROW_KEY
 from hazeline.ml.network import NeuralNetwork
 from hazeline.ml.ridge import Ridge
@@ -40,7 +40,7 @@ def train_ridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_boosting_large(spark: SparkSession, folder: str) -> DataFrame:
     """500 gradient-boosted trees of depth 7, each on a random 80% of the rows."""
-    return _train(spark, folder, LARGE_BOOSTING)
+    return _train(spark, folder, StochasticBoosting())
 
 
 def train_adaboost(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES
 from hazeline.functions.values import SEED
-from hazeline.ml.adaboost import AdaBoost, MedianEnsemble
+from hazeline.ml.boosting import AdaBoost, MedianEnsemble, StochasticBoosting
 from hazeline.ml.examples import Examples
 from hazeline.ml.forest import NODE_SCHEMA, Forest
 from hazeline.ml.matrix import split_at_random
