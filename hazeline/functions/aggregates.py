@@ -24,7 +24,7 @@ def correlation(first: str, second: str) -> Column:
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.struct(
         F.count(x).alias("pair_count"),
-        F.when(varies(x) & varies(y), 1.0 if first == second else pearson).alias("correlation"),
+        F.when(varies(x) & varies(y), pearson).alias("correlation"),
     )
 
 

@@ -7,7 +7,7 @@ from hazeline.columns import AQI_LAGS, AQI_MEANS, CALENDAR, FEATURES, LAGS, SPAN
 from hazeline.functions.times import calendar_fields
 from hazeline.functions.values import stable_random
 from hazeline.operators.quantiles import column_medians
-from hazeline.operators.reshape import as_rows, melt
+from hazeline.operators.reshape import as_rows, fill_nulls
 from hazeline.operators.series import along_hours
 from hazeline.storage.scratch import stage
 
@@ -50,8 +50,8 @@ def unfilled_matrix(hours: DataFrame) -> DataFrame:
 def fill_matrix(unfilled: DataFrame) -> DataFrame:
     """Fill each feature's gaps with its exact median over all stations, or else with 0."""
     with_gaps = [name for name in FEATURES if name not in CALENDAR]
-    medians = column_medians(melt(unfilled, [], with_gaps), with_gaps)
-    return unfilled.fillna({name: medians.get(name, 0.0) for name in with_gaps})
+    medians = column_medians(unfilled, with_gaps)
+    return fill_nulls(unfilled, {name: medians.get(name, 0.0) for name in with_gaps})
 
 
 def training_matrix(hours: DataFrame) -> DataFrame:

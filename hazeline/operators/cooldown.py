@@ -1,105 +1,97 @@
 """Which events fire when each one that fires silences its key for a while.
 
-Each firing depends on the one before, so a key has to be walked in order, but the walk needs only
-one event per step: the first one after the silence ends. So time is cut into short segments, and
-only the first page of each segment's events, picked on the map side, goes to the walking task.
-What a task holds is thus bounded by the key's time span, however many events the key has.
-
-When a silence ends beyond the page of a crowded segment, the walk guesses that the next event
-follows at once and goes on. That key is then walked again with segments also cut where its
-silences ended, which starts a page just where one is needed. Every such pass settles at least the
-first guess, and usually all. Keys without crowded segments are settled by the first pass.
+Each firing depends on the one before, so a key of ordinary size is simply walked in order.
+
+A crowded key is split by phase instead: the time of an event modulo the length of the silence. A
+silence ends at the phase at which it began, so the next firing either lies in the same band of
+phases, one period later, or is the first event of some band in some period. Each band can thus
+work out by itself the chain of firings that would follow from each of its first events. The walk
+then only has to choose among those chains, of which there is one per band and period.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.reshape import top_rows
-from hazeline.session import union_all
+from hazeline.operators.ordered import OrderedGroups, split_by_size
 from hazeline.storage.scratch import stage
 
-SEGMENT = timedelta(minutes=15)
-PAGE_ROWS = 100
-
-_TICK = np.timedelta64(1, "us")
-_PAGE_COLUMNS = ["segment_end", "rank_no"]
-_WALK_COLUMNS = ["reopens_at", "settled"]
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def fired_events(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    silence: timedelta,
-    page_rows: int = PAGE_ROWS,
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], silence: timedelta
 ) -> DataFrame:
     """The events that fire, taking those of each key in ``order``.
 
     The first one fires, and a later one if its ``ts`` is more than ``silence`` after that of the
     last one fired. ``order`` may be that of time or any other, such as that of arrival.
     """
-    width = f"{min(SEGMENT, silence) // timedelta(microseconds=1)} microseconds"
-    gridded = events.withColumn("grid_end", F.window("ts", width).end)
-    walked_schema = events.select(
-        "*", F.col("ts").alias("reopens_at"), F.lit(True).alias("settled")
-    ).schema
-    walk = partial(_walk, order=list(order), silence=silence, page_rows=page_rows)
-
-    settled = []
-    segmented = gridded.withColumnRenamed("grid_end", "segment_end")
-    while True:
-        pages = top_rows(segmented, [*keys, "segment_end"], order, page_rows)
-        by_key = pages.select(*events.columns, *_PAGE_COLUMNS).groupBy(*keys)
-        walked = stage(by_key.applyInArrow(lambda rows: walk(rows), walked_schema))
-        settled.append(walked.where("settled").drop(*_WALK_COLUMNS))
-        guessed = walked.where("not settled")
-        if guessed.isEmpty():
-            return union_all(settled)
-        cuts = guessed.select(*keys, "reopens_at", F.window("reopens_at", width).end.alias("grid_end"))
-        before_cut = F.when(F.col("ts") < F.col("reopens_at"), F.col("reopens_at"))
-        segmented = (
-            gridded.join(guessed.select(*keys).distinct(), list(keys), "left_semi")
-            .join(cuts, [*keys, "grid_end"], "left")
-            .withColumn("segment_end", F.coalesce(before_cut, "grid_end"))
-        )
+    ordinary, crowded = split_by_size(events, keys)
+    fired = _walk(ordinary, keys, order, F.col("ts") + silence)
+    if crowded is None:
+        return fired
+    # An event can fire only if it is later than all before it, and those are in order of time.
+    advancing = stage(OrderedGroups(crowded, keys, order).new_highs("ts"))
+    chains = stage(_chains(advancing.select(*keys, "ts"), keys, silence))
+    taken = _walk(chains.drop("chain"), keys, ["ts"], F.col("last_ts") + silence)
+    same_event = [*keys, "ts"]
+    times = chains.join(taken, same_event, "left_semi").withColumn("ts", F.explode("chain"))
+    return fired.unionByName(advancing.join(times, same_event, "left_semi"))
+
+
+def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], until: Column) -> DataFrame:
+    """The rows that fire, if each one that does silences its key up to its ``until``."""
+    opens_key = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    columns = rows.columns
+
+    def keep_fired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        silent_until = None
+        for batch in batches:
+            steps = (batch[name].cast(pa.int64()).to_numpy() for name in ("opens", "ts", "until"))
+            fires = np.zeros(len(batch), bool)
+            for place, (opens, ts, end) in enumerate(zip(*map(np.ndarray.tolist, steps))):
+                if opens or ts > silent_until:
+                    fires[place], silent_until = True, end
+            yield batch.select(columns).filter(fires)
 
+    return (
+        rows.withColumns({"opens": opens_key, "until": until})
+        .sortWithinPartitions(*keys, *order)
+        .mapInArrow(keep_fired, rows.schema)
+    )
 
-def _walk(pages: pa.Table, order: list[str], silence: timedelta, page_rows: int) -> pa.Table:
-    """One key's firings, each with the first instant after its silence, and whether all are sure."""
-    pages = pages.sort_by([(name, "ascending") for name in order])
-    times = pages["ts"].to_numpy()
-    latest_so_far = np.maximum.accumulate(times)
 
-    ends, segment_no, sizes = np.unique(
-        pages["segment_end"].to_numpy(), return_inverse=True, return_counts=True
-    )
-    paged_until = np.full(len(ends), times.min())
-    np.maximum.at(paged_until, segment_no, times)
-    known_until = np.where(sizes < page_rows, ends, paged_until)
-
-    step = np.timedelta64(silence, "us") + _TICK
-    fired, reopenings, settled = [0], [times[0] + step], True
-    while (segment := np.searchsorted(ends, reopenings[-1], side="right")) < len(ends):
-        reopens_at = reopenings[-1]
-        if reopens_at > known_until[segment]:
-            settled = False
-            fired.append(fired[-1])
-            reopenings.append(reopens_at + step)
-        elif reopens_at <= latest_so_far[-1]:
-            fired.append(int(np.searchsorted(latest_so_far, reopens_at)))
-            reopenings.append(times[fired[-1]] + step)
-        else:
-            break
+def _chains(times: DataFrame, keys: Sequence[str], silence: timedelta) -> DataFrame:
+    """For the first event of each band and period: its ``chain`` in the band, up to ``last_ts``."""
+    period = silence // _MICROSECOND
+    phase = F.col("ts") - F.window("ts", f"{period} microseconds").start
+    schema = times.withColumns({"last_ts": F.col("ts"), "chain": F.array("ts")}).schema
+
+    def chains_of(band: pa.Table) -> pa.Table:
+        band = band.sort_by("ts").select([*keys, "ts"])
+        moments, ts_type = band["ts"].cast(pa.int64()).to_numpy(), band["ts"].type
+        periods = moments // period
+        following = np.searchsorted(moments, moments + period, side="right")
+        stays = following < np.searchsorted(periods, periods + 1, side="right")
+
+        def chain(at: int) -> list[int]:
+            places = [at]
+            while stays[places[-1]]:
+                places.append(following[places[-1]])
+            return moments[places].tolist()
+
+        _, firsts = np.unique(periods, return_index=True)
+        chains = [chain(first) for first in firsts]
+        return (
+            band.take(firsts)
+            .append_column("last_ts", pa.array([found[-1] for found in chains], ts_type))
+            .append_column("chain", pa.array(chains, pa.list_(ts_type)))
+        )
 
-    return (
-        pages.drop_columns(_PAGE_COLUMNS)
-        .take(fired)
-        .append_column("reopens_at", pa.array(np.array(reopenings)))
-        .append_column("settled", pa.repeat(settled, len(fired)))
-    )
+    bands = OrderedGroups(times.withColumn("phase", phase), keys, ["phase"]).blocks()
+    return bands.applyInArrow(chains_of, schema.toNullable())

@@ -5,58 +5,54 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.columns import POLLUTANTS, VALUES
+from hazeline.columns import POLLUTANTS, VALUES, typed
 from hazeline.functions.aggregates import correlation, sample_deviation
 from hazeline.functions.aqi import CATEGORIES, TOP_OF_SCALE, category_no
 from hazeline.functions.values import lookup
-from hazeline.operators.quantiles import QUARTILES, quantiles, value_counts
-from hazeline.operators.reshape import as_rows, melt
+from hazeline.operators.quantiles import QUARTILES, column_quantiles, station_quantiles
+from hazeline.operators.reshape import as_rows
+from hazeline.session import small_frame
 
 HISTOGRAM_BINS = 30
 WHISKER_REACH = 1.5
 
-# The inverse of the rank error that approximate quartiles may have.
-SKETCH_ACCURACY = 2_000
+# The share of a column's values by which the rank of an approximate quartile may be off.
+RANK_ERROR = 0.001
 
 
 def describe(readings: DataFrame) -> DataFrame:
     """Per station and value column: count, mean, deviation, extremes and exact quartiles."""
-    keys = ["station_id", "column_no"]
-    cells = melt(readings, ["station_id"], VALUES)
-    moments = cells.groupBy(*keys).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        sample_deviation("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.count(name).alias("value_count"),
+            F.avg(name).alias("mean_value"),
+            sample_deviation(name).alias("std_value"),
+            F.min(name).cast("double").alias("min_value"),
+            F.max(name).cast("double").alias("max_value"),
+        )
+
+    moments = (
+        readings.groupBy("station_id")
+        .agg(F.posexplode(F.array(*map(summary, VALUES))).alias("column_no", "summary"))
+        .select("station_id", "column_no", "summary.*")
     )
-    quartiles = quantiles(value_counts(cells, keys), keys, QUARTILES).drop("value_count")
-    return moments.join(quartiles, keys, "left").select(
+    quartiles = station_quantiles(readings, VALUES, QUARTILES)
+    return moments.join(quartiles, ["station_id", "column_no"], "left").select(
         "station_id",
         lookup(VALUES, F.col("column_no")).alias("column_name"),
         *("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
     )
 
 
-def approximate_quartiles(readings: DataFrame) -> DataFrame:
-    """Count, extremes and sketched quartiles of each value column over the network, in one pass."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
-    every_column = readings.sparkSession.range(len(VALUES), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no")
-    )
-    return (
-        melt(readings, [], VALUES)
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_no")
-        .agg(
-            lookup(VALUES, F.col("column_no")).alias("column_name"),
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            *(F.get(sketch, place).alias(name) for place, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
-        .drop("column_no")
-    )
+def approximate_quartiles(readings: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
+    """Count, extremes and near quartiles of each value column over the network, from histograms."""
+    levels = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    rows = {name: {"column_name": name, "value_count": 0} for name in VALUES}
+    for name, spread in column_quantiles(readings, VALUES, levels, rank_error).items():
+        rows[name] |= {"value_count": spread.value_count, **spread.quantiles}
+    schema = f"column_name string, value_count bigint, {typed(tuple(levels), 'double')}"
+    return small_frame(readings.sparkSession, schema, list(rows.values()))
 
 
 def missing_counts(readings: DataFrame) -> DataFrame:
@@ -131,8 +127,7 @@ def aqi_histogram(readings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def aqi_boxplot(readings: DataFrame) -> DataFrame:
     """Each station's AQI quartiles, whiskers and numbers of outliers."""
-    counts = value_counts(melt(readings, ["station_id"], ["aqi"]), ["station_id"])
-    value = F.col("value")
+    rated, value = readings.where(F.isnotnull("aqi")), F.col("aqi").cast("double")
     reach = WHISKER_REACH * (F.col("q75") - F.col("q25"))
     too_low, too_high = value < F.col("q25") - reach, value > F.col("q75") + reach
 
@@ -140,11 +135,15 @@ def aqi_boxplot(readings: DataFrame) -> DataFrame:
         return F.sum(F.when(beyond, F.col("count")).otherwise(0))
 
     return (
-        counts.join(quantiles(counts, ["station_id"], QUARTILES), "station_id")
-        .groupBy("station_id", "value_count", *QUARTILES)
+        rated.groupBy("station_id", "aqi")
+        .count()
+        .join(station_quantiles(rated, ["aqi"], QUARTILES), "station_id")
+        .groupBy("station_id")
         .agg(
-            F.least(F.min(F.when(~too_low, value)), "q25").alias("low_whisker"),
-            F.greatest(F.max(F.when(~too_high, value)), "q75").alias("high_whisker"),
+            F.sum("count").alias("value_count"),
+            *(F.any_value(name).alias(name) for name in QUARTILES),
+            F.min(F.least(F.when(~too_low, value), "q25")).alias("low_whisker"),
+            F.max(F.greatest(F.when(~too_high, value), "q75")).alias("high_whisker"),
             outliers(too_low).alias("low_outliers"),
             outliers(too_high).alias("high_outliers"),
         )
@@ -168,14 +167,30 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
 def correlation_matrix(readings: DataFrame) -> DataFrame:
     """The correlation of every two of the pollutants and the AQI, over the whole network."""
     names = (*POLLUTANTS, "aqi")
-    triangle = list(combinations_with_replacement(names, 2))
-    cells = as_rows(
-        {"column_a": a, "column_b": b, "pairs": F.col(f"{first}_{second}")}
-        for first, second in triangle
-        for a, b in dict.fromkeys([(first, second), (second, first)])
+    firsts, seconds = zip(*combinations_with_replacement(names, 2))
+    pair_no = F.col("pair_no")
+    first, second = lookup(firsts, pair_no), lookup(seconds, pair_no)
+    x, y = (
+        F.get("values", F.get(F.lit([names.index(name) for name in side]), pair_no))
+        for side in (firsts, seconds)
     )
+    on_diagonal = (first == second) & F.isnotnull("pairs.correlation")
+    mirrored = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
+    # A row without values gives every pair a group. A group per pair, rather than hundreds of
+    # aggregates side by side, keeps the loop small enough for the JVM to compile.
+    blank = small_frame(readings.sparkSession, "values array<double>", [{}])
     return (
-        readings.agg(*(correlation(a, b).alias(f"{a}_{b}") for a, b in triangle))
-        .select(cells)
-        .select("column_a", "column_b", "pairs.*")
+        readings.select(F.array(*names).alias("values"))
+        .unionByName(blank)
+        .withColumn("pair_no", F.explode(F.lit(list(range(len(firsts))))))
+        .select(pair_no, x.alias("x"), y.alias("y"))
+        .groupBy(pair_no)
+        .agg(correlation("x", "y").alias("pairs"))
+        .withColumn("names", F.explode(mirrored))
+        .select(
+            F.get("names", 0).alias("column_a"),
+            F.get("names", 1).alias("column_b"),
+            "pairs.pair_count",
+            F.when(on_diagonal, 1.0).otherwise(F.col("pairs.correlation")).alias("correlation"),
+        )
     )

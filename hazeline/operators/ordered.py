@@ -11,11 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.values import SEED
 from hazeline.operators.reshape import top_rows
+from hazeline.storage.scratch import stage
 
 BLOCK_ROWS_SETTING = "spark.hazeline.blockRows"
 SMALLEST_BLOCK = 50_000
@@ -61,6 +62,20 @@ class OrderedGroups:
             .select(*self._columns, *added)
         )
 
+    def blocks(self) -> GroupedData:
+        """The rows by block. Only here may rows tie in the order; they then share a block."""
+        return self._rows.groupBy(*self._block_keys)
+
+    def new_highs(self, column: str) -> DataFrame:
+        """The rows whose value in ``column`` is above that of every earlier row of their group."""
+        rows = self._rows.withColumn("high", F.max(column).over(_before(self._in_block)))
+        if self._split_rows is not None:
+            highs = self._split_rows.groupBy(*self._block_keys).agg(F.max(column).alias("top"))
+            carried = highs.withColumn("top", F.max("top").over(_before(self._across_blocks)))
+            rows = rows.join(F.broadcast(carried), self._block_keys, "left")
+            rows = rows.withColumn("high", F.greatest("high", "top"))
+        return rows.where(F.isnull("high") | (F.col(column) > F.col("high"))).select(*self._columns)
+
     def positions(self, weight: Column | None = None) -> DataFrame:
         """Add ``rows_before`` and ``rows_in_group``, each row counting ``weight`` times."""
         weight = F.lit(1) if weight is None else weight
@@ -96,12 +111,11 @@ class OrderedGroups:
                 for edge, pick in (("first", F.min_by), ("last", F.max_by))
             )
         )
-        earlier_blocks = self._across_blocks.rowsBetween(Window.unboundedPreceding, -1)
         carried = edges.select(
             *self._block_keys,
             *(
                 F.coalesce(
-                    F.last(f"last_{name}", ignorenulls=True).over(earlier_blocks),
+                    F.last(f"last_{name}", ignorenulls=True).over(_before(self._across_blocks)),
                     F.first(f"first_{name}", ignorenulls=True).over(_whole(self._across_blocks)),
                 ).alias(f"carried_{name}")
                 for name in columns
@@ -158,6 +172,18 @@ class OrderedGroups:
         return rows.drop("cuts")
 
 
+def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit the smallest block, and those of larger groups if there are any."""
+    limit = int(frame.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or SMALLEST_BLOCK)
+    large = stage(frame.groupBy(*keys).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return frame, None
+    return tuple(
+        frame.join(large, list(keys), how).select(*frame.columns)
+        for how in ("left_anti", "left_semi")
+    )
+
+
 def nearest_value(column: str, window: WindowSpec) -> Column:
     """The row's value, else the nearest earlier one in the window, else the nearest later one."""
     return F.coalesce(*_neighbours(column, window))
@@ -171,6 +197,10 @@ def _neighbours(column: str, window: WindowSpec) -> tuple[Column, Column]:
     )
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

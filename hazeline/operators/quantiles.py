@@ -1,37 +1,48 @@
-"""Exact quantiles for groups of any size.
+"""Exact quantiles of any number of rows.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted on the map side, and the counts are ranked in blocks.
+Level p of n sorted values lies at place p * (n - 1), interpolated linearly. Spark's ``percentile``
+computes the same, but gathers a group's distinct values in one task, so it only gets small groups.
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.ordered import OrderedGroups
+from hazeline.operators.ordered import OrderedGroups, split_by_size
+from hazeline.operators.reshape import melt
 from hazeline.storage.scratch import stage
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 MEDIAN = {"median": 0.5}
 
+# Buckets on either side of 0 in the first pass over a column, half of them below a value of
+# typical size, and buckets per range in later passes. They bound what the application fetches.
+COARSE_BUCKETS, TYPICAL_SIZE = 1 << 9, 100.0
+FINE_BUCKETS = 1 << 14
 
-def value_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often each non-null ``value`` occurs in each group, as ``count`` in a scratch table.
 
-    Rows that already have a ``count`` are added up, which pools finer groups into coarser ones.
-    """
-    count = F.sum("count") if "count" in cells.columns else F.count("*")
-    return stage(
-        cells.where(F.isnotnull("value")).groupBy(*keys, "value").agg(count.alias("count"))
-    )
+def station_quantiles(
+    readings: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """One row per ``station_id`` and ``column_no`` that has values, with a column per level.
 
+    For a crowded station, equal values are counted on the map side and the counts ranked in blocks.
+    """
+    ordinary, crowded = split_by_size(readings, ["station_id"])
+    found = _gathered_quantiles(ordinary, columns, levels)
+    if crowded is None:
+        return found
+    cells = melt(crowded, ["station_id"], columns)
+    return found.unionByName(ranked_quantiles(cells, ["station_id", "column_no"], levels))
 
-def quantiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """One row per group of ``value_counts``, with its ``value_count`` and a column per level.
 
-    Level p lies at place p * (value_count - 1) of the sorted values, interpolated linearly.
-    """
+def ranked_quantiles(
+    cells: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """The quantiles of the non-null ``value`` of each group, without any task holding a group."""
 
     def value_at(place: Column) -> Column:
         return F.max(F.when(F.col("rows_before") <= place, F.col("value")))
@@ -41,26 +52,121 @@ def quantiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return below + (above - below) * (place - F.floor(place))
 
+    counts = stage(cells.where(F.isnotnull("value")).groupBy(*keys, "value").count())
     return (
         OrderedGroups(counts, keys, ["value"])
         .positions(weight=F.col("count"))
         .groupBy(*keys, "rows_in_group")
         .agg(*(quantile(level).alias(name) for name, level in levels.items()))
-        .withColumnRenamed("rows_in_group", "value_count")
+        .drop("rows_in_group")
     )
 
 
+class Spread(NamedTuple):
+    """How many values a column has, and its quantiles by name."""
+
+    value_count: int
+    quantiles: dict[str, float]
+
+
 def column_quantiles(
-    cells: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
-) -> dict[str, tuple[float, ...]]:
-    """The quantiles of melted ``columns`` over all rows, by name; empty columns are left out."""
-    by_column = quantiles(value_counts(cells, ["column_no"]), ["column_no"], levels)
+    frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float = 0.0
+) -> dict[str, Spread]:
+    """The quantiles of ``columns`` over all rows, by name; columns without values are left out.
+
+    One pass counts the values by bucket. Further passes, seldom more than two, subdivide only the
+    buckets that hold a wanted place, until each has a single value or at most the share
+    ``rank_error`` of its column. Nothing is sorted, and the extremes are always exact.
+    """
+    ranges, settled = _coarse_ranges(frame, columns), []
+    sizes = {part.column: part.places.stop for part in ranges}
+
+    def is_wanted(part: _Range) -> bool:
+        places = ((sizes[part.column] - 1) * level for level in levels.values())
+        return any(floor(place) in part.places or ceil(place) in part.places for place in places)
+
+    def is_narrow(part: _Range) -> bool:
+        return part.low == part.high or len(part.places) <= rank_error * sizes[part.column]
+
+    def value_at(name: str, place: int) -> float:
+        part = next(part for part in settled if part.column == name and place in part.places)
+        return part.high if place == part.places[-1] else part.low
+
+    def quantile(name: str, level: float) -> float:
+        place = (sizes[name] - 1) * level
+        below, above = value_at(name, floor(place)), value_at(name, ceil(place))
+        return below + (above - below) * (place - floor(place))
+
+    while wanted := list(filter(is_wanted, ranges)):
+        settled += filter(is_narrow, wanted)
+        ranges = _subdivided(frame, [part for part in wanted if not is_narrow(part)])
     return {
-        columns[row["column_no"]]: tuple(row[name] for name in levels)
-        for row in by_column.collect()
+        name: Spread(size, {label: quantile(name, level) for label, level in levels.items()})
+        for name, size in sizes.items()
     }
 
 
-def column_medians(cells: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The medians of melted ``columns`` over all rows, by name; empty columns are left out."""
-    return {name: median for name, (median,) in column_quantiles(cells, columns, MEDIAN).items()}
+def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The medians of ``columns`` over all rows, by name; columns without values are left out."""
+    spreads = column_quantiles(frame, columns, MEDIAN)
+    return {name: spread.quantiles["median"] for name, spread in spreads.items()}
+
+
+def _gathered_quantiles(
+    small_stations: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    per_column = [F.percentile(name, list(levels.values())) for name in columns]
+    # Rows are smaller than the partial results that they would make, so they are shuffled first.
+    return (
+        small_stations.repartition("station_id")
+        .groupBy("station_id")
+        .agg(F.posexplode(F.array(*per_column)).alias("column_no", "found"))
+        .where(F.isnotnull("found"))
+        .withColumns({name: F.get("found", place) for place, name in enumerate(levels)})
+        .drop("found")
+    )
+
+
+class _Range(NamedTuple):
+    """A column's values from ``low`` to ``high``, and their places among its sorted values."""
+
+    column: str
+    places: range
+    low: float
+    high: float
+
+
+def _coarse_ranges(frame: DataFrame, columns: Sequence[str]) -> list[_Range]:
+    squeezed = F.signum("value") * (1 - TYPICAL_SIZE / (F.abs("value") + TYPICAL_SIZE))
+    first_places = [(name, 0) for name in columns]
+    return _ranges(melt(frame, [], columns), squeezed * COARSE_BUCKETS, first_places)
+
+
+def _subdivided(frame: DataFrame, ranges: Sequence[_Range]) -> list[_Range]:
+    if not ranges:
+        return []
+    low, high = (
+        F.get(F.lit(edges), "column_no")
+        for edges in ([part.low for part in ranges], [part.high for part in ranges])
+    )
+    value = F.col("value")
+    inside = melt(frame, [], [part.column for part in ranges]).where(value.between(low, high))
+    first_places = [(part.column, part.places.start) for part in ranges]
+    return _ranges(inside, (value - low) / (high - low) * FINE_BUCKETS, first_places)
+
+
+def _ranges(
+    cells: DataFrame, bucket: Column, first_places: Sequence[tuple[str, int]]
+) -> list[_Range]:
+    """The buckets of melted cells in rising order, given each column's name and first place."""
+    counted = (
+        cells.where(F.isnotnull("value"))
+        .groupBy("column_no", F.floor(bucket))
+        .agg(F.count("*"), F.min("value"), F.max("value"))
+    )
+    names, starts = map(list, zip(*first_places))
+    ranges = []
+    for no, _, count, low, high in sorted(counted.collect()):
+        ranges.append(_Range(names[no], range(starts[no], starts[no] + count), low, high))
+        starts[no] += count
+    return ranges

@@ -35,3 +35,8 @@ def melt(frame: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFr
     """One row per cell of the numeric ``columns``: ``ids``, ``column_no`` and double ``value``."""
     cells = F.array(*columns).cast("array<double>")
     return frame.select(*ids, F.posexplode(cells).alias("column_no", "value"))
+
+
+def fill_nulls(frame: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Like ``fillna`` but without its tests for NaN, which double the code for a wide row."""
+    return frame.withColumns({name: F.coalesce(name, F.lit(values[name])) for name in values})

@@ -10,8 +10,7 @@ from hazeline.columns import LAGS, MEASURES, SPANS, VALUES
 from hazeline.functions.aggregates import regression_metrics
 from hazeline.functions.values import count_true
 from hazeline.operators.ordered import OrderedGroups, nearest_value
-from hazeline.operators.quantiles import MEDIAN, column_medians, quantiles, value_counts
-from hazeline.operators.reshape import melt
+from hazeline.operators.quantiles import MEDIAN, column_medians, station_quantiles
 from hazeline.storage.scratch import stage
 
 LAGGED = ("aqi", "pm25", "pm10", "temperature", "humidity")
@@ -67,14 +66,13 @@ def fill_gaps(readings: DataFrame) -> DataFrame:
 
 def fill_with_medians(readings: DataFrame) -> DataFrame:
     """Fill each measure with the station's median, or the network's if the station has none."""
-    keys = ["station_id", "column_no"]
-    counts = value_counts(melt(readings, ["station_id"], MEASURES), keys)
     per_measure = [
         F.max(F.when(F.col("column_no") == no, F.col("median"))).alias(f"median_{name}")
         for no, name in enumerate(MEASURES)
     ]
-    medians = stage(quantiles(counts, keys, MEDIAN).groupBy("station_id").agg(*per_measure))
-    network = column_medians(counts, MEASURES)
+    by_measure = station_quantiles(readings, MEASURES, MEDIAN)
+    medians = stage(by_measure.groupBy("station_id").agg(*per_measure))
+    network = column_medians(readings, MEASURES)
     return (
         readings.join(medians, "station_id", "left")
         .withColumns({m: F.coalesce(m, f"median_{m}", F.lit(network.get(m))) for m in MEASURES})

@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.columns import VALUES
+from hazeline.columns import VALUES, typed
 from hazeline.operators.cooldown import fired_events
 from hazeline.operators.encoding import MAX_INLINE_LEVELS, one_hot
-from hazeline.operators.ordered import OrderedGroups
-from hazeline.operators.quantiles import quantiles, value_counts
+from hazeline.operators.ordered import BLOCK_ROWS_SETTING, OrderedGroups
+from hazeline.operators.quantiles import column_quantiles, ranked_quantiles, station_quantiles
 from hazeline.queries import exploration, inputs
 from hazeline.session import small_frame
 from tests.building import at, rows_of
@@ -65,12 +65,53 @@ def test_filling_bridges_empty_blocks_and_covers_uncut_groups(frame, series):
 
 def test_quantiles_of_distinct_values_are_exact(frame, series):
     levels = {"low": 0.0, "odd": 0.37, "high": 1.0}
-    result = rows_of(quantiles(value_counts(frame, ["k"]), ["k"], levels), "k", *levels)
+    result = rows_of(ranked_quantiles(frame, ["k"], levels), "k", *levels)
     wanted = series.dropna().groupby("k").value.quantile(list(levels.values())).unstack()
     np.testing.assert_allclose(result, wanted.reset_index(), rtol=1e-12)
 
 
-def test_sketched_quartiles_stay_within_their_rank_error(spark, sample_folder):
+def test_small_and_crowded_stations_get_the_same_quantiles(frame, series):
+    levels = {"odd": 0.37, "high": 1.0}
+    found = station_quantiles(frame.withColumnRenamed("k", "station_id"), ["n", "value"], levels)
+    cells = series.rename(columns={"n": 0, "value": 1}).melt("k").dropna()
+    wanted = cells.groupby(["k", "variable"]).value.quantile(list(levels.values())).unstack()
+    result = rows_of(found, "station_id", "column_no", *levels)
+    np.testing.assert_allclose(result, wanted.reset_index(), rtol=1e-12)
+
+
+@pytest.mark.parametrize("rank_error", [0, 0.01])
+def test_quantiles_of_whole_columns_at_any_magnitude(spark, rank_error):
+    noise = np.random.default_rng(2).normal(size=3000)
+    table = pd.DataFrame(
+        {
+            "plain": np.where(noise > 1, np.nan, 50 * noise),
+            "tied": noise.round(),
+            "tiny": 1e-300 * noise,
+            "huge": -(10.0 ** (60 * noise)),
+            "adjacent": 1013 + np.spacing(1013.0) * (100 * noise).round(),
+            "empty": np.nan,
+        }
+    )
+    rows = table.replace({np.nan: None}).to_dict("records")
+    frame = small_frame(spark, typed(tuple(table), "double"), rows)
+    levels = {"low": 0.0, "odd": 0.37, "median": 0.5, "high": 1.0}
+    found = column_quantiles(frame, list(table), levels, rank_error)
+    assert set(found) == set(table) - {"empty"}
+    for name, (count, quantiles) in found.items():
+        values = table[name].dropna()
+        assert (count, quantiles["low"], quantiles["high"]) == (len(values), *values.agg(["min", "max"]))
+        for label in ("odd", "median"):
+            least, most = values.quantile([levels[label] - rank_error, levels[label] + rank_error])
+            assert least - 1e-15 * abs(least) <= quantiles[label] <= most + 1e-15 * abs(most)
+
+
+def test_new_highs_know_the_highs_of_earlier_blocks(frame, series):
+    result = in_order(OrderedGroups(frame.dropna(), ["k"], ["n"]).new_highs("value"))
+    wanted = series[series.value == series.groupby("k").value.cummax()]
+    np.testing.assert_array_equal(result, wanted)
+
+
+def test_approximate_quartiles_stay_within_their_rank_error(spark, sample_folder):
     readings = inputs.readings(spark, sample_folder).toArrow().to_pandas()
     sketched = exploration.network_quantiles_approx(spark, sample_folder).collect()
     assert {row.column_name for row in sketched} == set(VALUES)
@@ -104,12 +145,13 @@ def crowded_events() -> list[tuple]:
     return [(event_id, key, ts) for event_id, (key, ts) in enumerate(arrivals)]
 
 
-@pytest.mark.parametrize("page_rows", [1, 5, 1000])
+@pytest.mark.parametrize("block_rows", [10, 400, 10_000])
 @pytest.mark.parametrize("order", [["ts", "id"], ["id"]], ids=["by time", "by arrival"])
-def test_the_cooldown_is_exact_however_few_events_a_page_holds(spark, order, page_rows):
+def test_the_cooldown_is_exact_however_narrow_its_bands(spark, small_blocks, order, block_rows):
+    spark.conf.set(BLOCK_ROWS_SETTING, block_rows)
     events = crowded_events()
     rows = [dict(zip(("id", "key", "ts"), event)) for event in events]
     frame = small_frame(spark, "id long, key string, ts timestamp_ntz", rows)
-    fired = fired_events(frame, ["key"], order, SILENCE, page_rows)
+    fired = fired_events(frame, ["key"], order, SILENCE)
     in_turn = sorted(events, key=lambda event: event[2]) if "ts" in order else events
-    assert [event_id for (event_id,) in rows_of(fired, "id")] == sorted(firing_ids(in_turn, SILENCE))
+    assert rows_of(fired, "id") == [(n,) for n in sorted(firing_ids(in_turn, SILENCE))]
