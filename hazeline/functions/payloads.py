@@ -23,9 +23,23 @@ def with_payload(answers: DataFrame, schema: str) -> DataFrame:
 
 def number(field: Column, absent: float | None = None) -> Column:
     """A variant field as a double: null unless it is a JSON number, ``absent`` without the key."""
-    # As JSON text, "12" keeps its quotes and so doesn't pass for a number.
-    value = F.to_json(field).try_cast("double")
-    return value if absent is None else F.when(field.isNull(), float(absent)).otherwise(value)
+    text = F.to_json(field)
+    return text_number(text if absent is None else F.coalesce(text, F.lit(str(absent))))
+
+
+def text_number(text: Column) -> Column:
+    """JSON text as a double. A quoted "12" keeps its quotes and so doesn't pass for a number."""
+    # A failed cast costs an exception, which the many nulls are spared.
+    return F.nullif(text, F.lit("null")).try_cast("double")
+
+
+def entry_texts(field: Column) -> Column:
+    """The JSON text of each entry of a variant field; null unless the field is a list."""
+    text = F.to_json(field)
+    one_by_one = F.transform(field.try_cast("array<variant>"), lambda entry: F.to_json(entry))
+    # Without quotes or nesting every comma ends an entry, and cutting there is far cheaper.
+    is_plain = text.rlike(r'\A\[[^"\[{]+\]\z')
+    return F.when(is_plain, F.split(F.btrim(text, F.lit("[]")), ",")).otherwise(one_by_one)
 
 
 def whole_number(field: Column, absent: int) -> Column:

@@ -57,6 +57,11 @@ def missing_names(names: Sequence[str]) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in names)))
 
 
+def all_present(names: Sequence[str]) -> Column:
+    """Whether none of the columns in ``names`` is null."""
+    return F.expr(" and ".join(f"`{name}` is not null" for name in names))
+
+
 def count_true(conditions: Sequence[Column]) -> Column:
     """How many of the conditions, none of them null, hold in a row."""
     return sum(condition.cast("int") for condition in conditions)

@@ -1,19 +1,14 @@
 """From the parsed answers of a poll to its one reading."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.columns import COORDINATES, MEASURES, POLLUTANTS, VALUES, WEATHER
-from hazeline.functions.values import DEFAULTS, count_true, missing_names
+from hazeline.columns import COORDINATES, POLLUTANTS, VALUES, WEATHER
+from hazeline.functions.values import DEFAULTS, all_present, missing_names
 
-# What an answer of each kind contributes to its poll.
-_FIELDS = {
-    "air": ("station_id", "fetched_at", "aqi", *POLLUTANTS, *COORDINATES),
-    "weather": WEATHER,
-    "feed": ("station_id", "fetched_at", *VALUES, *COORDINATES, "uses_feed"),
-}
+_READING = ("station_id", "ts", *VALUES)
 
 
 def with_station(answers: DataFrame, stations: DataFrame) -> DataFrame:
@@ -34,17 +29,7 @@ def with_station(answers: DataFrame, stations: DataFrame) -> DataFrame:
 
 def grid_readings(answers: DataFrame) -> DataFrame:
     """The complete reading of each poll from the grid provider's air and weather answers."""
-    grid = _grid_values()
-    return (
-        _by_poll(answers, ("air", "weather"))
-        .where(_has_all(grid))
-        .select(
-            "poll_id",
-            "air.station_id",
-            F.col("air.fetched_at").alias("ts"),
-            *(value.alias(name) for name, value in grid.items()),
-        )
-    )
+    return _by_poll(answers).where("has_grid").select("poll_id", *_READING)
 
 
 def resolve_polls(answers: DataFrame, stations: DataFrame) -> DataFrame:
@@ -54,37 +39,30 @@ def resolve_polls(answers: DataFrame, stations: DataFrame) -> DataFrame:
     Otherwise the grid provider serves alone. ``polled_station_id`` and ``started_at`` describe
     the poll even when it failed.
     """
-    grid = _grid_values()
-    feed = {name: F.col(f"feed.{name}") for name in VALUES}
-    source = (
-        F.when(F.col("feed.uses_feed") & ~_has_all(feed) & F.col("has_grid"), "feed+grid")
-        .when(F.col("feed.uses_feed"), "feed")
-        .when(F.col("has_grid"), "grid")
+    polls = _by_poll(
+        with_station(answers, stations),
+        F.min("station_id").alias("polled_station_id"),
+        F.min("ts").alias("started_at"),
+        *_answer("kind = 'air'", COORDINATES),
+        *_answer("kind = 'feed' and uses_feed", _READING + COORDINATES, prefix="feed_"),
     )
+    has_feed, has_grid = F.isnotnull("feed_ts"), F.col("has_grid")
+    feed_has_gaps = ~all_present([f"feed_{name}" for name in VALUES])
 
-    def either(from_feed: Column, from_grid: Column) -> Column:
-        return F.when(F.col("feed.uses_feed"), from_feed).when(F.col("has_grid"), from_grid)
+    def completed(name: str) -> Column:
+        return F.coalesce(f"feed_{name}", F.when(has_grid, F.col(name))).alias(name)
 
     def leading(name: str) -> Column:
-        return either(F.col(f"feed.{name}"), F.col(f"air.{name}"))
+        return F.when(has_feed, F.col(f"feed_{name}")).when(has_grid, F.col(name)).alias(name)
 
-    def completed(name: str) -> Column:
-        return either(F.coalesce(feed[name], F.when(F.col("has_grid"), grid[name])), grid[name])
-
-    return (
-        _by_poll(with_station(answers, stations), tuple(_FIELDS))
-        .withColumn("has_grid", _has_all(grid))
-        .select(
-            "poll_id",
-            "polled_station_id",
-            "started_at",
-            leading("station_id").alias("station_id"),
-            leading("fetched_at").alias("ts"),
-            leading("aqi").alias("aqi"),
-            *(completed(name).alias(name) for name in MEASURES),
-            *(leading(name).alias(name) for name in COORDINATES),
-            source.alias("data_source"),
-        )
+    return polls.select(
+        *("poll_id", "polled_station_id", "started_at"),
+        *map(completed, _READING),
+        *map(leading, COORDINATES),
+        F.when(has_feed & has_grid & feed_has_gaps, "feed+grid")
+        .when(has_feed, "feed")
+        .when(has_grid, "grid")
+        .alias("data_source"),
     )
 
 
@@ -105,7 +83,7 @@ def poll_statuses(polls: DataFrame) -> DataFrame:
         return F.when(passed, "SUCCESS").when(~passed, "FAILED")
 
     fetched = F.isnotnull("data_source")
-    complete = F.when(fetched, _has_all({name: F.col(name) for name in VALUES}))
+    complete = F.when(fetched, all_present(VALUES))
     return polls.select(
         "poll_id",
         F.col("polled_station_id").alias("station_id"),
@@ -117,32 +95,32 @@ def poll_statuses(polls: DataFrame) -> DataFrame:
     )
 
 
-def _by_poll(answers: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """One row per poll with a struct for each kind of usable answer.
+def _by_poll(answers: DataFrame, *further: Column) -> DataFrame:
+    """One row per poll with the grid provider's reading, and ``has_grid`` if that is complete.
 
     A single aggregation matches the answers and drops their copies, on the map side first.
     """
-
-    def answer(kind: str) -> Column:
-        fields = F.struct(*(name for name in _FIELDS[kind] if name in answers.columns))
-        usable = F.when(F.col("usable") & (F.col("kind") == kind), fields)
-        return F.first(usable, ignorenulls=True).alias(kind)
-
-    return answers.groupBy("poll_id").agg(
-        F.min("station_id").alias("polled_station_id"),
-        F.min("fetched_at").alias("started_at"),
-        *map(answer, kinds),
-    )
-
-
-def _grid_values() -> dict[str, Column]:
-    air = {name: F.col(f"air.{name}") for name in ("aqi", *POLLUTANTS)}
     weather = {
-        name: F.when(F.isnull("weather"), DEFAULTS[name]).otherwise(F.col(f"weather.{name}"))
+        name: F.when(F.col("has_weather"), F.col(name)).otherwise(DEFAULTS[name])
         for name in WEATHER
     }
-    return air | weather
+    return (
+        answers.withColumnRenamed("fetched_at", "ts")
+        .groupBy("poll_id")
+        .agg(
+            *_answer("kind = 'air'", ("station_id", "ts", "aqi", *POLLUTANTS)),
+            *_answer("kind = 'weather'", WEATHER),
+            F.expr("any(usable and kind = 'weather') as has_weather"),
+            *further,
+        )
+        .withColumns(weather)
+        .withColumn("has_grid", all_present(VALUES))
+    )
 
 
-def _has_all(values: Mapping[str, Column]) -> Column:
-    return count_true([value.isNull() for value in values.values()]) == 0
+def _answer(condition: str, names: Sequence[str], prefix: str = "") -> list[Column]:
+    """Aggregates that pick columns of the poll's usable answer that meets ``condition``."""
+    return [
+        F.expr(f"max({name}) filter (where usable and {condition}) as {prefix}{name}")
+        for name in names
+    ]

@@ -68,10 +68,7 @@ def repair(readings: DataFrame, check_ranges: bool = True) -> DataFrame:
 def validate(readings: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
     """Add ``missing_fields``, the required columns that are null, and ``is_valid``."""
     return readings.withColumns(
-        {
-            "is_valid": count_true([F.isnull(name) for name in required]) == 0,
-            "missing_fields": missing_names(required),
-        }
+        {"is_valid": all_present(required), "missing_fields": missing_names(required)}
     )
 
 

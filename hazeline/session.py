@@ -16,18 +16,26 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
+# No result depends on these settings; they save time and space.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Joins on a station rely on adaptive execution to split the partitions of a crowded one.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and parsing a wide answer can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each batch of a stream runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def session_builder(name: str = "hazeline") -> SparkSession.Builder:
-    """A builder with the settings that the jobs count on; the cluster supplies the rest."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    """A builder with the recommended ``SETTINGS``; the cluster supplies the rest."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
 def small_frame(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import WEATHER, typed
-from hazeline.functions.payloads import number, with_payload
+from hazeline.functions.payloads import entry_texts, text_number, with_payload
 from hazeline.functions.times import provider_time
 from hazeline.sources.providers import AIR_KEYS, WEATHER_KEYS
 
@@ -19,19 +19,18 @@ def _places(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     A request without any place keeps one row with a null ``list_index``. ``answered`` says whether
     it had a list of times at all, and ``in_all_lists`` whether no value list ends too early.
     """
-    schema = f"hourly struct<time array<string>, {typed(tuple(keys.values()), 'array<variant>')}>"
+    schema = f"hourly struct<time array<string>, {typed(tuple(keys.values()), 'variant')}>"
     times = F.col("hourly.time")
-    lists = {name: F.col("hourly")[key] for name, key in keys.items()}
     zipped = F.arrays_zip(
-        times.alias("time_text"),
-        *(F.coalesce(values, F.array()).alias(name) for name, values in lists.items()),
+        times.alias("time_text"), *(F.coalesce(name, F.array()).alias(name) for name in keys)
     )
     return (
         with_payload(requests.dropDuplicates(["request_id"]), schema)
+        .withColumns({name: entry_texts(F.col("hourly")[key]) for name, key in keys.items()})
         .withColumns(
             {
                 "answered": times.isNotNull(),
-                "shortest": F.least(*map(F.array_size, (times, *lists.values()))),
+                "shortest": F.least(*map(F.array_size, (times, *keys))),
                 "places": F.slice(zipped, 1, F.array_size(times)),
             }
         )
@@ -43,7 +42,7 @@ def _places(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
             (F.col("list_index") < F.col("shortest")).alias("in_all_lists"),
             "place.time_text",
             provider_time(F.col("place.time_text")).alias("ts"),
-            *(number(F.col("place")[name]).alias(name) for name in keys),
+            *(text_number(F.col("place")[name]).alias(name) for name in keys),
         )
     )
 

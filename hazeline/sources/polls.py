@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.columns import COORDINATES, POLLUTANTS, WEATHER
+from hazeline.columns import COORDINATES, POLLUTANTS, WEATHER, typed
 from hazeline.functions.aqi import TOP_OF_SCALE, index_of_pm25, reconciled
 from hazeline.functions.payloads import number, whole_number, with_payload
 from hazeline.functions.values import DEFAULTS, plausible_or_default, stored_precision
@@ -24,12 +24,13 @@ from hazeline.sources.providers import (
 
 _ENVELOPE = ("poll_id", "station_id", "fetched_at")
 _GRID_PAYLOAD = "current map<string, variant>"
-_FEED_PAYLOAD = """
+_FEED_MEASURES = typed(tuple(key for key, _ in FEED_KEYS.values()), "struct<v variant>")
+_FEED_PAYLOAD = f"""
     status string,
     data struct<
         aqi variant,
         city struct<name string, geo array<variant>>,
-        iaqi map<string, struct<v variant>>>"""
+        iaqi struct<{_FEED_MEASURES}>>"""
 
 
 def grid_values(
