@@ -1,5 +1,6 @@
 """The command line: ``python -m hazeline JOB --landing DIR --warehouse DIR [options]``."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -8,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from hazeline.ml.forecast import HORIZON_DAYS
-from hazeline.ml.matrix import TRAINING_DAYS, training_matrix
+from hazeline.ml.matrix import TRAINING_DAYS, split_at_random, split_by_time, training_matrix
 from hazeline.ml.models import load_models
 from hazeline.period import Period, utc_now
 from hazeline.plans import (
@@ -18,11 +19,13 @@ from hazeline.plans import (
     exploration,
     forecasting,
     ingest,
+    maintenance,
     model_reports,
     station_models,
     training,
 )
-from hazeline.plans.runs import JobFailed, log
+from hazeline.plans.runs import JobFailed, log, tracked_run
+from hazeline.queries.catalogue import QUERIES
 from hazeline.session import session_builder
 from hazeline.sources.tables import Landing
 from hazeline.storage.warehouse import Warehouse
@@ -63,8 +66,10 @@ _OPTIONS = {
         "action": "store_true",
         "help": "take models and forecasts from the landing folder, not from the warehouse",
     },
+    "--by-time": {"action": "store_true", "help": "test on the latest hours, not on random ones"},
     "--model": {"default": dashboard.DEFAULT_MODEL, "help": "the model whose forecast is shown"},
     "name": {"choices": list(_STREAMS)},
+    "query": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": positive, "help": "the most files that a batch takes per table"},
 }
@@ -116,10 +121,12 @@ def _alerts(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     alerting.run_alert_monitor(warehouse, landing)
 
 
-@_job("train", "--as-of", "--days", days=TRAINING_DAYS)
+@_job("train", "--as-of", "--days", "--by-time", days=TRAINING_DAYS)
 def _train(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     """Train and register the daily models."""
-    training.run_training(warehouse, warehouse.stored_hours, args.as_of, args.days)
+    splitter = split_by_time if args.by_time else split_at_random
+    hours = warehouse.stored_hours
+    training.run_training(warehouse, hours, args.as_of, args.days, splitter=splitter)
 
 
 @_job("forecast", "--as-of", "--horizon", "--served")
@@ -184,6 +191,23 @@ def _register(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     station_models.record_runs(warehouse, versions)
 
 
+@_job("query", "query", "--as-of")
+def _query(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
+    """Write the result of a ready-made query on landed Parquet tables to a report folder."""
+    query = QUERIES[args.query]
+    now = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    with tracked_run(warehouse, args.query) as run, run.step("report"):
+        report = warehouse.report(run.job, run.run_id)
+        result = report.table("result", query(landing.spark, landing.folder, **now))
+        run.note(folder=report.folder, rows=result.count())
+
+
+@_job("compact")
+def _compact(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
+    """Merge the small files of frequent appends and list the folders that are no longer used."""
+    maintenance.run_compaction(warehouse)
+
+
 def _models(warehouse: Warehouse, landing: Landing, args: Namespace) -> DataFrame:
     return landing.read("served_models") if args.served else warehouse.models.read()
 

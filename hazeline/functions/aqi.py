@@ -57,8 +57,13 @@ def _first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first))
 
 
-def index_of_pm25(pm25: Column) -> Column:
-    """The index of a concentration; 0 for one that falls between two bands, such as 12.05."""
+def index_of_pm25(pm25: Column, truncate: bool = False) -> Column:
+    """The index of a concentration; 0 for one that falls between two bands, such as 12.05.
+
+    ``truncate`` closes those gaps by first cutting the concentration to one decimal.
+    """
+    if truncate:
+        pm25 = F.floor(pm25 * 10) / 10
     within_band = _first_match(
         (pm25.between(low, high), F.rint((top - bottom) / (high - low) * (pm25 - low) + bottom))
         for low, high, bottom, top in PM25_BANDS

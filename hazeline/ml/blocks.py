@@ -34,7 +34,7 @@ CHANGES_PER_CHECKPOINT = 8 * CHANGES_PER_CACHE
 
 
 class Blocks:
-    """Blocks that ``prepare`` makes from batches of ``inputs`` and ``label``, each with a ``seed``."""
+    """What ``prepare`` makes of each batch of ``inputs`` and ``label`` and its own ``seed``."""
 
     def __init__(self, examples: Examples, prepare: Callable[[Block], Block]):
         width = len(examples.scaler.feature_names) + 2

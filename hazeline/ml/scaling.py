@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES
 from hazeline.functions.aggregates import varies
+from hazeline.operators.reshape import melt
 
 
 class NoTrainingRows(ValueError):
@@ -28,12 +29,13 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str] = FEATURES) -> Scaler:
         """Measure ``rows`` in one pass. A constant feature gets scale 1 and becomes exactly 0."""
-        means = [F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in names]
-        scales = [F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in names]
-        count, mean, scale = rows.agg(F.count("*"), F.array(*means), F.array(*scales)).first()
-        if count == 0:
+        centre = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
+        scale = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
+        measured = sorted(melt(rows, [], names).groupBy("column_no").agg(centre, scale).collect())
+        if not measured:
             raise NoTrainingRows("there are no training rows")
-        return cls(list(names), mean, scale)
+        _, centres, scales = map(list, zip(*measured))
+        return cls(list(names), centres, scales)
 
     def columns(self) -> dict[str, Column]:
         """Each standardised feature as a column, by name."""

@@ -51,7 +51,7 @@ def new_alerts(waiting: DataFrame, order: Sequence[str], logged: DataFrame) -> D
 
 
 def replay_cooldown(readings: DataFrame) -> DataFrame:
-    """Every candidate in the history, with whether it ``fired`` and the ``last_fired_ts`` before."""
+    """Every candidate in the history, whether it ``fired``, and the ``last_fired_ts`` before."""
     waiting = candidates(readings, "reading_id")
     slot = F.window("ts", f"{COOLDOWN_HOURS} hours")
     # A cooldown touches two slots of its own length, and each reading lies in exactly one cooldown.

@@ -60,7 +60,10 @@ def missing_counts(readings: DataFrame) -> DataFrame:
     checked = ("ts", *VALUES)
     return (
         readings.groupBy("station_id")
-        .agg(F.count("*").alias("record_count"), *(F.count_if(F.isnull(c)).alias(c) for c in checked))
+        .agg(
+            F.count("*").alias("record_count"),
+            *(F.count_if(F.isnull(name)).alias(name) for name in checked),
+        )
         .unpivot(["station_id", "record_count"], list(checked), "column_name", "missing_count")
         .where(F.col("missing_count") > 0)
         .select("station_id", "column_name", "missing_count", "record_count")

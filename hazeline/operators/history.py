@@ -13,7 +13,7 @@ from hazeline.operators.quality import complete_pair, repair
 from hazeline.operators.reshape import as_rows, first_row
 from hazeline.sources.providers import MICROGRAMS_PER_MILLIGRAM
 
-# The provider's archive lags five days behind, and one request ends at most 30 days after its start.
+# The provider's archive lags five days behind, and a request ends at most 30 days after its start.
 ARCHIVE_DELAY = timedelta(days=5)
 CHUNK_SPAN = timedelta(days=30)
 _DAY = timedelta(days=1)
@@ -26,6 +26,10 @@ class Chunk(NamedTuple):
     start_date: date
     end_date: date
 
+    @property
+    def hours(self) -> int:
+        return 24 * (self.end_date - self.start_date + _DAY).days
+
 
 def history_records(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Complete readings from air and weather hours, deriving or defaulting what is missing."""
@@ -70,7 +74,7 @@ def request_summary(places: DataFrame) -> DataFrame:
 
 
 def daily_averages(air: DataFrame, assumed_pm25: float = 35.0) -> DataFrame:
-    """The mean AQI and PM2.5 of each station and day, from the latest request with an AQI for it."""
+    """The mean AQI and PM2.5 of each station and day, from the last request with an AQI for it."""
     # Decimal sums don't depend on their order, so a mean that is a tie always rounds alike.
     aqi, pm25 = (F.avg(F.col(name).try_cast("decimal(27, 15)")) for name in ("us_aqi", "pm25"))
     by_request = air.groupBy("station_id", F.to_date("ts").alias("obs_date"), "request_id").agg(
@@ -93,7 +97,7 @@ def plan_chunks(today: date, days: int) -> list[Chunk]:
 
 
 def chunk_coverage(stations: DataFrame, readings: DataFrame, chunks: list[Chunk]) -> DataFrame:
-    """For each station and chunk, how many of its hours have a reading and whether any lacks one."""
+    """For each station and chunk, how many hours have a reading and whether any lacks one."""
     start, end = min(c.start_date for c in chunks), max(c.end_date for c in chunks) + _DAY
     first, beyond = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
     day = F.to_date("hour_start")
@@ -109,7 +113,7 @@ def chunk_coverage(stations: DataFrame, readings: DataFrame, chunks: list[Chunk]
         {
             "chunk_no": place + 1,
             **chunk._asdict(),
-            "expected_hours": F.lit(((chunk.end_date - chunk.start_date).days + 1) * 24).cast("long"),
+            "expected_hours": F.lit(chunk.hours).cast("long"),
             "stored_hours": F.zeroifnull(F.get("hours", place)),
         }
         for place, chunk in enumerate(chunks)

@@ -7,12 +7,12 @@ can therefore use plain windows per station, which those on raw readings can't.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import COORDINATES, VALUES
 from hazeline.functions.times import calendar_fields, hour_start
-from hazeline.operators.reshape import first_row
+from hazeline.operators.reshape import first_row, top_rows
 from hazeline.period import Period
 
 HOUR_KEY = ("station_id", "hour_start")
@@ -68,10 +68,15 @@ def replace_hours(stored: DataFrame, incoming: DataFrame, sequence: str | None =
     return first_row(both, HOUR_KEY, *order).drop("incoming")
 
 
+def latest_hours(hours: DataFrame, count: int = 1) -> DataFrame:
+    """Each station's ``count`` newest stored hours, with ``rank_no`` 1 for the newest."""
+    return top_rows(hours, ["station_id"], [F.desc("ts")], count)
+
+
 def store_statistics(hours: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
     """Each station's stored volume and time range, and the uses it has enough data for."""
 
-    def rows_within(days: int):
+    def rows_within(days: int) -> Column:
         return F.count_if(Period.ending(as_of, days).contains())
 
     span = F.max("ts") - F.min("ts")

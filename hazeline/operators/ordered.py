@@ -173,7 +173,7 @@ class OrderedGroups:
 
 
 def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit the smallest block, and those of larger groups if there are any."""
+    """The rows of groups that fit the smallest block, and those of larger groups, if any."""
     limit = int(frame.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or SMALLEST_BLOCK)
     large = stage(frame.groupBy(*keys).count().where(F.col("count") > limit))
     if large.isEmpty():

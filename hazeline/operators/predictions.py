@@ -41,8 +41,13 @@ def recent_forecast_days(records: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def last_saved(records: DataFrame) -> DataFrame:
+    """Each station's record that was saved last, which need not be the one made last."""
+    return first_row(records, ["station_id"], F.desc("saved_at"), F.desc("prediction_id"))
+
+
 def forecast_trends(records: DataFrame) -> DataFrame:
-    """Whether each record's best model, or else its first, expects the air to get worse or better."""
+    """Whether each record's best model, or else its first, expects worse or better air."""
     entry = F.coalesce(_first(F.filter(_ENTRIES, lambda entry: entry.is_best)), _first(_ENTRIES))
     last_day = F.try_element_at("entry.predictions", F.lit(-1))
     return (
@@ -74,7 +79,7 @@ def chart_points(records: DataFrame, model_name: str) -> DataFrame:
         "aqi": F.zeroifnull(nan_to_null(day.aqi)),
     }
     points = (
-        first_row(records, ["station_id"], F.desc("saved_at"), F.desc("prediction_id"))
+        last_saved(records)
         .withColumn("entry", entry)
         .where(day_count > 0)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), day_count)))

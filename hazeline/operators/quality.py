@@ -10,6 +10,7 @@ from hazeline.functions import aqi
 from hazeline.functions.values import (
     DEFAULTS,
     PLAUSIBLE,
+    all_present,
     count_true,
     missing_names,
     stored_precision,
@@ -45,7 +46,9 @@ def reconcile_aqi(readings: DataFrame) -> DataFrame:
     )
 
 
-def repair(readings: DataFrame, check_ranges: bool = True) -> DataFrame:
+def repair(
+    readings: DataFrame, check_ranges: bool = True, zero_is_missing: bool = True
+) -> DataFrame:
     """Put defaults in place of null, zero and implausible values, and round the others.
 
     Providers send 0 for values they don't have. ``defaults_used`` counts the replacements.
@@ -53,8 +56,9 @@ def repair(readings: DataFrame, check_ranges: bool = True) -> DataFrame:
 
     def is_sound(name: str) -> Column:
         value = F.col(name)
-        checked = check_ranges and name in PLAUSIBLE
-        return value.isNotNull() & (value.between(*PLAUSIBLE[name]) if checked else value != 0)
+        if check_ranges and name in PLAUSIBLE:
+            return value.isNotNull() & value.between(*PLAUSIBLE[name])
+        return value.isNotNull() & (value != 0) if zero_is_missing else value.isNotNull()
 
     sound = {name: is_sound(name) for name in VALUES}
     repaired = {

@@ -12,6 +12,7 @@ from hazeline.functions.values import nan_to_null
 from hazeline.operators.reshape import first_row, top_rows
 
 MODEL_KEY = ["station_id", "model_name"]
+TEST_METRICS = ("test_r2", "test_mae", "test_rmse")
 
 
 def registry_entries(archive: DataFrame) -> DataFrame:
@@ -66,12 +67,12 @@ def model_options(entries: DataFrame) -> DataFrame:
 
 
 def recent_versions(archive: DataFrame, count: int = 10) -> DataFrame:
-    """Each station's most recently archived versions, over all its models."""
+    """Each station's most recently archived versions, whichever models they belong to."""
     latest_first = [F.desc("archived_at"), F.desc("version_id")]
     return top_rows(archive, ["station_id"], latest_first, count).select(
         *("station_id", "rank_no", "version_id", "model_name", "archived_at", "is_best"),
         F.array_size("feature_names").alias("feature_count"),
-        *map(_metric, ("test_r2", "test_mae", "test_rmse")),
+        *map(_metric, TEST_METRICS),
     )
 
 
@@ -92,5 +93,14 @@ def run_history(archive: DataFrame) -> DataFrame:
     )
 
 
+def recent_runs(history: DataFrame, count: int = 10) -> DataFrame:
+    """From ``run_history``, each station's latest runs with the test errors of their best model."""
+    best = F.get(F.filter("models", lambda model: model.model_name == F.col("best_model")), 0)
+    return top_rows(history, ["station_id"], [F.desc("run_ts"), F.desc("run_id")], count).select(
+        *("station_id", "rank_no", "run_id", "run_ts", "model_count", "best_model"),
+        *(best[name].alias(name) for name in TEST_METRICS),
+    )
+
+
 def _metric(name: str) -> Column:
     return nan_to_null(f"metrics.{name}").alias(name)

@@ -31,6 +31,11 @@ def shown_hours(hours: DataFrame, period: Period) -> DataFrame:
     return hours.where(known).select("station_id", "ts", "aqi", *SHOWN_MEASURES)
 
 
+def aqi_history(hours: DataFrame, period: Period) -> DataFrame:
+    """The time and AQI of the stored hours in ``period`` that have one."""
+    return hours.where(F.isnotnull("aqi") & period.contains()).select("station_id", "ts", "aqi")
+
+
 def dashboard_rows(shown: DataFrame, points: DataFrame, period: Period) -> DataFrame:
     """One row per station: its latest hour, its statistics over ``period`` and its forecast."""
     day = F.when(period.contains(), F.to_date("ts"))

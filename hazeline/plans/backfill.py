@@ -49,7 +49,9 @@ def run_backfill(
 def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     """Mark the rows of a store that had no history yet as 'kept', 'updated' or 'inserted' by it."""
     outcome = (
-        F.when(F.isnull("request_id"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
+        F.when(F.isnull("request_id"), "kept")
+        .when(F.col("existed"), "updated")
+        .otherwise("inserted")
     )
     existing = before.select(*HOUR_KEY, F.lit(True).alias("existed"))
     return after.join(existing, list(HOUR_KEY), "left").withColumn("outcome", outcome)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hazeline.operators.predictions import chart_points
-from hazeline.operators.serving import dashboard_rows, shown_hours
+from hazeline.operators.serving import aqi_history, dashboard_rows, shown_hours
 from hazeline.period import Period
 from hazeline.plans.runs import HourSource, Run, tracked_run
 from hazeline.storage.scratch import stage
@@ -27,7 +27,7 @@ def run_dashboard_refresh(
     with tracked_run(warehouse, "dashboard_refresh") as run:
         with run.step("history"):
             shown = stage(shown_hours(hours(None), period))
-            warehouse.dashboard_history.replace(shown.where(period.contains()))
+            warehouse.dashboard_history.replace(aqi_history(shown, period))
         with run.step("summary"):
             points = chart_points(predictions, model_name)
             warehouse.dashboard.replace(dashboard_rows(shown, points, period))

@@ -46,7 +46,9 @@ def polled_hours(polls: DataFrame) -> DataFrame:
     return as_feature_rows(first_row(accepted, HOUR_KEY, F.desc("poll_id")), stations=None)
 
 
-def log_polls(warehouse: Warehouse, polls: DataFrame, run_id: str, load: Load | None = None) -> None:
+def log_polls(
+    warehouse: Warehouse, polls: DataFrame, run_id: str, load: Load | None = None
+) -> None:
     """Append what became of each poll, and why, to the table of poll runs."""
     warehouse.poll_runs.append(poll_statuses(polls).withColumn("run_id", F.lit(run_id)), load)
 

@@ -1,0 +1,23 @@
+"""Keeping the warehouse's tables quick to read."""
+
+from hazeline.plans.runs import Run, tracked_run
+from hazeline.session import side_by_side, small_frame
+from hazeline.storage.table import Table
+from hazeline.storage.warehouse import Warehouse
+
+
+def run_compaction(warehouse: Warehouse) -> Run:
+    """Compact every table, while no other job writes, and export the folders now unused.
+
+    Nothing is deleted: only a retention policy knows when the last reader of a folder is done.
+    """
+    with tracked_run(warehouse, "compaction") as run:
+        with run.step("compaction"):
+            tables = warehouse.tables()
+            side_by_side(warehouse.spark, Table.compact, tables)
+        with run.step("report"):
+            unused = [{"folder": folder} for table in tables for folder in table.unused_folders()]
+            report = warehouse.report(run.job, run.run_id)
+            report.csv("unused", small_frame(warehouse.spark, "folder string", unused), "folder")
+            run.note(folder=report.folder, unused_folders=len(unused))
+    return run

@@ -1,6 +1,6 @@
 """Training, comparing and registering the network-wide models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
@@ -34,6 +34,9 @@ from hazeline.storage.scratch import stage
 from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
 
+# Adds the column ``side`` to a matrix.
+Splitter = Callable[[DataFrame], DataFrame]
+
 
 def fit_models(
     split: DataFrame, learners: Sequence[Learner], features: Sequence[str] = FEATURES
@@ -53,9 +56,11 @@ def run_training(
     days: int = TRAINING_DAYS,
     learners: Sequence[Learner] = DAILY_LEARNERS,
     load: Load | None = None,
+    splitter: Splitter = split_at_random,
 ) -> Run:
-    """Train on the last ``days`` days, archive all models and put them in service, the best flagged.
+    """Train on the last ``days`` days, archive the models and put them in service, one as the best.
 
+    A random split tests on neighbours of the training hours; ``split_by_time`` is the harder test.
     A run that repeats the ``load`` of a stopped one goes on with the versions already archived.
     """
     with tracked_run(warehouse, "training") as run:
@@ -69,12 +74,13 @@ def run_training(
                 unfilled = stage(unfilled_matrix(hours(Period.ending(as_of, days))))
                 selected = feature_validity(unfilled).where("selected").collect()
                 features = sorted((row.feature for row in selected), key=FEATURES.index)
-                split = split_at_random(fill_matrix(unfilled))
+                split = splitter(fill_matrix(unfilled))
             with run.step("training"):
                 models = fit_models(split, learners, features)
                 if not models:
                     raise JobFailed(f"the last {days} days give no training rows")
-                _archive(warehouse, models, _results(score(split, models)), load)
+                results = _results(score(split, models))
+                _archive(warehouse, _with_best_flagged(models, results), results, load)
         with run.step("registration"):
             versions = _register_newest(warehouse, load)
         with run.step("verification"):
@@ -112,7 +118,9 @@ def registry_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def built_in_importance(matrix: DataFrame, learners: Sequence[Learner] = DAILY_LEARNERS) -> DataFrame:
+def built_in_importance(
+    matrix: DataFrame, learners: Sequence[Learner] = DAILY_LEARNERS
+) -> DataFrame:
     """Train ``learners`` and rank features by their splits' gain or their weight's size."""
     rows = [
         {"model_name": model.name, "feature": feature, "importance": importance}
@@ -146,18 +154,22 @@ def _results(scored: DataFrame) -> dict[str, dict]:
     return results
 
 
+def _with_best_flagged(models: Sequence[Model], results: Mapping[str, dict]) -> list[Model]:
+    rated = [model for model in models if results[model.name].get("test_r2") is not None]
+    best = max(rated, key=lambda model: results[model.name]["test_r2"], default=models[0])
+    return [replace(model, is_best=model is best) for model in models]
+
+
 def _archive(
     warehouse: Warehouse,
     models: Sequence[Model],
     results: Mapping[str, dict],
     load: Load | None = None,
 ) -> None:
-    rated = [model for model in models if results[model.name].get("test_r2") is not None]
-    best = max(rated, key=lambda model: results[model.name]["test_r2"], default=models[0])
     trained_at = utc_now()
     rows = [
         {
-            **replace(model, is_best=model is best).to_row(),
+            **model.to_row(),
             **results[model.name],
             "metrics": results[model.name] | {"model_display_name": model.display_name},
             "trained_at": trained_at,
@@ -170,9 +182,11 @@ def _archive(
 
 
 def _register_newest(warehouse: Warehouse, load: Load | None) -> list[Row]:
-    """Put the archive's newest versions in service and into the history; return their keys."""
+    """Put the last training's versions in service and into the history; return their keys."""
     archive = warehouse.model_versions.read()
-    newest = archive.where(F.col("trained_at") == archive.select(F.max("trained_at")).scalar())
+    # Candidates share the archive, but none of them is ever flagged as the best.
+    last_training = archive.where("is_best").select(F.max("trained_at")).scalar()
+    newest = archive.where(F.col("trained_at") == last_training)
     record = newest.groupBy("trained_at").agg(
         F.map_from_entries(F.collect_list(F.struct("model_name", "metrics"))).alias("models"),
         F.max(F.when(F.col("is_best"), F.col("model_name"))).alias("best_model"),

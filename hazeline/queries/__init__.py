@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-They take ``inputs.AS_OF`` for "now". Those that run a job give it a scratch warehouse and return
-what it stored; to keep results, call the job in ``hazeline.plans`` or use the command line.
-The ``.sql`` file beside a query states its result independently, in DuckDB's dialect, for the tests.
+Those that need a "now" also take ``as_of``. Those that run a job give it a scratch warehouse and
+return what it stored; to keep results, call the job in ``hazeline.plans`` or use the command line.
+The ``.sql`` file beside a query states its result independently, in DuckDB's dialect, for tests.
 """

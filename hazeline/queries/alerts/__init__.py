@@ -33,6 +33,6 @@ def alert_log_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's number of log files and logged alerts, and the time of the last one written."""
+    """Each station's number of log files and alerts, and the time of the last alert written."""
     entries = log_entries(inputs.table(spark, folder, "alert_logs"), keep_empty_files=True)
     return alerts.log_summary(entries)

@@ -7,7 +7,8 @@ WITH lines AS (
             AS entry_no
     FROM lines
 )
-SELECT log_id, entry_no, station_id, replace(lower(arg_min(rest, line_no)), ' ', '_') AS alert_level,
+SELECT log_id, entry_no, station_id,
+    replace(lower(arg_min(rest, line_no)), ' ', '_') AS alert_level,
     try_cast(regexp_extract(arg_min(rest, line_no) FILTER (line LIKE 'AQI:%'), '^[+-]?\d+$') AS INT)
         AS aqi,
     try_cast(regexp_extract(

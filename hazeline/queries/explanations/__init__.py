@@ -1,6 +1,7 @@
 """What the models rely on, overall and for single predictions."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +15,36 @@ from hazeline.plans.model_reports import EXPLANATION_SCHEMA, run_explanations
 from hazeline.plans.runs import JobFailed
 from hazeline.plans.training import built_in_importance
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 from hazeline.session import small_frame, union_all
 
 
-def _recent_contributions(spark: SparkSession, folder: str, models: Iterable[Model]) -> DataFrame:
-    period = Period.ending(inputs.AS_OF, EXPLAINED_DAYS)
-    recent = inputs.matrix(spark, folder).where(period.contains())
+def _recent_contributions(
+    spark: SparkSession, folder: str, as_of: datetime, models: Iterable[Model]
+) -> DataFrame:
+    period = Period.ending(as_of, EXPLAINED_DAYS)
+    recent = inputs.matrix(spark, folder, as_of).where(period.contains())
     explained = [shapley.explain(recent, model).select(*shapley.EXPLAINED) for model in models]
     return union_all(explained or [small_frame(spark, shapley.EXPLAINED_SCHEMA)])
 
 
-def linear_shap_values(spark: SparkSession, folder: str) -> DataFrame:
+def linear_shap_values(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each prediction of the served linear models in the last 30 days, split by feature."""
     linear = [model for model in inputs.served_models(spark, folder) if not model.has_trees]
-    return _recent_contributions(spark, folder, linear)
+    return _recent_contributions(spark, folder, as_of, linear)
 
 
-def tree_shap_values(spark: SparkSession, folder: str) -> DataFrame:
+def tree_shap_values(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each prediction of the served tree models in the last 30 days, split by feature exactly."""
     with_trees = [model for model in inputs.served_models(spark, folder) if model.has_trees]
-    return _recent_contributions(spark, folder, with_trees)
+    return _recent_contributions(spark, folder, as_of, with_trees)
 
 
-def explain_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def explain_latest_prediction(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each station's latest prediction by every served model, largest contribution first."""
-    latest = first_row(inputs.matrix(spark, folder), ["station_id"], F.desc("ts"))
+    latest = first_row(inputs.matrix(spark, folder, as_of), ["station_id"], F.desc("ts"))
     ranked = [
         shapley.by_feature(shapley.explain(latest, model), model)
         for model in inputs.served_models(spark, folder)
@@ -46,20 +52,21 @@ def explain_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(ranked or [small_frame(spark, shapley.BY_FEATURE_SCHEMA)])
 
 
-def explanation_report(spark: SparkSession, folder: str) -> DataFrame:
+def explanation_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write a report per served model and return its 15 features of largest mean contribution."""
-    matrix, models = inputs.matrix(spark, folder), inputs.served_models(spark, folder)
+    matrix, models = inputs.matrix(spark, folder, as_of), inputs.served_models(spark, folder)
     try:
-        return run_explanations(inputs.scratch_warehouse(spark), matrix, models, inputs.AS_OF)
+        return run_explanations(inputs.scratch_warehouse(spark), matrix, models, as_of)
     except JobFailed:
         return small_frame(spark, EXPLANATION_SCHEMA)
 
 
-def lime_importance(spark: SparkSession, folder: str) -> DataFrame:
+def lime_importance(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each served model's feature importance, from local linear fits around 20 rows."""
-    return lime.lime_importance(inputs.matrix(spark, folder), inputs.served_models(spark, folder))
+    models = inputs.served_models(spark, folder)
+    return lime.lime_importance(inputs.matrix(spark, folder, as_of), models)
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Train the three daily models and rank their features by built-in importance."""
-    return built_in_importance(inputs.matrix(spark, folder))
+    return built_in_importance(inputs.matrix(spark, folder, as_of))

@@ -1,6 +1,7 @@
 WITH effects AS (
     SELECT station_id, ts, model_name, intercept AS base_value,
-        intercept + sum(coefficient * z) OVER (PARTITION BY station_id, ts, model_name) AS prediction,
+        intercept + sum(coefficient * z) OVER (PARTITION BY station_id, ts, model_name)
+            AS prediction,
         feature || '_shap' AS feature, coefficient * z AS effect
     FROM ${scaled_inputs}
     WHERE ts >= '2025-01-30'

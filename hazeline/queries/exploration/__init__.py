@@ -1,10 +1,13 @@
 """Exploratory statistics. All but the weekly report count every reading, repeats included."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import distributions, trends
 from hazeline.plans.exploration import run_exploration
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 
 
 def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +85,7 @@ def half_split_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.half_split_trend(inputs.readings(spark, folder))
 
 
-def weekly_eda_report(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_eda_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write all exploratory tables for a year of stored hours and return the headline findings."""
     warehouse = inputs.scratch_warehouse(spark)
-    return run_exploration(warehouse, inputs.hour_source(spark, folder), inputs.AS_OF)
+    return run_exploration(warehouse, inputs.hour_source(spark, folder), as_of)

@@ -4,6 +4,7 @@ SELECT station_id, aqi,
         'aqi', 'pm25', 'pm10', 'o3', 'no2', 'so2', 'co',
         'temperature', 'humidity', 'pressure', 'wind_speed'
     ]) AS column_name,
-    unnest([aqi, pm25, pm10, o3, no2, so2, co, temperature, humidity, pressure, wind_speed]) AS value,
+    unnest([aqi, pm25, pm10, o3, no2, so2, co, temperature, humidity, pressure, wind_speed])
+        AS value,
     reading_id
 FROM ${clean_readings}

@@ -4,7 +4,8 @@ WITH periods AS (
         unnest([dayname(ts), strftime(ts, '%b')]) AS period_name
     FROM readings WHERE ts IS NOT NULL AND aqi IS NOT NULL
 )
-SELECT station_id, period_kind, period_no, period_name, count(*) AS value_count, avg(aqi) AS mean_aqi,
+SELECT station_id, period_kind, period_no, period_name, count(*) AS value_count,
+    avg(aqi) AS mean_aqi,
     row_number() OVER (rivals ORDER BY mean_aqi DESC, period_no) = 1 AS is_worst,
     row_number() OVER (rivals ORDER BY mean_aqi, period_no) = 1 AS is_best
 FROM periods

@@ -1,5 +1,7 @@
 """Features along each station's series, and the matrix that models learn from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.columns import MEASURES, VALUES
@@ -8,6 +10,8 @@ from hazeline.operators import series
 from hazeline.operators.encoding import one_hot
 from hazeline.plans.training import standardize
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
+from hazeline.storage.scratch import stage
 
 _POSITION = ("reading_id", "station_id", "ts")
 
@@ -39,7 +43,8 @@ def median_impute(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's data source as indicator values, the first level dropped."""
-    return one_hot(inputs.readings(spark, folder).select("reading_id", "data_source"), "data_source")
+    sources = inputs.readings(spark, folder).select("reading_id", "data_source")
+    return one_hot(sources, "data_source")
 
 
 def wide_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,23 +52,23 @@ def wide_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return series.wide_features(inputs.hours(spark, folder))
 
 
-def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def training_matrix(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The AQI and the 22 model features of 90 days of stored hours, gaps filled with medians."""
-    return inputs.matrix(spark, folder)
+    return inputs.matrix(spark, folder, as_of)
 
 
-def feature_validity(spark: SparkSession, folder: str) -> DataFrame:
+def feature_validity(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Which model features are present in more than half of the training rows."""
-    hours = inputs.hours(spark, folder, inputs.TRAINING_PERIOD)
+    hours = inputs.training_hours(spark, folder, as_of)
     return matrix.feature_validity(matrix.unfilled_matrix(hours))
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_split(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The side, 'train' or 'test', to which each training row falls, the same on every run."""
-    rows = matrix.unfilled_matrix(inputs.hours(spark, folder, inputs.TRAINING_PERIOD))
-    return matrix.split_at_random(rows.select(*matrix.ROW_KEY))
+    rows = matrix.unfilled_matrix(inputs.training_hours(spark, folder, as_of))
+    return matrix.split_at_random(stage(rows.select(*matrix.ROW_KEY)))
 
 
-def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_features(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The training rows split by time and standardised with the training side's statistics."""
-    return standardize(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder))
+    return standardize(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder, as_of))

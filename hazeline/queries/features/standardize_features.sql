@@ -10,6 +10,7 @@ SELECT station_id, ts, aqi, side,
         COLUMNS(* EXCLUDE (station_id, ts, aqi, side))
         - avg(COLUMNS(* EXCLUDE (station_id, ts, aqi, side))) FILTER (side = 'train') OVER ()
     ) / coalesce(nullif(
-        stddev_pop(COLUMNS(* EXCLUDE (station_id, ts, aqi, side))) FILTER (side = 'train') OVER (), 0
+        stddev_pop(COLUMNS(* EXCLUDE (station_id, ts, aqi, side))) FILTER (side = 'train') OVER (),
+        0
     ), 1)
 FROM split

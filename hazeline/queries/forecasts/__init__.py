@@ -1,36 +1,41 @@
 """Making forecasts, and serving and judging the saved ones."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.ml.forecast import inference_vectors, on_demand_forecasts
 from hazeline.operators import predictions, serving
-from hazeline.plans.dashboard import DEFAULT_MODEL, run_dashboard_refresh
+from hazeline.operators.quality import with_category
+from hazeline.period import Period
+from hazeline.plans.dashboard import DEFAULT_MODEL, SHOWN_HISTORY_DAYS, run_dashboard_refresh
 from hazeline.plans.forecasting import FORECAST_SCHEMA, run_daily, run_forecast
 from hazeline.plans.runs import JobFailed
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 from hazeline.session import small_frame
 
 
-def inference_vector(spark: SparkSession, folder: str) -> DataFrame:
+def inference_vector(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's current conditions and recent AQI history, where its forecast starts."""
-    return inference_vectors(inputs.hours(spark, folder), inputs.AS_OF)
+    return inference_vectors(inputs.hours(spark, folder), as_of)
 
 
-def daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def daily_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Forecast and save three days for every station with every served model."""
     warehouse, hours = inputs.scratch_warehouse(spark), inputs.hour_source(spark, folder)
     models = inputs.table(spark, folder, "served_models")
     try:
-        return run_forecast(warehouse, hours, models, inputs.AS_OF)
+        return run_forecast(warehouse, hours, models, as_of)
     except JobFailed:
         return small_frame(spark, FORECAST_SCHEMA)
 
 
-def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def retrain_and_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Retrain and register the daily models, then forecast three days with the new versions."""
     warehouse = inputs.scratch_warehouse(spark)
     try:
-        days = run_daily(warehouse, inputs.hour_source(spark, folder), inputs.AS_OF)
+        days = run_daily(warehouse, inputs.hour_source(spark, folder), as_of)
     except JobFailed:
         days = small_frame(spark, FORECAST_SCHEMA)
     return days.select(
@@ -38,10 +43,10 @@ def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forecast_on_demand(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_on_demand(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Three days from current conditions alone, with drifting weather and a weekend discount."""
     models = inputs.served_models(spark, folder)
-    return on_demand_forecasts(inference_vector(spark, folder), models, inputs.AS_OF)
+    return on_demand_forecasts(inference_vector(spark, folder, as_of), models, as_of)
 
 
 def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +54,15 @@ def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.recent_forecast_days(inputs.table(spark, folder, "predictions"))
 
 
+def latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's last saved forecast record, as one row per model and day with its category."""
+    latest = predictions.last_saved(inputs.table(spark, folder, "predictions"))
+    return with_category(predictions.forecast_days(latest)).select(
+        *("station_id", "model_index", "day_index", "prediction_id", "saved_at", "current_aqi"),
+        *("model_name", "is_best", "day_no", "for_date", "aqi", "category"),
+    )
+
+
 def selected_model_forecast(
     spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -72,8 +86,14 @@ def current_status(spark: SparkSession, folder: str) -> DataFrame:
     return serving.current_status(inputs.readings(spark, folder))
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def aqi_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The points of each station's history chart: its stored AQI of the last 90 days."""
+    period = Period.ending(as_of, SHOWN_HISTORY_DAYS)
+    return serving.aqi_history(inputs.hours(spark, folder, period), period)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the dashboard and return each station's current air, forecast and 90-day figures."""
     warehouse, records = inputs.scratch_warehouse(spark), inputs.table(spark, folder, "predictions")
-    run_dashboard_refresh(warehouse, inputs.hour_source(spark, folder), records, inputs.AS_OF)
+    run_dashboard_refresh(warehouse, inputs.hour_source(spark, folder), records, as_of)
     return warehouse.dashboard.read()

@@ -9,7 +9,8 @@ recent AS (
     FROM ${selected_model_forecast} GROUP BY station_id
 )
 SELECT station_id, ts AS current_ts, aqi AS current_aqi, category, color, pm25, pm10, o3, no2,
-    humidity, coalesce(record_count, 0) AS record_count, recent.* EXCLUDE (station_id, record_count),
+    humidity, coalesce(record_count, 0) AS record_count,
+    recent.* EXCLUDE (station_id, record_count),
     days[1] AS forecast_1, days[2] AS forecast_2, days[3] AS forecast_3
 FROM kept
 JOIN ${categories} ON aqi > above AND aqi <= up_to

@@ -16,4 +16,5 @@ SELECT station_id, latest.ts AS current_ts, latest.aqi AS current_aqi,
     past[24] AS aqi_lag_24h, list_avg(past[:6]) AS aqi_rolling_mean_6h,
     list_avg(past[:12]) AS aqi_rolling_mean_12h, list_avg(past) AS aqi_rolling_mean_24h,
     list_stddev_pop(past) AS aqi_rolling_std_24h
-FROM (SELECT *, if(history_rows >= 24, every_aqi[:24], repeat(every_aqi[:1], 24)) AS past FROM recent)
+FROM (SELECT *, if(history_rows >= 24, every_aqi[:24], repeat(every_aqi[:1], 24))
+    AS past FROM recent)

@@ -3,7 +3,8 @@ WITH latest AS (
         [one FOR one IN all_model_predictions IF one.model_name = 'gradient_boosting'][1] AS chosen,
         if(len(chosen['predictions']) > 0, chosen, all_model_predictions[1]) AS entry
     FROM predictions
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY saved_at DESC, prediction_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY saved_at DESC,
+        prediction_id DESC) = 1
 ), days AS (
     SELECT *, unnest(entry.predictions) AS forecast,
         generate_subscripts(entry.predictions, 1)::INT AS point_no

@@ -1,6 +1,7 @@
 """Hourly history and the backfill."""
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from hazeline.plans.backfill import BACKFILL_DAYS, run_backfill, with_outcome
 from hazeline.plans.ingest import load_readings
 from hazeline.plans.runs import JobFailed
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 from hazeline.sources.history import air_hours, air_places, weather_hours
 from hazeline.sources.tables import Landing
 
@@ -37,9 +39,9 @@ def history_daily_average(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_averages(air_history_hours(spark, folder))
 
 
-def backfill_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_chunk_plan(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The requests of a 90-day backfill for each station, and which of them still lack hours."""
-    chunks = history.plan_chunks(inputs.AS_OF.date(), BACKFILL_DAYS)
+    chunks = history.plan_chunks(as_of.date(), BACKFILL_DAYS)
     stations = inputs.table(spark, folder, "stations")
     return history.chunk_coverage(stations, inputs.readings(spark, folder), chunks)
 

@@ -1,5 +1,6 @@
 WITH requests AS (
-    SELECT station_id, if(http_status = 200 AND json_valid(body), body, NULL) -> '$.hourly.time' AS times
+    SELECT station_id, if(http_status = 200 AND json_valid(body), body, NULL) -> '$.hourly.time'
+        AS times
     FROM (SELECT DISTINCT * FROM air_history)
 ), listed AS (
     SELECT station_id, count(*) AS requests,

@@ -11,7 +11,8 @@ WITH merged AS (
     SELECT request_id, list_index, station_id, ts, round_even(nullif(aqi, 0), 0)::INT AS aqi,
         round_even(nullif(co, 0)::TEXT::DECIMAL(30, 18), 2)::TEXT::DOUBLE AS co,
         round_even(
-            nullif(COLUMNS('pm|o3|o2|temperature|humidity|pressure|wind'), 0)::TEXT::DECIMAL(30, 18), 1
+            nullif(COLUMNS('pm|o3|o2|temperature|humidity|pressure|wind'), 0)::TEXT::DECIMAL(30,
+                18), 1
         )::TEXT::DOUBLE
     FROM merged
 )

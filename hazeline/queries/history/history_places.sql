@@ -6,11 +6,13 @@ WITH requests AS (
         if(kind = 'air',
             ['us_aqi', 'pm2_5', 'pm10', 'ozone', 'nitrogen_dioxide', 'sulphur_dioxide',
                 'carbon_monoxide'],
-            ['temperature_2m', 'relative_humidity_2m', 'surface_pressure', 'wind_speed_10m']) AS keys
+            ['temperature_2m', 'relative_humidity_2m', 'surface_pressure', 'wind_speed_10m'])
+                AS keys
     FROM requests WHERE http_status = 200
 ), lists AS (
     SELECT * EXCLUDE (hourly), hourly ->> '$.time[*]' AS times,
-        [if(json_type(hourly -> key) = 'ARRAY', hourly -> key, NULL)::JSON[] FOR key IN keys] AS lists
+        [if(json_type(hourly -> key) = 'ARRAY', hourly -> key, NULL)::JSON[] FOR key IN keys]
+            AS lists
     FROM parsed WHERE json_type(hourly, '$.time') = 'ARRAY'
 ), places AS (
     SELECT * EXCLUDE (times, lists), unnest([{

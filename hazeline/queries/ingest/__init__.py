@@ -1,6 +1,7 @@
 """From poll answers and readings to the hourly store."""
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,12 @@ from hazeline.period import Period
 from hazeline.plans import ingest
 from hazeline.plans.runs import JobFailed, Run
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 from hazeline.session import union_all
 from hazeline.sources.polls import air_answers, feed_answers, weather_answers
 from hazeline.sources.tables import Landing
 
-DEFAULT_RANGE = Period.ending(inputs.AS_OF, days=120)
+DEFAULT_RANGE = Period.ending(AS_OF, days=120)
 
 
 def current_air_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,12 +79,21 @@ def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("reading_id", "station_id", "ts", *FEATURE_ROW)
 
 
-def feature_range_read(spark: SparkSession, folder: str, period: Period = DEFAULT_RANGE) -> DataFrame:
+def feature_range_read(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_RANGE
+) -> DataFrame:
     """The stored hours of ``Period(start, end)`` or of ``Period.ending(as_of, days)``."""
     return inputs.hours(spark, folder, period).select("station_id", "ts", *VALUES)
 
 
-def store_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def latest_features(spark: SparkSession, folder: str, count: int = 1) -> DataFrame:
+    """Each station's newest stored hours as feature rows, complete or not."""
+    latest = hourly.latest_hours(inputs.hours(spark, folder), count)
+    rows = hourly.as_feature_rows(latest, inputs.table(spark, folder, "stations"))
+    return rows.select("station_id", "rank_no", "ts", *FEATURE_ROW)
+
+
+def store_statistics(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's stored volume and range, and whether that is enough to train and forecast."""
     stations = inputs.table(spark, folder, "stations")
-    return hourly.store_statistics(inputs.hours(spark, folder), stations, inputs.AS_OF)
+    return hourly.store_statistics(inputs.hours(spark, folder), stations, as_of)

@@ -26,6 +26,7 @@ SELECT poll_id, station_id, ts,
         ELSE coalesce(nullif(calculated, 0), 50) END::INT AS aqi,
     round_even(COLUMNS('^(pm25|pm10|o3|no2|so2)$')::TEXT::DECIMAL(30, 18), 1)::TEXT::DOUBLE,
     round_even(co::TEXT::DECIMAL(30, 18), 2)::TEXT::DOUBLE AS co,
-    round_even(COLUMNS('temperature|humidity|pressure|wind')::TEXT::DECIMAL(30, 18), 1)::TEXT::DOUBLE
+    round_even(COLUMNS('temperature|humidity|pressure|wind')::TEXT::DECIMAL(30, 18),
+        1)::TEXT::DOUBLE
 FROM (SELECT *, ${index_of_concentration} AS calculated FROM unrounded)
 WHERE pm10 + o3 + no2 + so2 + co + humidity + pressure + wind_speed IS NOT NULL

@@ -4,7 +4,8 @@ WITH parsed AS (
 ), sent AS (
     SELECT poll_id, station_id, ts, body ->> '$.data.city.name' AS name,
         trim(coalesce((body -> '$.data.aqi')::TEXT, '100'), '"') AS aqi_text,
-        [try_cast((body -> ('$.data.city.geo[' || n || ']'))::TEXT AS DOUBLE) FOR n IN [0, 1]] AS geo,
+        [try_cast((body -> ('$.data.city.geo[' || n || ']'))::TEXT AS DOUBLE) FOR n IN [0, 1]]
+            AS geo,
         [
             if(json_exists(body, '$.data.iaqi.' || item[1] || '.v'),
                 try_cast((body -> ('$.data.iaqi.' || item[1] || '.v'))::TEXT AS DOUBLE), item[2])

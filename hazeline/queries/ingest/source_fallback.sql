@@ -7,7 +7,8 @@ SELECT poll_id, f.station_id, f.ts, f.aqi,
     coalesce(f.pm25, g.pm25) AS pm25, coalesce(f.pm10, g.pm10) AS pm10, coalesce(f.o3, g.o3) AS o3,
     coalesce(f.no2, g.no2) AS no2, coalesce(f.so2, g.so2) AS so2, coalesce(f.co, g.co) AS co,
     coalesce(f.temperature, g.temperature) AS temperature, f.humidity,
-    coalesce(f.pressure, g.pressure) AS pressure, coalesce(f.wind_speed, g.wind_speed) AS wind_speed,
+    coalesce(f.pressure, g.pressure) AS pressure,
+    coalesce(f.wind_speed, g.wind_speed) AS wind_speed,
     f.latitude, f.longitude,
     if(g.ts IS NOT NULL AND f.pm25 + f.pm10 + f.o3 + f.no2 + f.so2 + f.co + f.temperature
         + f.pressure + f.wind_speed IS NULL, 'feed+grid', 'feed') AS data_source

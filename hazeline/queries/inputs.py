@@ -14,8 +14,8 @@ from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import scratch_folder
 from hazeline.storage.warehouse import Warehouse
 
+# The time that a query takes for "now" unless it is given another.
 AS_OF = datetime(2025, 3, 1)
-TRAINING_PERIOD = Period.ending(AS_OF, TRAINING_DAYS)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,9 +38,14 @@ def hours(spark: SparkSession, folder: str, period: Period | None = None) -> Dat
     return hourly_series(readings(spark, folder), period)
 
 
-def matrix(spark: SparkSession, folder: str) -> DataFrame:
+def training_hours(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    """The hourly series of the last 90 days."""
+    return hours(spark, folder, Period.ending(as_of, TRAINING_DAYS))
+
+
+def matrix(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The training matrix of the last 90 days."""
-    return training_matrix(hours(spark, folder, TRAINING_PERIOD))
+    return training_matrix(training_hours(spark, folder, as_of))
 
 
 def served_models(spark: SparkSession, folder: str) -> list[Model]:

@@ -16,6 +16,7 @@ SELECT reading_id, station_id, ts, coalesce(aqi, 50) AS aqi, coalesce(pm25, 12)
     coalesce(so2, 5) AS so2, coalesce(co, 0.5) AS co, coalesce(temperature, 28) AS temperature,
     coalesce(humidity, 65) AS humidity, coalesce(pressure, 1013) AS pressure,
     coalesce(wind_speed, 8) AS wind_speed,
-    (11 - list_count([aqi, pm25, pm10, o3, no2, so2, co, temperature, humidity, pressure, wind_speed])
+    (11 - list_count([aqi, pm25, pm10, o3, no2, so2, co, temperature, humidity, pressure,
+        wind_speed])
     )::INT AS defaults_used
 FROM rounded

@@ -1,8 +1,10 @@
 """The models that stations train and archive for themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.operators import registry
+from hazeline.plans.dashboard import DEFAULT_MODEL
 from hazeline.plans.station_models import record_runs, register_versions
 from hazeline.queries import inputs
 
@@ -12,7 +14,7 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Register all saved versions and return the registry: the last save of each station's models."""
+    """Register all saved versions and return the registry: the last save per station and model."""
     warehouse = inputs.scratch_warehouse(spark)
     register_versions(warehouse, _archive(spark, folder))
     return warehouse.station_registry.read().drop("first_version_id")
@@ -38,3 +40,14 @@ def model_options(spark: SparkSession, folder: str) -> DataFrame:
 def recent_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's ten most recently archived model versions."""
     return registry.recent_versions(_archive(spark, folder))
+
+
+def model_versions(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Each station's ten most recently archived versions of one model."""
+    of_model = _archive(spark, folder).where(F.col("model_name") == model_name)
+    return registry.recent_versions(of_model)
+
+
+def recent_training_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's ten latest training runs, with the test errors of each run's best model."""
+    return registry.recent_runs(registry.run_history(_archive(spark, folder)))

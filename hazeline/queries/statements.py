@@ -13,4 +13,5 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The DuckDB text of a statement, with each ``${other}`` in it filled in as a subquery."""
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", _FILES[name].read_text())
+    text = _FILES[name].read_text()
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", text)

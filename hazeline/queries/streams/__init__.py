@@ -1,4 +1,4 @@
-"""Each query here runs a stream until all landed files are worked off and returns what it stored."""
+"""Each query runs a stream until all landed files are worked off and returns what it stored."""
 
 from collections.abc import Callable
 
@@ -42,4 +42,5 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that readings raise as they arrive, six hours apart per station and level."""
-    return _after(readings.alert_on_readings, spark, folder).alerts.read().drop("poll_id", "message")
+    logged = _after(readings.alert_on_readings, spark, folder).alerts
+    return logged.read().drop("poll_id", "message")

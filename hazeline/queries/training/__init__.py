@@ -1,6 +1,7 @@
 """Training and judging models. Each ``train_*`` query returns a prediction for every matrix row."""
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,70 +18,73 @@ from hazeline.plans.runs import JobFailed
 from hazeline.plans.station_models import backtest_stations
 from hazeline.plans.training import registry_summary, run_training, train_candidate
 from hazeline.queries import inputs
+from hazeline.queries.inputs import AS_OF
 
 
-def _train(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
-    return train_candidate(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder), learner)
+def _train(spark: SparkSession, folder: str, as_of: datetime, learner: Learner) -> DataFrame:
+    matrix = inputs.matrix(spark, folder, as_of)
+    return train_candidate(inputs.scratch_warehouse(spark), matrix, learner)
 
 
-def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A random forest of 50 trees of depth 10."""
-    return _train(spark, folder, RandomForest())
+    return _train(spark, folder, as_of, RandomForest())
 
 
-def train_gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
+def train_gradient_boosting(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """80 gradient-boosted trees of depth 4."""
-    return _train(spark, folder, GradientBoosting())
+    return _train(spark, folder, as_of, GradientBoosting())
 
 
-def train_ridge(spark: SparkSession, folder: str) -> DataFrame:
+def train_ridge(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A ridge regression on the standardised features."""
-    return _train(spark, folder, Ridge())
+    return _train(spark, folder, as_of, Ridge())
 
 
-def train_boosting_large(spark: SparkSession, folder: str) -> DataFrame:
+def train_boosting_large(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """500 gradient-boosted trees of depth 7, each on a random 80% of the rows."""
-    return _train(spark, folder, StochasticBoosting())
+    return _train(spark, folder, as_of, StochasticBoosting())
 
 
-def train_adaboost(spark: SparkSession, folder: str) -> DataFrame:
+def train_adaboost(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """An AdaBoost.R2 ensemble of 200 trees of depth 3."""
-    return _train(spark, folder, AdaBoost())
+    return _train(spark, folder, as_of, AdaBoost())
 
 
-def train_neural_network(spark: SparkSession, folder: str) -> DataFrame:
+def train_neural_network(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A network of four hidden layers, stopped early on held-out rows."""
-    return _train(spark, folder, NeuralNetwork())
+    return _train(spark, folder, as_of, NeuralNetwork())
 
 
-def daily_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and register the three daily models and return their errors; nothing if data is short."""
+def daily_training(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Train and register the three daily models and return their errors; none if data is short."""
     warehouse = inputs.scratch_warehouse(spark)
     with suppress(JobFailed):
-        run_training(warehouse, inputs.hour_source(spark, folder), inputs.AS_OF)
+        run_training(warehouse, inputs.hour_source(spark, folder), as_of)
     return registry_summary(warehouse)
 
 
-def extra_model_study(spark: SparkSession, folder: str) -> DataFrame:
+def extra_model_study(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Train the network, the large boosting and AdaBoost; compare errors and local importances."""
-    return run_model_study(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder))
+    return run_model_study(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder, as_of))
 
 
-def station_ridge_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def station_ridge_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The errors of a separate ridge model per station, tested on its latest hours."""
-    return backtest_stations(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder))
+    return backtest_stations(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder, as_of))
 
 
-def score_served_models(spark: SparkSession, folder: str) -> DataFrame:
+def score_served_models(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The prediction of every served model for every matrix row."""
-    scored = score(inputs.matrix(spark, folder), inputs.served_models(spark, folder))
+    scored = score(inputs.matrix(spark, folder, as_of), inputs.served_models(spark, folder))
     return scored.select(*ROW_KEY, "model_name", "aqi", "prediction")
 
 
-def weekly_model_review(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_model_review(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The errors of every served model on the latest stored data, and which is now the best."""
     models = inputs.served_models(spark, folder)
-    return run_model_review(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder), models)
+    matrix = inputs.matrix(spark, folder, as_of)
+    return run_model_review(inputs.scratch_warehouse(spark), matrix, models)
 
 
 def persistence_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH RECURSIVE inputs AS (
     FROM walk
     JOIN inputs USING (station_id, ts, model_name)
     JOIN nodes ON nodes.model_name = walk.model_name AND nodes.tree_no = walk.tree_no
-        AND nodes.node_no = if(z[walk.feature_no + 1] <= walk.threshold, walk.left_no, walk.right_no)
+        AND nodes.node_no = if(z[walk.feature_no + 1] <= walk.threshold, walk.left_no,
+            walk.right_no)
     WHERE walk.leaf_value IS NULL
 ), leaves AS (
     SELECT station_id, ts, model_name, sum(leaf_value) AS total FROM walk GROUP BY ALL

@@ -9,6 +9,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -128,8 +129,14 @@ class Table:
         self.replace(merge(self.read(days), rows), days, load)
 
     def compact(self) -> None:
-        """Rewrite the many small files that frequent appends leave into few large ones."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the days, or the unpartitioned table, that appends have spread over folders."""
+        folders_per_day = Counter(self._contents().day_by_folder.values())
+        spread = [day for day, folders in folders_per_day.items() if folders > 1]
+        if spread and self.dated_by:
+            days = list(map(date.fromisoformat, spread))
+            self.replace(self.read(days), days)
+        elif spread:
+            self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention policy to remove."""

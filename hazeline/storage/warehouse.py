@@ -32,7 +32,8 @@ class _Stored:
         self._name = name
 
     def __get__(self, warehouse: "Warehouse", owner: type) -> Table:
-        return Table(warehouse.spark, f"{warehouse.root}/{self._name}", self._schema, self._dated_by)
+        path = f"{warehouse.root}/{self._name}"
+        return Table(warehouse.spark, path, self._schema, self._dated_by)
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    def tables(self) -> list[Table]:
+        """All tables, whether or not they have been written yet."""
+        declared = vars(Warehouse).items()
+        return [getattr(self, name) for name, value in declared if isinstance(value, _Stored)]
+
     def stored_hours(self, period: Period | None = None) -> DataFrame:
         """The feature store, or its rows in ``period``, reading only the days concerned."""
         if period is None:

@@ -92,7 +92,7 @@ def _with_hour(answers: DataFrame) -> DataFrame:
 
 
 def _of_polls(answers: DataFrame, polls: DataFrame) -> DataFrame:
-    """The answers to ``polls``. Ids rise with time, so their range lets the scan skip most files."""
+    """The answers to ``polls``. Ids rise with time, so their range rules out most files."""
     lowest, highest = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
     in_range = answers.where(F.col("poll_id").between(lowest, highest))
     return in_range.join(polls, "poll_id", "left_semi")

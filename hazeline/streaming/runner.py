@@ -29,7 +29,7 @@ class StreamRunner:
         return self.landing.stream(table, self.files_per_batch)
 
     def run(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Load], None]) -> None:
-        """Call ``handle`` for each batch. A batch that is replayed after a stop has the same load."""
+        """Call ``handle`` for each batch. One that is replayed after a stop has the same load."""
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope():

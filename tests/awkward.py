@@ -69,14 +69,20 @@ def _grow(dice, nodes, tree_no, node_no, depth, features) -> int:
         left, right = 2 * node_no + 2, 2 * node_no + 1
         node |= {"feature_no": dice.randrange(features), "left_no": left, "right_no": right}
         node["threshold"] = dice.choice([-1.0, -0.5, 0.0, 0.5, 1.0])
-        node["cover"] = sum(_grow(dice, nodes, tree_no, n, depth - 1, features) for n in (left, right))
+        covers = [_grow(dice, nodes, tree_no, n, depth - 1, features) for n in (left, right)]
+        node["cover"] = sum(covers)
     return node["cover"]
 
 
 def _stations() -> list[dict]:
     feeds = {1: "@a", 2: None, 3: "", 4: "geo:1;2", 5: "GEO:1;2", 6: " ", 40: "@silent"}
     return [
-        {"station_id": n, "station_name": f" Ünï {n}", "feed": feed, "latitude": n if n > 2 else None}
+        {
+            "station_id": n,
+            "station_name": f" Ünï {n}",
+            "feed": feed,
+            "latitude": n if n > 2 else None,
+        }
         for n, feed in feeds.items()
     ]
 
@@ -170,7 +176,9 @@ def _history(dice: random.Random, keys) -> list[dict]:
     rows = []
     for request_id in range(30):
         size = dice.choice([0, 20, 30, 40])
-        lengths = {key: size + dice.choice([0] * 8 + [-3, 2]) for key in keys if dice.random() < 0.9}
+        lengths = {
+            key: size + dice.choice([0] * 8 + [-3, 2]) for key in keys if dice.random() < 0.9
+        }
         hourly = {key: [_value(dice, 0.2) for _ in range(n)] for key, n in lengths.items()}
         hourly["time"] = [time_text(dice.randint(-2, 30)) for _ in range(size)]
         rows.append(

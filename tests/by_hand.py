@@ -33,7 +33,8 @@ def shapley_values(model: dict, features: dict) -> dict[str, float]:
     value = {coalition: worth(model, features, coalition) for coalition in coalitions}
     return {
         name: sum(
-            (value[others | {name}] - value[others]) / len(names) / comb(len(names) - 1, len(others))
+            (value[others | {name}] - value[others])
+            / (len(names) * comb(len(names) - 1, len(others)))
             for others in coalitions
             if name not in others
         )

@@ -13,6 +13,9 @@ from hazeline.storage.warehouse import Warehouse
 from tests import awkward
 from tests.building import Inbox
 
+# Tests run much code on few rows, which the JVM's quick compiler serves best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,6 +24,7 @@ def spark() -> SparkSession:
         session_builder("hazeline-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

@@ -8,7 +8,8 @@ from hazeline.cli import main, utc_time
 @pytest.fixture
 def run(spark, sample_folder, warehouse):
     zone = spark.conf.get("spark.sql.session.timeZone")
-    yield lambda line: main([*line.split(), "--landing", sample_folder, "--warehouse", warehouse.root])
+    folders = ["--landing", sample_folder, "--warehouse", warehouse.root]
+    yield lambda line: main([*line.split(), *folders])
     spark.conf.set("spark.sql.session.timeZone", zone)
 
 
@@ -28,6 +29,17 @@ def test_jobs_build_on_what_earlier_ones_stored(run, warehouse):
     assert rows and all(row.forecast_2 >= 20 and row.forecast_3 is None for row in rows)
 
 
+def test_queries_are_exported_and_compaction_frees_folders(spark, run, warehouse):
+    assert run("query aqi_history --as-of 2025-01-10") == run("query best_model") == 0
+    folder = warehouse.runs.read().where("job = 'aqi_history'").first().facts["folder"]
+    (latest,) = spark.read.parquet(f"{folder}/result").selectExpr("max(ts)").first()
+    assert datetime(2025, 1, 9) < latest <= datetime(2025, 1, 10)
+    assert run("compact") == 0
+    runs = {row.job: row for row in warehouse.runs.read().collect()}
+    assert set(runs) == {"aqi_history", "best_model", "compaction"}
+    assert runs["compaction"].facts["unused_folders"] == "2"
+
+
 @pytest.mark.parametrize("line", ["forecast --horizon 0", "train --as-of soon", "stream nothing"])
 def test_bad_options_are_refused(run, line):
     with pytest.raises(SystemExit):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import AQI_LAGS, AQI_MEANS
 from hazeline.ml.forecast import on_demand_forecasts
-from hazeline.ml.matrix import split_at_random
+from hazeline.ml.matrix import split_at_random, split_by_time
 from hazeline.ml.models import load_models
 from hazeline.ml.ridge import Ridge
 from hazeline.ml.scoring import errors, score
@@ -18,9 +18,10 @@ from hazeline.ml.trees import RandomForest
 from hazeline.operators.predictions import forecast_days
 from hazeline.plans.forecasting import run_daily, run_forecast
 from hazeline.plans.runs import JobFailed
-from hazeline.plans.training import registry_summary, run_training
+from hazeline.plans.training import registry_summary, run_training, train_candidate
 from hazeline.queries import forecasts, inputs
 from hazeline.queries.inputs import AS_OF
+from hazeline.storage.table import Load
 from tests.building import at, reading, rows_of
 from tests.by_hand import worth
 from tests.comparing import assert_same_rows
@@ -132,7 +133,7 @@ def test_registered_models_reproduce_their_metrics(spark, sample_folder, warehou
         assert median(abs(day.aqi - day.current_aqi) for day in tomorrow) <= 25
 
 
-def test_the_daily_run_continues_after_stops_and_keeps_all_versions(spark, sample_folder, warehouse):
+def test_the_daily_run_resumes_after_stops_and_keeps_all_versions(spark, sample_folder, warehouse):
     def run(as_of):
         return run_daily(
             warehouse, inputs.hour_source(spark, sample_folder), as_of, learners=QUICK_LEARNERS
@@ -167,3 +168,19 @@ def test_training_needs_a_hundred_hours_and_skips_sparse_features(spark, inbox,
     inbox.land(readings=[reading(99, at(days=-400))])
     train()
     assert rows_of(registry_summary(warehouse), "matrix_rows", "feature_count") == [(75, 21)]
+
+
+def test_a_resumed_training_ignores_candidates_archived_meanwhile(
+    spark, sample_folder, warehouse, matrix, matrix_rows
+):
+    def train():
+        options = {"learners": [Ridge()], "load": Load("nightly", "1"), "splitter": split_by_time}
+        run_training(warehouse, inputs.hour_source(spark, sample_folder), AS_OF, **options)
+
+    with stopped_at("model_versions", written=True):
+        train()
+    train_candidate(warehouse, matrix, Ridge(name="candidate"))
+    train()
+    early_rows = (4 * matrix_rows.groupby("station_id").size() // 5).sum()
+    registered = rows_of(registry_summary(warehouse), "model_name", "train_rows")
+    assert registered == [("ridge", early_rows)]

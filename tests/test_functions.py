@@ -3,8 +3,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.functions import aqi, times, values
+from hazeline.functions import aqi, payloads, times, values
+from hazeline.operators.quality import repair
 from hazeline.session import small_frame
+from tests.building import reading, rows_of
 
 
 def apply(spark, function, sql_type: str, inputs) -> list:
@@ -18,6 +20,11 @@ CASES = {
         "double",
         {-5: 0, 0: 0, 12: 50, 12.05: 0, 12.1: 51, 35.45: 0, 55.4: 150, 500.5: 500, None: None},
     ),
+    "truncating closes the gaps between the bands": (
+        lambda pm25: aqi.index_of_pm25(pm25, truncate=True),
+        "double",
+        {-0.01: 0, 12.05: 50, 12.1: 51, 35.49: 100, 150.5: 201, 1e300: 500, None: None},
+    ),
     "concentration of an index": (
         aqi.pm25_of_index,
         "double",
@@ -69,6 +76,18 @@ CASES = {
             "2025-01-17": None,
         },
     ),
+    "only the numbers of a list are numbers": (
+        lambda text: F.transform(payloads.entry_texts(F.parse_json(text)), payloads.text_number),
+        "string",
+        {
+            "[1, -2.50, null, 1e2]": [1, -2.5, None, 100],
+            '[1, "2", true, "3,4", [5, 6], {"7": 8}, 9]': [1, None, None, None, None, None, 9],
+            "[[1], false]": [None, None],
+            "[]": [],
+            '"[1]"': None,
+            "1": None,
+        },
+    ),
     "dates are read strictly": (
         times.iso_date,
         "string",
@@ -87,3 +106,10 @@ def test_each_level_has_its_own_advice_with_the_index(spark):
     messages = apply(spark, lambda level: aqi.advice(level, F.lit(177)), "string", aqi.ADVICE)
     assert len(set(messages)) == 5
     assert all("177" in message for message in messages)
+
+
+@pytest.mark.parametrize(("zero_is_missing", "wanted"), [(True, (8, 28, 2)), (False, (0, 28, 1))])
+def test_a_calm_can_be_told_from_a_missing_wind_speed(inbox, zero_is_missing, wanted):
+    inbox.land(readings=[reading(1, wind_speed=0.0, temperature=0.0)])
+    repaired = repair(inbox.read("readings"), zero_is_missing=zero_is_missing)
+    assert rows_of(repaired, "wind_speed", "temperature", "defaults_used") == [wanted]

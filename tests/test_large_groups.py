@@ -1,4 +1,4 @@
-"""Groups that are cut into blocks or pages give the same results as when taken whole."""
+"""Groups that are cut into blocks or bands give the same results as when taken whole."""
 
 import random
 from datetime import timedelta
@@ -25,7 +25,8 @@ SILENCE = timedelta(hours=6)
 def series() -> pd.DataFrame:
     """One huge group with long runs of nulls, one without values, and some that stay whole."""
     sizes = {0: 4000, 1: 500, 2: 64, 3: 20, 4: 1}
-    rows = pd.DataFrame([(k, n) for k, size in sizes.items() for n in range(size)], columns=["k", "n"])
+    places = [(k, n) for k, size in sizes.items() for n in range(size)]
+    rows = pd.DataFrame(places, columns=["k", "n"])
     gaps = (rows.n < 3) | (rows.k == 1) | ((rows.k == 0) & (rows.n // 350 % 3 == 0))
     return rows.assign(value=np.random.default_rng(1).normal(size=len(rows))).mask(
         pd.DataFrame({"k": False, "n": False, "value": gaps})
@@ -99,7 +100,8 @@ def test_quantiles_of_whole_columns_at_any_magnitude(spark, rank_error):
     assert set(found) == set(table) - {"empty"}
     for name, (count, quantiles) in found.items():
         values = table[name].dropna()
-        assert (count, quantiles["low"], quantiles["high"]) == (len(values), *values.agg(["min", "max"]))
+        assert count == len(values)
+        assert (quantiles["low"], quantiles["high"]) == (values.min(), values.max())
         for label in ("odd", "median"):
             least, most = values.quantile([levels[label] - rank_error, levels[label] + rank_error])
             assert least - 1e-15 * abs(least) <= quantiles[label] <= most + 1e-15 * abs(most)
@@ -117,7 +119,8 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark, sample_folder
     assert {row.column_name for row in sketched} == set(VALUES)
     for row in sketched:
         values = readings[row.column_name].dropna()
-        assert (row.value_count, row.min_value, row.max_value) == tuple(values.agg([len, "min", "max"]))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
         for level, found in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             assert (values < found).sum() <= (level + 0.001) * len(values) + 1
             assert (values <= found).sum() >= (level - 0.001) * len(values) - 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import FEATURES
 from hazeline.functions.values import SEED
+from hazeline.ml.blocks import CHANGES_PER_CHECKPOINT, MERGE_FAN_IN, Blocks
 from hazeline.ml.boosting import AdaBoost, MedianEnsemble, StochasticBoosting
 from hazeline.ml.examples import Examples
 from hazeline.ml.forest import NODE_SCHEMA, Forest
@@ -19,6 +20,7 @@ from hazeline.ml.models import MAX_MODELS, load_models
 from hazeline.ml.network import Layers, NeuralNetwork
 from hazeline.ml.ridge import Ridge
 from hazeline.ml.scaling import Scaler
+from hazeline.ml.staggered import split_candidates
 from hazeline.ml.trees import SPLIT_BINS, GradientBoosting, RandomForest
 from hazeline.plans.station_models import backtest_stations
 from hazeline.queries import explanations, training
@@ -47,7 +49,8 @@ def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
     penalty = np.eye(varying.sum() + 1)[1:]
     targets = np.concatenate([train.aqi, np.zeros(len(penalty))])
-    return design(features_of(rows)) @ np.linalg.lstsq(np.vstack([design(seen), penalty]), targets)[0]
+    weights, *_ = np.linalg.lstsq(np.vstack([design(seen), penalty]), targets)
+    return design(features_of(rows)) @ weights
 
 
 def test_the_random_split_is_even_and_ignores_partitioning(matrix):
@@ -79,7 +82,8 @@ def test_held_out_error_is_at_most_half_that_of_the_mean(spark, sample_folder, m
 def test_the_study_models_are_accurate_and_rely_on_past_aqi(spark, sample_folder, matrix):
     study = training.extra_model_study(spark, sample_folder).toArrow().to_pandas()
     rows = split_at_random(matrix).toArrow().to_pandas()
-    naive_error = (rows.aqi[rows.side == "test"] - rows.aqi[rows.side == "train"].mean()).abs().mean()
+    train, test = (rows.aqi[rows.side == side] for side in ("train", "test"))
+    naive_error = (test - train.mean()).abs().mean()
     assert len(study) == 66 and (study.importance >= 0).all()
     first = study[study.rank_no == 1].set_index("model_name")
     assert first.feature.str.match("aqi_lag|aqi_rolling_mean").all()
@@ -140,6 +144,53 @@ def test_a_boosted_tree_adds_the_learning_rate_times_its_leaves_residual(example
     np.testing.assert_allclose(residuals.index, 0.1 * residuals, atol=1e-8)
 
 
+def test_each_staggered_tree_has_the_mean_residuals_of_all_earlier_ones(examples, matrix_rows):
+    model = StochasticBoosting(trees=CHANGES_PER_CHECKPOINT + 3, depth=3, row_share=1).fit(examples)
+    residuals = matrix_rows.aqi - matrix_rows.aqi.mean()
+    for output in model.forest.outputs(model.scaler.inputs(features_of(matrix_rows))):
+        np.testing.assert_allclose(residuals.groupby(output).transform("mean"), output, atol=1e-4)
+        residuals -= 0.05 * output
+    assert len(model.forest.roots) == CHANGES_PER_CHECKPOINT + 3
+    np.testing.assert_allclose(model.predict(features_of(matrix_rows)), matrix_rows.aqi - residuals)
+
+
+def test_a_staggered_tree_takes_the_best_of_all_candidate_splits(examples, matrix_rows):
+    inputs, aqi = examples.scaler.inputs(features_of(matrix_rows)), matrix_rows.aqi.to_numpy()
+    splits = (inputs.T[:, None] <= split_candidates(examples)[..., None]).reshape(-1, len(aqi))
+
+    def error(rows: np.ndarray, depth: int = 0) -> float:
+        if depth == 0:
+            return aqi[rows].var() * rows.sum() if rows.any() else 0
+        left = min(splits, key=lambda left: error(rows & left) + error(rows & ~left))
+        return error(rows & left, depth - 1) + error(rows & ~left, depth - 1)
+
+    model = StochasticBoosting(trees=1, depth=3, learning_rate=1, row_share=1).fit(examples)
+    found = np.square(model.predict(features_of(matrix_rows)) - aqi).sum()
+    assert found == pytest.approx(error(np.ones(len(aqi), bool), depth=3))
+
+
+def test_staggered_trees_see_their_own_rows_and_survive_a_lost_cache(spark, examples, monkeypatch):
+    learner = StochasticBoosting(trees=20, depth=2)
+    forest, summarise = learner.fit(examples).forest, Blocks.summarise
+    seen = forest.cover[forest.roots]
+    assert len(set(seen)) > 10 and np.abs(seen / examples.count - 0.8).max() < 0.04
+
+    def forgetfully(*args):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return summarise(*args)
+
+    monkeypatch.setattr(Blocks, "summarise", forgetfully)
+    assert learner.fit(examples).forest.nodes == forest.nodes
+
+
+def test_summaries_of_many_partitions_are_merged_in_stages(examples):
+    spread = replace(examples, rows=examples.rows.repartition(MERGE_FAN_IN + 8))
+    with Blocks(spread, lambda rows: rows) as blocks:
+        counted = blocks.summarise(lambda own: (len(block["label"]) for block in own))
+    assert counted == examples.count
+
+
 def test_adaboost_votes_follow_from_its_trees(examples, matrix_rows):
     model = AdaBoost(trees=12).fit(examples)
     weights = np.ones(len(matrix_rows))
@@ -171,15 +222,19 @@ def test_the_networks_gradient_matches_finite_differences():
 
     nudges = 1e-6 * np.eye(len(parameters))
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(Layers(widths, parameters).gradient(inputs, targets), slopes, atol=1e-6)
+    gradient = Layers(widths, parameters).gradient(inputs, targets)
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
 @pytest.mark.parametrize(
-    "learner", [Ridge(), RandomForest(), GradientBoosting(trees=3), AdaBoost()], ids=lambda x: x.name
+    "learner",
+    [Ridge(), RandomForest(), GradientBoosting(trees=3), StochasticBoosting(trees=3), AdaBoost()],
+    ids=lambda learner: learner.name,
 )
 def test_a_stuck_sensor_is_predicted_as_it_is(matrix, matrix_rows, learner):
     stuck = matrix.limit(3).withColumns({"side": F.lit("train"), "aqi": F.lit(77)})
-    np.testing.assert_allclose(learner.fit(Examples.of(stuck)).predict(features_of(matrix_rows)), 77)
+    model = learner.fit(Examples.of(stuck))
+    np.testing.assert_allclose(model.predict(features_of(matrix_rows)), 77)
 
 
 def test_the_network_copes_with_a_single_row(matrix, matrix_rows):

@@ -11,7 +11,11 @@ WITHOUT_MESSAGE = {"alert_levels": "reading_levels", "alert_monitor": "poll_aler
 STATED = {name: name for name in statement_names() if name in QUERIES} | WITHOUT_MESSAGE
 
 # These describe columns rather than rows, and so have rows even when the tables have none.
-ROWS_WITHOUT_DATA = {"feature_validity": 22, "network_quantiles_approx": 11, "correlation_matrix": 49}
+ROWS_WITHOUT_DATA = {
+    "feature_validity": 22,
+    "network_quantiles_approx": 11,
+    "correlation_matrix": 49,
+}
 
 
 def check(spark, name: str, folder: str) -> None:

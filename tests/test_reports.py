@@ -37,7 +37,8 @@ def test_each_model_gets_its_contributions_top_features_and_example(warehouse, m
             assert list(top.feature) == wanted and set(top.explained_rows) == {len(contributions)}
             np.testing.assert_allclose(top.importance, means[wanted])
         example = read_csv(folder / "example")
-        np.testing.assert_allclose(example.base_value + example.contribution.sum(), example.prediction)
+        total = example.base_value + example.contribution.sum()
+        np.testing.assert_allclose(total, example.prediction)
 
 
 def test_explaining_needs_a_hundred_recent_rows(warehouse, matrix, served):
@@ -55,7 +56,8 @@ def test_the_review_exports_values_and_their_summary(warehouse, matrix, served):
 
 def test_the_exploration_writes_all_its_tables(spark, awkward_folder, warehouse):
     run_exploration(warehouse, inputs.hour_source(spark, awkward_folder), AS_OF)
-    sizes = {table.name: len(pd.read_parquet(table)) for table in report_folder(warehouse).iterdir()}
+    tables = report_folder(warehouse).iterdir()
+    sizes = {table.name: len(pd.read_parquet(table)) for table in tables}
     assert all(sizes.values())
     assert set(sizes) >= {
         *("summary", "missing_counts", "categories", "hazardous_periods", "histogram", "boxplot"),

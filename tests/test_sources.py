@@ -30,7 +30,9 @@ def test_only_whole_valid_json_counts(spark, inbox):
 def test_the_feed_leads_and_the_grid_fills_its_gaps(spark, inbox):
     inbox.land(
         stations=[{"station_id": 1, "feed": "@roof"}, {"station_id": 2, "feed": "geo:1;2"}],
-        air_polls=[answer(n, grid(us_aqi=55, ozone=9), station_id=n // 5 + 1) for n in (1, 2, 4, 5)],
+        air_polls=[
+            answer(n, grid(us_aqi=55, ozone=9), station_id=n // 5 + 1) for n in (1, 2, 4, 5)
+        ],
         feed_polls=[
             answer(1, feed(o3=3)),
             answer(2, feed("91", o3=None)),
@@ -54,7 +56,8 @@ def test_history_skips_bad_times_future_hours_and_places_beyond_a_short_list(spa
     landed = request(1, times, us_aqi=[10, 11, 12, "x", 14], ozone=[1, 2, 3, 4])
     inbox.land(air_history=[landed, landed])
     hours = history.air_history_hours(spark, inbox.folder)
-    assert rows_of(hours, "list_index", "us_aqi", "o3", "pm25") == [(0, 10, 1, None), (3, None, 4, None)]
+    found = rows_of(hours, "list_index", "us_aqi", "o3", "pm25")
+    assert found == [(0, 10, 1, None), (3, None, 4, None)]
 
 
 def test_daily_means_of_history_round_exact_ties_to_even(spark, inbox):

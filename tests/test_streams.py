@@ -54,7 +54,8 @@ def test_batches_and_stops_do_not_change_the_result(inbox, warehouse, name):
     stream.run(StreamRunner(warehouse, inbox, files_per_batch=1))
 
     is_pairing = stream.run is polls.pair_air_with_weather
-    result = polls.air_with_weather(warehouse) if is_pairing else getattr(warehouse, stream.table).read()
+    stored = getattr(warehouse, stream.table).read()
+    result = polls.air_with_weather(warehouse) if is_pairing else stored
     wanted = expected(name, inbox.folder)
     assert_same_rows(result.select(wanted.column_names), wanted)
 
