@@ -27,6 +27,9 @@ SAMPLES_PER_BLOCK = 64
 # Blocks grow rather than outnumber this. It bounds the sample and all that is broadcast here.
 MAX_BLOCKS = 100_000
 
+# Up to this many large groups are also named in a filter, which lets a scan skip the others.
+MAX_PUSHED_KEYS = 100
+
 
 class OrderedGroups:
     """The rows of ``frame`` in groups by ``keys``, ordered by ``order``.
@@ -143,7 +146,9 @@ class OrderedGroups:
         if cuts.num_rows == 0:
             return
         fixed = F.broadcast(frame.sparkSession.createDataFrame(cuts, sampled.schema))
-        large = frame.where(F.col(self._keys[0]).isin(cuts[self._keys[0]].unique().to_pylist()))
+        large, named = frame, cuts[self._keys[0]].unique()
+        if len(named) <= MAX_PUSHED_KEYS:
+            large = frame.where(F.col(self._keys[0]).isin(named.to_pylist()))
         self._rows = self._number_blocks(frame.join(fixed, self._keys, "left"), cuts)
         self._split_rows = self._number_blocks(large.join(fixed, self._keys), cuts)
         self._block_keys = [*self._keys, "block"]
@@ -169,7 +174,9 @@ class OrderedGroups:
             further = block + (1 << bit)
             is_past = F.try_element_at("cuts", further) < position
             rows = rows.withColumn("block", F.when(is_past, further).otherwise(block))
-        return rows.drop("cuts")
+        # Catalyst traces a join key through projections, at three times the cost for each of these
+        # steps. A generator ends the trace.
+        return rows.drop("cuts").withColumn("block", F.explode(F.array(block)))
 
 
 def split_by_size(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -58,6 +58,12 @@ def test_positions_count_through_all_blocks(frame, series):
     np.testing.assert_array_equal(result.rows_in_group, series.groupby("k").n.transform("size"))
 
 
+def test_a_group_can_be_cut_into_tens_of_thousands_of_blocks(spark, small_blocks):
+    rows = spark.range(2_000_000).withColumn("k", F.lit(1))
+    placed = OrderedGroups(rows, ["k"], ["id"]).positions()
+    assert placed.agg(F.count_if(F.col("rows_before") == F.col("id"))).first() == (2_000_000,)
+
+
 def test_filling_bridges_empty_blocks_and_covers_uncut_groups(frame, series):
     result = in_order(OrderedGroups(frame, ["k"], ["n"]).fill(["value"]))
     wanted = series.groupby("k").value.transform(lambda values: values.ffill().bfill())
