@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,31 @@ class NoTrainingRows(ValueError):
     """There is nothing to learn from."""
 
 
+class Moments(NamedTuple):
+    """A column's number of values, mean and population deviation, both exact if it is constant."""
+
+    rows: int
+    mean: float
+    deviation: float
+
+
+def measure(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
+    """The moments of the named columns, from one pass."""
+    measured = (
+        melt(rows, [], names)
+        .groupBy("column_no")
+        .agg(
+            F.count("value"),
+            F.when(varies("value"), F.avg("value")).otherwise(F.min("value")),
+            F.when(varies("value"), F.stddev_pop("value")).otherwise(0.0),
+        )
+        .collect()
+    )
+    if not measured:
+        raise NoTrainingRows("there are no training rows")
+    return {names[column_no]: Moments(*moments) for column_no, *moments in sorted(measured)}
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The features that a model takes, in order, with the centre and scale of each."""
@@ -27,15 +53,10 @@ class Scaler:
     scaler_scale: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str] = FEATURES) -> Scaler:
-        """Measure ``rows`` in one pass. A constant feature gets scale 1 and becomes exactly 0."""
-        centre = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
-        scale = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
-        measured = sorted(melt(rows, [], names).groupBy("column_no").agg(centre, scale).collect())
-        if not measured:
-            raise NoTrainingRows("there are no training rows")
-        _, centres, scales = map(list, zip(*measured))
-        return cls(list(names), centres, scales)
+    def of(cls, features: Mapping[str, Moments]) -> Scaler:
+        """The scaler of measured features. A constant one gets scale 1 and becomes exactly 0."""
+        moments = features.values()
+        return cls(list(features), [m.mean for m in moments], [m.deviation or 1.0 for m in moments])
 
     def columns(self) -> dict[str, Column]:
         """Each standardised feature as a column, by name."""

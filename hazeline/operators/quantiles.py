@@ -5,7 +5,7 @@ computes the same, but gathers a group's distinct values in one task, so it only
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil, floor
+from math import ceil, floor, inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,7 @@ class Spread(NamedTuple):
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float = 0.0
 ) -> dict[str, Spread]:
-    """The quantiles of ``columns`` over all rows, by name; columns without values are left out.
+    """The quantiles of all finite values of ``columns``, by name; those without any are left out.
 
     One pass counts the values by bucket. Further passes, seldom more than two, subdivide only the
     buckets that hold a wanted place, until each has a single value or at most the share
@@ -160,7 +160,7 @@ def _ranges(
 ) -> list[_Range]:
     """The buckets of melted cells in rising order, given each column's name and first place."""
     counted = (
-        cells.where(F.isnotnull("value"))
+        cells.where(F.abs("value") < inf)
         .groupBy("column_no", F.floor(bucket))
         .agg(F.count("*"), F.min("value"), F.max("value"))
     )

@@ -11,6 +11,7 @@ from hazeline.functions.aggregates import regression_metrics
 from hazeline.functions.values import count_true
 from hazeline.operators.ordered import OrderedGroups, nearest_value
 from hazeline.operators.quantiles import MEDIAN, column_medians, station_quantiles
+from hazeline.operators.reshape import fill_nulls
 from hazeline.storage.scratch import stage
 
 LAGGED = ("aqi", "pm25", "pm10", "temperature", "humidity")
@@ -61,7 +62,7 @@ def with_rolling(readings: DataFrame) -> DataFrame:
 def fill_gaps(readings: DataFrame) -> DataFrame:
     """Fill each measure from the station's previous value, else its next one, else with 0."""
     counted = readings.withColumn("filled_count", count_true([F.isnull(m) for m in MEASURES]))
-    return by_station(counted).fill(MEASURES).fillna(0, subset=list(MEASURES))
+    return fill_nulls(by_station(counted).fill(MEASURES), dict.fromkeys(MEASURES, 0))
 
 
 def fill_with_medians(readings: DataFrame) -> DataFrame:
@@ -84,11 +85,9 @@ def wide_features(hours: DataFrame) -> DataFrame:
     """The hourly series with all lag and rolling columns and no nulls, from one sort."""
     window = along_hours()
     filled = {name: nearest_value(name, window) for name in MEASURES}
-    return (
-        hours.select("station_id", "ts", *VALUES)
-        .withColumns(filled | lag_columns(window) | rolling_columns(window))
-        .fillna(0)
-    )
+    derived = filled | lag_columns(window) | rolling_columns(window)
+    wide = hours.select("station_id", "ts", *VALUES).withColumns(derived)
+    return fill_nulls(wide, dict.fromkeys(("aqi", *derived), 0))
 
 
 def persistence_metrics(hours: DataFrame) -> DataFrame:

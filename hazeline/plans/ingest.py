@@ -11,6 +11,7 @@ from hazeline.operators.polls import accepted_readings, poll_statuses, resolve_p
 from hazeline.operators.quality import validate
 from hazeline.operators.reshape import first_row
 from hazeline.plans.runs import JobFailed, Run, tracked_run
+from hazeline.session import side_by_side
 from hazeline.sources.polls import poll_answers
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import stage
@@ -31,8 +32,12 @@ def load_readings(
 def screen_readings(warehouse: Warehouse, readings: DataFrame, load: Load | None = None) -> None:
     """Store the complete readings, and quarantine the others with the fields they lack."""
     checked = validate(readings)
-    warehouse.valid_readings.append(checked.where("is_valid"), load)
-    warehouse.rejected_readings.append(checked.where("not is_valid"), load)
+    tables = {"is_valid": warehouse.valid_readings, "not is_valid": warehouse.rejected_readings}
+
+    def store(condition: str) -> None:
+        tables[condition].append(checked.where(condition), load)
+
+    side_by_side(warehouse.spark, store, tables)
 
 
 def landed_polls(landing: Landing) -> DataFrame:

@@ -22,7 +22,7 @@ from hazeline.ml.matrix import (
     unfilled_matrix,
 )
 from hazeline.ml.models import Model, Regressor, load_models
-from hazeline.ml.scaling import NoTrainingRows, Scaler
+from hazeline.ml.scaling import NoTrainingRows, Scaler, measure
 from hazeline.ml.scoring import errors, score
 from hazeline.ml.shapley import feature_rank
 from hazeline.operators.hourly import MIN_TRAINING_ROWS
@@ -136,7 +136,7 @@ def standardize(warehouse: Warehouse, matrix: DataFrame) -> DataFrame:
     """Split by time, save the scaler of the training side and apply it to both sides."""
     split = split_by_time(matrix).select(*ROW_KEY, "aqi", "side", *FEATURES)
     try:
-        scaler = Scaler.fit(training_side(split))
+        scaler = Scaler.of(measure(training_side(split), FEATURES))
     except NoTrainingRows:
         return split.withColumns(dict.fromkeys(FEATURES, F.lit(None).cast("double")))
     scalers = warehouse.scalers

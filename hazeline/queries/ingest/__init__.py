@@ -17,7 +17,7 @@ from hazeline.session import union_all
 from hazeline.sources.polls import air_answers, feed_answers, weather_answers
 from hazeline.sources.tables import Landing
 
-DEFAULT_RANGE = Period.ending(AS_OF, days=120)
+DEFAULT_RANGE_DAYS = 120
 
 
 def current_air_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +80,14 @@ def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_range_read(
-    spark: SparkSession, folder: str, period: Period = DEFAULT_RANGE
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    days: int = DEFAULT_RANGE_DAYS,
+    bounds: Period | None = None,
 ) -> DataFrame:
-    """The stored hours of ``Period(start, end)`` or of ``Period.ending(as_of, days)``."""
+    """The stored hours within ``bounds``, or else those of the last ``days`` days."""
+    period = bounds or Period.ending(as_of, days)
     return inputs.hours(spark, folder, period).select("station_id", "ts", *VALUES)
 
 

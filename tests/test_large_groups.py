@@ -100,6 +100,7 @@ def test_quantiles_of_whole_columns_at_any_magnitude(spark, rank_error):
         }
     )
     rows = table.replace({np.nan: None}).to_dict("records")
+    rows += [dict.fromkeys(table, no_number) for no_number in (np.nan, -np.inf)]
     frame = small_frame(spark, typed(tuple(table), "double"), rows)
     levels = {"low": 0.0, "odd": 0.37, "median": 0.5, "high": 1.0}
     found = column_quantiles(frame, list(table), levels, rank_error)

@@ -1,9 +1,15 @@
 """Every query against the SQL statement beside it, and on tables without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
+from hazeline.operators.ordered import BLOCK_ROWS_SETTING
 from hazeline.queries.catalogue import QUERIES
 from hazeline.queries.statements import statement_names
+from tests.building import Inbox
 from tests.comparing import assert_same_rows, expected
 
 # Messages are free in their wording, so these statements give all other columns.
@@ -18,20 +24,42 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-def check(spark, name: str, folder: str) -> None:
-    assert_same_rows(QUERIES[name](spark, folder).drop("message"), expected(STATED[name], folder))
+@pytest.fixture(scope="module")
+def folders(spark, sample_folder, awkward_folder, tmp_path_factory) -> dict[str, str]:
+    empty = Inbox(spark, str(tmp_path_factory.mktemp("empty")))
+    return {"sample": sample_folder, "awkward": awkward_folder, "empty": empty.folder}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_folder, name):
-    check(spark, name, sample_folder)
+@pytest.fixture(scope="module")
+def started(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of all selected cases. One small query leaves most cores idle, so they overlap.
+
+    On the awkward tables, groups of a few hundred rows are cut into blocks.
+    """
+    cutting = spark.newSession()
+    cutting.conf.set(BLOCK_ROWS_SETTING, "100")
+
+    def run(tables: str, name: str) -> pa.Table:
+        session = cutting if tables == "awkward" else spark
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_cut_into_small_blocks(spark, awkward_folder, small_blocks, name):
-    check(spark, name, awkward_folder)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_agrees_with_its_statement(started, folders, tables, name):
+    result = started[tables, name].result()
+    if name in WITHOUT_MESSAGE:
+        result = result.drop_columns("message")
+    assert_same_rows(result, expected(STATED[name], folders[tables]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, inbox, name):
-    assert len(QUERIES[name](spark, inbox.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_a_query_copes_without_rows(started, tables, name):
+    assert started[tables, name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
