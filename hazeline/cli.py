@@ -56,7 +56,19 @@ def positive(text: str) -> int:
     return int(text)
 
 
-_OPTIONS = {
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written as KEY=VALUE."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_COMMON_OPTIONS = {
+    "--landing": {"required": True, "help": "the folder of input tables"},
+    "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of input tables"},
+    "--warehouse": {"required": True, "help": "the folder of stored results"},
+    "--conf": {"type": setting, "action": "append", "help": "a Spark setting, as KEY=VALUE"},
+}
+_OPTIONS = _COMMON_OPTIONS | {
     "--as-of": {"type": utc_time, "help": "the time to take for now (default: now)"},
     "--days": {"type": positive, "help": "how many days to look back (default: %(default)s)"},
     "--horizon": {"type": positive, "default": HORIZON_DAYS, "help": "how many days to forecast"},
@@ -197,6 +209,8 @@ def _query(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     query = QUERIES[args.query]
     now = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
     with tracked_run(warehouse, args.query) as run, run.step("report"):
+        if landing.file_format != "parquet":
+            raise JobFailed("the ready-made queries read only Parquet")
         report = warehouse.report(run.job, run.run_id)
         result = report.table("result", query(landing.spark, landing.folder, **now))
         run.note(folder=report.folder, rows=result.count())
@@ -221,10 +235,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, options, defaults) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--landing", required=True, help="the folder of input tables")
-        command.add_argument("--format", default="parquet", choices=["parquet", "json"])
-        command.add_argument("--warehouse", required=True, help="the folder of stored results")
-        for option in options:
+        for option in (*_COMMON_OPTIONS, *options):
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job, as_of=utc_now(), **defaults)
     return parser
@@ -235,7 +246,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    spark = session_builder().config(map=dict(args.conf or ())).getOrCreate()
     try:
         args.job(Warehouse(spark, args.warehouse), Landing(spark, args.landing, args.format), args)
     except JobFailed:

@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
-# No result depends on these settings; they save time and space.
+# No result depends on these settings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on a station rely on adaptive execution to split the partitions of a crowded one.
@@ -25,11 +25,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and parsing a wide answer can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Each batch of a stream runs more generated classes than the default cache holds.
+    # The batches of a stream and the steps of a job use their many generated classes again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run unattended and serve no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 

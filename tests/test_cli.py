@@ -1,8 +1,11 @@
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from hazeline.cli import main, utc_time
+from tests.building import answer, grid, rows_of
 
 
 @pytest.fixture
@@ -29,6 +32,29 @@ def test_jobs_build_on_what_earlier_ones_stored(run, warehouse):
     assert rows and all(row.forecast_2 >= 20 and row.forecast_3 is None for row in rows)
 
 
+def test_the_reporting_jobs_work_on_a_loaded_store(run, warehouse):
+    recently = "--as-of 2025-03-01 --days 20"
+    for line in ("load", "screen", "register", "alerts"):
+        assert run(line) == 0
+    for job in ("explore", "backtest", "explain --served", "review --served"):
+        assert run(f"{job} {recently}") == 0
+    folders = [row.facts.get("folder") for row in warehouse.runs.read().collect()]
+    assert sum(Path(folder).is_dir() for folder in folders if folder) == 3
+    for table in (warehouse.rejected_readings, warehouse.station_runs, warehouse.station_models):
+        assert not table.read().isEmpty()
+
+
+def test_json_lines_are_ingested_with_the_given_settings(spark, run, warehouse, tmp_path):
+    polled = answer(1, grid(us_aqi=61))
+    (tmp_path / "air_polls.json").write_text(json.dumps(polled, default=datetime.isoformat))
+    for table in ("weather_polls", "feed_polls", "stations"):
+        (tmp_path / f"{table}.json").touch()
+    where = f"--landing {tmp_path} --format json --warehouse {warehouse.root}"
+    assert main(f"ingest {where} --conf spark.hazeline.note=a=b".split()) == 0
+    assert rows_of(warehouse.features.read(), "ts", "aqi") == [(polled["fetched_at"], 61)]
+    assert spark.conf.get("spark.hazeline.note") == "a=b"
+
+
 def test_queries_are_exported_and_compaction_frees_folders(spark, run, warehouse):
     assert run("query aqi_history --as-of 2025-01-10") == run("query best_model") == 0
     folder = warehouse.runs.read().where("job = 'aqi_history'").first().facts["folder"]
@@ -40,7 +66,9 @@ def test_queries_are_exported_and_compaction_frees_folders(spark, run, warehouse
     assert runs["compaction"].facts["unused_folders"] == "2"
 
 
-@pytest.mark.parametrize("line", ["forecast --horizon 0", "train --as-of soon", "stream nothing"])
+@pytest.mark.parametrize(
+    "line", ["forecast --horizon 0", "train --as-of soon", "stream nothing", "load --conf key"]
+)
 def test_bad_options_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
