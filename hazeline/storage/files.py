@@ -22,6 +22,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest matching name in this folder, found without fetching the others."""
+        in_order = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

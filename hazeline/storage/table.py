@@ -165,10 +165,10 @@ class Table:
         }
 
     def _contents(self) -> _Contents:
-        listings = [name for name in self._at("contents").names() if name.endswith(".json")]
-        if not listings:
+        newest = self._at("contents").last_name("*.json")
+        if newest is None:
             return _Contents()
-        return _Contents(**json.loads(self._at(f"contents/{listings[-1]}").read_text()))
+        return _Contents(**json.loads(self._at(f"contents/{newest}").read_text()))
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

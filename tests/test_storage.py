@@ -80,6 +80,15 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert listing.read_text() == "first"
 
 
+def test_the_last_of_many_listings_is_found_and_drafts_are_ignored(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    (tmp_path / "9999.json.draft").touch()
+    assert folder.last_name("*.json") is None
+    for n in range(1000):
+        (tmp_path / f"{n * 37 % 1000:04d}.json").touch()
+    assert folder.last_name("*.json") == "0999.json"
+
+
 def test_a_scope_removes_just_the_scratch_folders_made_in_it(spark):
     lasting = scratch_folder(spark)
     with scratch_scope():
