@@ -32,11 +32,13 @@ def join_groups(
     is salted. There are at most four such keys per partition, so their list can be broadcast.
     """
     keys = list(keys)
-    count, total = groups.agg(F.count("*"), F.sum("size")).first()
+    count, total, largest = groups.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     if not count or _fits_broadcast(groups, count):
         return rows.join(F.broadcast(groups), keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(MIN_SALTED_ROWS, total // (4 * partitions) + 1)
+    if largest <= share:
+        return rows.join(groups, keys, how)
     hot = groups.where(F.col("size") > share)
     hot = F.broadcast(hot.select(*keys, F.ceil(F.col("size") / share).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
