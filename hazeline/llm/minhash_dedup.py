@@ -124,10 +124,13 @@ def near_duplicate_documents(
     originals = with_original.where(F.coalesce("original", "doc_id") == F.col("doc_id"))
     signed = materialize(originals.select("doc_id", "signature", "weight").distinct())
     members = shared_keys(signed, index)
+    # All texts are shuffled once, to pick the few that both passes of confirmation draw on.
+    suspects = members.select("doc_id").distinct().hint("merge")
+    candidates = materialize(texts.join(suspects, "doc_id", "left_semi"))
 
     def links(buckets: DataFrame, once: bool) -> DataFrame:
         units = close_pairs(buckets.join(signed, "doc_id"), index, block_weight, once=once)
-        return _confirmed(texts, materialize(units), resemblance)
+        return _confirmed(candidates, materialize(units), resemblance)
 
     crowds = members.where(F.col("size") > CROWD)
     if crowds.isEmpty():
@@ -194,9 +197,7 @@ def _confirmed(texts: DataFrame, units: DataFrame, resemblance: Resemblance) ->
             found.append(doc_id[np.stack([np.full_like(linked, row), linked])])
         yield stars(*np.hstack(found))
 
-    records = units.agg(F.sum(1 + F.size("partners"))).first()[0] or 0
-    requested = texts.join(broadcast_if_small(units, records), "doc_id")
-    return map_groups(requested, UNIT, confirm, EDGE)
+    return map_groups(texts.join(units, "doc_id"), UNIT, confirm, EDGE)
 
 
 def _partner_rows(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

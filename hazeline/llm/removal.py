@@ -38,14 +38,10 @@ def addressed(docs: DataFrame) -> DataFrame:
     )
 
 
-def with_findings(texts: DataFrame, findings: DataFrame, count: int, how: str) -> DataFrame:
-    """Give each addressed text the list of its own ``findings``, of which there are ``count``.
-
-    A list can't outgrow its text. While the findings are few, the texts stay where they are.
-    """
+def by_text(findings: DataFrame) -> DataFrame:
+    """One row per ``ADDRESS`` with the list of its ``findings``, which can't outgrow the text."""
     finding = F.struct(*findings.drop(*ADDRESS).columns)
-    lists = findings.groupBy(*ADDRESS).agg(F.collect_set(finding).alias("findings"))
-    return texts.join(broadcast_if_small(lists, count), list(ADDRESS), how)
+    return findings.groupBy(*ADDRESS).agg(F.collect_set(finding).alias("findings"))
 
 
 def unpack_findings(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -81,7 +77,7 @@ def _cut(rows: pa.RecordBatch, texts: Texts, rejoin: Rejoin) -> Sequence:
 
 
 def remove_ranges(texts: DataFrame, ranges: DataFrame, rejoin: Rejoin = b"".join) -> DataFrame:
-    """Cut the written ``ranges`` (an address, ``start`` and ``stop``) out of addressed ``texts``.
+    """Cut the ``ranges`` (an address, ``start`` and ``stop``) out of addressed ``texts``.
 
     Returns the carried columns, the maximal ``removed`` ranges in order, their bytes as
     ``n_removed``, and ``remaining``, which ``rejoin`` makes from the parts around them. A text
@@ -96,5 +92,7 @@ def remove_ranges(texts: DataFrame, ranges: DataFrame, rejoin: Rejoin = b"".join
         parts = (record_batch(_cut(*chunk, rejoin), schema) for chunk in chunks)
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    joined = with_findings(texts, ranges.select(*ADDRESS, *_ENDS), ranges.count(), "left")
+    # The ranges grow in step with the corpus, so they are joined the same way at every size.
+    lists = by_text(ranges.select(*ADDRESS, *_ENDS)).hint("merge")
+    joined = texts.join(lists, list(ADDRESS), "left")
     return joined.select("carried.*", F.inline(F.array(cut_ranges("text", "findings"))))

@@ -14,13 +14,10 @@ MIN_SALTED_ROWS = 100
 TILE = ("low_block", "high_block")
 
 
-def _fits_broadcast(rows: DataFrame, count: int) -> bool:
-    return count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-
-
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if they hold few narrow records; ``count`` is their number."""
-    return F.broadcast(rows) if _fits_broadcast(rows, count) else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def join_groups(
@@ -28,13 +25,11 @@ def join_groups(
 ) -> DataFrame:
     """Join ``rows`` with a written table that has one narrow row per key and that key's ``size``.
 
-    A short table is broadcast. Otherwise each key with over a quarter of a partition's fair share
-    is salted. There are at most four such keys per partition, so their list can be broadcast.
+    Each key with over a quarter of a partition's fair share is salted. There are at most four such
+    keys per partition, so their list can be broadcast.
     """
     keys = list(keys)
-    count, total, largest = groups.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-    if not count or _fits_broadcast(groups, count):
-        return rows.join(F.broadcast(groups), keys, how)
+    total, largest = groups.agg(*(F.zeroifnull(of("size")) for of in (F.sum, F.max))).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(MIN_SALTED_ROWS, total // (4 * partitions) + 1)
     if largest <= share:

@@ -27,11 +27,11 @@ from hazeline.llm.removal import (
     ADDRESS,
     ADDRESS_SCHEMA,
     addressed,
+    by_text,
     remove_ranges,
     unpack_findings,
-    with_findings,
 )
-from hazeline.llm.skew import join_groups
+from hazeline.llm.skew import broadcast_if_small, join_groups
 from hazeline.llm.staging import materialize, materialized
 from hazeline.llm.suffix_sort import Suffixes, sort_suffixes
 from hazeline.llm.tasks import Batches, map_batches, map_groups
@@ -75,7 +75,7 @@ def _repeated_ranges(texts: DataFrame, length: int, bucket_rows: int) -> DataFra
         if not count:
             break
         shared = join_groups(anchors, buckets, ["key"]).select(*anchors.columns, _part(bucket_rows))
-        holders = with_findings(texts, shared, count, "inner")
+        holders = texts.join(broadcast_if_small(by_text(shared), count), list(ADDRESS))
         contexts = map_batches(holders, partial(_cut, length=length), _CONTEXTS)
         if sampling.level:
             # Repeated rows have met at the first level; from here on one of them is enough.
