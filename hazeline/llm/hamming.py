@@ -75,8 +75,10 @@ def shared_keys(signed: DataFrame, index: HammingIndex) -> DataFrame:
         keys = index.keys(signatures.data.reshape(len(signatures), index.symbols))
         return [pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])]
 
+    # A row turns into a hundred or so keys, far too many for tasks that are sized by their input.
+    spread = signed.repartition(int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     listed = with_text_columns(
-        signed, F.col("signature"), all_keys, "keys array<long>", _SIGNATURE_BYTES
+        spread, F.col("signature"), all_keys, "keys array<long>", _SIGNATURE_BYTES
     )
     keyed = listed.select(F.explode("keys").alias("key"), "doc_id")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size"))

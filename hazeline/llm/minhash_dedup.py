@@ -97,7 +97,7 @@ def near_duplicate_documents(
     resemblance: Resemblance = Resemblance(),
     *,
     miss: float = 1e-4,
-    block_weight: int = 512,
+    block_weight: int = 256,
 ) -> DataFrame:
     """Group the documents that are linked, directly or through others, by ``resemblance``.
 
