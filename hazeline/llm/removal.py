@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.llm.arrays import item_sums, owners
-from hazeline.llm.skew import broadcast_if_small
 from hazeline.llm.texts import Texts, other_columns, record_batch, text_chunks
 
 # What leads a finding back to its text, even where an id is null or is used for several texts.
