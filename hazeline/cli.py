@@ -19,8 +19,9 @@ from hazeline.plans import (
     exploration,
     forecasting,
     ingest,
-    maintenance,
     model_reports,
+    registry,
+    serving,
     station_models,
     training,
 )
@@ -35,7 +36,7 @@ from hazeline.streaming.runner import StreamRunner
 Job = Callable[[Warehouse, Landing, Namespace], None]
 
 _STREAMS = {
-    "ingest": polls.ingest_polls,
+    "ingest": ingest.ingest_polls,
     "air-weather": polls.pair_air_with_weather,
     "hourly-latest": readings.keep_hourly_latest,
     "distinct-readings": readings.pass_distinct_readings,
@@ -79,7 +80,7 @@ _OPTIONS = _COMMON_OPTIONS | {
         "help": "take models and forecasts from the landing folder, not from the warehouse",
     },
     "--by-time": {"action": "store_true", "help": "test on the latest hours, not on random ones"},
-    "--model": {"default": dashboard.DEFAULT_MODEL, "help": "the model whose forecast is shown"},
+    "--model": {"help": f"the name of one model, or '{registry.BEST}' (default: %(default)s)"},
     "name": {"choices": list(_STREAMS)},
     "query": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
@@ -88,7 +89,7 @@ _OPTIONS = _COMMON_OPTIONS | {
 _JOBS: dict[str, tuple[Job, Sequence[str], dict]] = {}
 
 
-def _job(name: str, *options: str, **defaults: int) -> Callable[[Job], Job]:
+def _job(name: str, *options: str, **defaults: int | str) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
         _JOBS[name] = (job, options, defaults)
         return job
@@ -110,7 +111,7 @@ def _screen(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
 
 @_job("ingest", "--dry-run")
 def _ingest(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
-    """Upsert landed poll answers into the feature store."""
+    """Upsert newly landed poll answers into the feature store."""
     ingest.run_hourly_ingest(warehouse, landing, args.dry_run)
 
 
@@ -129,7 +130,7 @@ def _stream(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
 
 @_job("alerts")
 def _alerts(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
-    """Raise health alerts for landed polls."""
+    """Raise health alerts for newly landed polls."""
     alerting.run_alert_monitor(warehouse, landing)
 
 
@@ -141,9 +142,9 @@ def _train(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     training.run_training(warehouse, hours, args.as_of, args.days, splitter=splitter)
 
 
-@_job("forecast", "--as-of", "--horizon", "--served")
+@_job("forecast", "--as-of", "--horizon", "--model", "--served")
 def _forecast(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
-    """Forecast every station with every model."""
+    """Forecast every station with every model, or with the chosen one."""
     models = _models(warehouse, landing, args)
     forecasting.run_forecast(warehouse, warehouse.stored_hours, models, args.as_of, args.horizon)
 
@@ -154,13 +155,35 @@ def _daily(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     forecasting.run_daily(warehouse, warehouse.stored_hours, args.as_of, args.days, args.horizon)
 
 
-@_job("dashboard", "--as-of", "--model", "--served")
+@_job("dashboard", "--as-of", "--model", "--served", model=dashboard.DEFAULT_MODEL)
 def _dashboard(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     """Refresh the dashboard's tables."""
     saved = landing.read("predictions") if args.served else warehouse.predictions.read()
-    dashboard.run_dashboard_refresh(
-        warehouse, warehouse.stored_hours, saved, args.as_of, args.model
-    )
+    name = args.model
+    if name == registry.BEST:
+        name = _models(warehouse, landing, args).select("model_name").first()[0]
+    dashboard.run_dashboard_refresh(warehouse, warehouse.stored_hours, saved, args.as_of, name)
+
+
+@_job("serve", "--as-of", "--model", "--served", model=registry.BEST)
+def _serve(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
+    """Store readings, history and polls, forecast, and refresh the dashboard."""
+    models = _model_table(warehouse, landing, args)
+    serving.run_serving(warehouse, landing, models, args.as_of, args.model)
+
+
+@_job("replay", "--as-of", "--model", "--served")
+def _replay(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
+    """Forecast from every past night with what was known then, and report the errors."""
+    models, known = _models(warehouse, landing, args), landing.read("readings")
+    errors = forecasting.run_forecast_backtest(warehouse, known, models, args.as_of)
+    _export(warehouse, "forecast_errors", lambda: errors)
+
+
+@_job("models")
+def _list_models(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
+    """Report every trained version with its errors and its place in service."""
+    _export(warehouse, "models", lambda: registry.version_overview(warehouse))
 
 
 @_job("explore", "--as-of", "--days", days=exploration.REPORT_DAYS)
@@ -169,14 +192,14 @@ def _explore(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     exploration.run_exploration(warehouse, warehouse.stored_hours, args.as_of, args.days)
 
 
-@_job("explain", "--as-of", "--days", "--served", days=TRAINING_DAYS)
+@_job("explain", "--as-of", "--days", "--model", "--served", days=TRAINING_DAYS)
 def _explain(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     """Write each model's Shapley report."""
     models = load_models(_models(warehouse, landing, args))
     model_reports.run_explanations(warehouse, _matrix(warehouse, args), models, args.as_of)
 
 
-@_job("review", "--as-of", "--days", "--served", days=TRAINING_DAYS)
+@_job("review", "--as-of", "--days", "--model", "--served", days=TRAINING_DAYS)
 def _review(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     """Compare the models on the latest stored data."""
     models = load_models(_models(warehouse, landing, args))
@@ -208,22 +231,23 @@ def _query(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
     """Write the result of a ready-made query on landed Parquet tables to a report folder."""
     query = QUERIES[args.query]
     now = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    with tracked_run(warehouse, args.query) as run, run.step("report"):
-        if landing.file_format != "parquet":
-            raise JobFailed("the ready-made queries read only Parquet")
+    if landing.file_format != "parquet":
+        raise JobFailed("the ready-made queries read only Parquet")
+    _export(warehouse, args.query, lambda: query(landing.spark, landing.folder, **now))
+
+
+def _export(warehouse: Warehouse, job: str, result: Callable[[], DataFrame]) -> None:
+    with tracked_run(warehouse, job) as run, run.step("report"):
         report = warehouse.report(run.job, run.run_id)
-        result = report.table("result", query(landing.spark, landing.folder, **now))
-        run.note(folder=report.folder, rows=result.count())
+        run.note(folder=report.folder, rows=report.table("result", result()).count())
 
 
-@_job("compact")
-def _compact(warehouse: Warehouse, landing: Landing, args: Namespace) -> None:
-    """Merge the small files of frequent appends and list the folders that are no longer used."""
-    maintenance.run_compaction(warehouse)
+def _model_table(warehouse: Warehouse, landing: Landing, args: Namespace) -> DataFrame:
+    return landing.read("served_models") if args.served else warehouse.models.read()
 
 
 def _models(warehouse: Warehouse, landing: Landing, args: Namespace) -> DataFrame:
-    return landing.read("served_models") if args.served else warehouse.models.read()
+    return registry.chosen_entries(_model_table(warehouse, landing, args), args.model)
 
 
 def _matrix(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -249,6 +273,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder().config(map=dict(args.conf or ())).getOrCreate()
     try:
         args.job(Warehouse(spark, args.warehouse), Landing(spark, args.landing, args.format), args)
-    except JobFailed:
+    except JobFailed as failure:
+        log.error("%s", failure)
         return 1
     return 0

@@ -8,8 +8,10 @@ def with_payload(answers: DataFrame, schema: str) -> DataFrame:
     """Replace ``body`` by the fields of ``schema``; all are null for a failed or broken answer.
 
     Unknown keys are ignored and a field of another shape is null. A ``variant`` field is null
-    only if its key is absent.
+    only if its key is absent. Of a repeated key the last value counts.
     """
+    # Spark offers this only as a setting of the session, not as an argument of the parse.
+    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops parsing after the first JSON value. Inside brackets, trailing text is an error.
     listed = F.concat(F.lit("["), F.when(F.col("http_status") == 200, F.col("body")), F.lit("]"))
     parsed = F.try_parse_json(listed).try_cast(f"array<struct<{schema}>>")

@@ -5,7 +5,7 @@ through all days and models, so neither the horizon nor the number of models add
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from hazeline.functions.times import FIRST_WEEKEND_DAY, WEEKDAYS, instant
 from hazeline.functions.values import lookup, stable_random
 from hazeline.ml.models import Model
 from hazeline.ml.scoring import model_names
-from hazeline.operators.hourly import HISTORY_DAYS, MIN_HISTORY_ROWS
+from hazeline.operators.hourly import HISTORY_DAYS, MIN_HISTORY_ROWS, HourSource, recent_hours
 from hazeline.operators.predictions import FORECAST_HOUR
 from hazeline.operators.reshape import top_rows
 from hazeline.period import Period
@@ -38,9 +38,11 @@ HUMIDITY_RANGE = (10, 100)
 WEEKEND_FACTOR = 0.95
 
 # Takes a model, a batch of stations and the dates to forecast; gives the stations' state on each.
-_Course = Callable[[Model, pd.DataFrame, Sequence[date]], list[pd.DataFrame]]
+_Course = Callable[[Model, pd.DataFrame, Sequence[pd.DatetimeIndex]], list[pd.DataFrame]]
+_START = ("station_id", "origin")
 _DAY_COLUMNS = {
     "station_id": "bigint",
+    "origin": "date",
     "model_name": "string",
     "day_no": "int",
     "current_aqi": "int",
@@ -51,14 +53,24 @@ _DAY_COLUMNS = {
 }
 
 
-def inference_vectors(hours: DataFrame, as_of: datetime) -> DataFrame:
-    """Each station's latest conditions and recent AQI history, where a forecast starts from.
+def inference_vectors(hours: HourSource, as_of: datetime) -> DataFrame:
+    """Each station's latest conditions and recent AQI history, where a forecast starts from."""
 
-    A station with too little recent history is taken to have been at its current AQI all along.
+    def with_aqi(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("aqi")).select("station_id", "ts", "aqi", *WEATHER)
+
+    period = Period.ending(as_of, HISTORY_DAYS)
+    known = recent_hours(hours, period, with_aqi).withColumn("origin", F.lit(as_of.date()))
+    return starting_points(known, period.contains())
+
+
+def starting_points(known: DataFrame, is_recent: Column) -> DataFrame:
+    """One vector per station and ``origin``, the date of forecasting, from the hours known then.
+
+    A station with too few recent hours is taken to have been at its current AQI all along.
     """
-    known = hours.where(F.isnotnull("aqi") & (F.col("ts") <= instant(as_of)))
-    newest = top_rows(known, ["station_id"], [F.desc("ts")], 24 * HISTORY_DAYS + 1)
-    history_rows = F.count_if(Period.ending(as_of, HISTORY_DAYS).contains())
+    newest = top_rows(known, _START, [F.desc("ts")], 24 * HISTORY_DAYS + 1)
+    history_rows = F.count_if(is_recent)
 
     def nth(name: str, rank_no: int) -> Column:
         return F.max(F.when(F.col("rank_no") == rank_no, F.col(name)))
@@ -70,7 +82,7 @@ def inference_vectors(hours: DataFrame, as_of: datetime) -> DataFrame:
         return F.when(history_rows >= MIN_HISTORY_ROWS, value).otherwise(otherwise).cast("double")
 
     current = nth("aqi", 1)
-    return newest.groupBy("station_id").agg(
+    return newest.groupBy(*_START).agg(
         F.max("ts").alias("current_ts"),
         current.alias("current_aqi"),
         F.when(current > 0, current).otherwise(ASSUMED_AQI).alias("recent_aqi"),
@@ -83,10 +95,10 @@ def inference_vectors(hours: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def daily_forecasts(
-    vectors: DataFrame, models: Sequence[Model], as_of: datetime, horizon: int = HORIZON_DAYS
+    vectors: DataFrame, models: Sequence[Model], horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Every model's forecast for every station, with the weather held as it is now."""
-    return _forecast_days(vectors, models, _daily_course, as_of, horizon).select(
+    """Every model's forecast from every vector, with the weather held as it is there."""
+    return _forecast_days(vectors, models, _daily_course, horizon).select(
         *("station_id", "model_name", "day_no", "for_date"),
         lookup(WEEKDAYS, F.weekday("for_date")).alias("weekday_name"),
         "aqi",
@@ -109,7 +121,8 @@ def on_demand_forecasts(
         for name, reach in DAILY_DRIFT.items()
         for n in range(1, horizon + 1)
     }
-    days = _forecast_days(vectors.withColumns(steps), models, _drifting_course, as_of, horizon)
+    starts = vectors.withColumns({**steps, "origin": F.lit(as_of.date())})
+    days = _forecast_days(starts, models, _drifting_course, horizon)
     return days.select("station_id", "model_name", "day_no", "for_date", *DAILY_DRIFT, "aqi")
 
 
@@ -118,7 +131,7 @@ def prediction_records(
 ) -> DataFrame:
     """Daily forecasts nested into one record per station, shaped like the predictions table."""
     for_date = F.col("for_date").cast("string").alias("for_date")
-    day = F.struct("day_no", for_date, "weekday_name", "aqi")
+    day = F.struct("day_no", for_date, "weekday_name", "aqi", "category")
     labels = F.map_from_arrays(model_names(models), F.lit([m.display_name for m in models]))
     entry = F.struct(
         "model_name",
@@ -143,12 +156,12 @@ def prediction_records(
 
 
 def _forecast_days(
-    vectors: DataFrame, models: Sequence[Model], course: _Course, as_of: datetime, horizon: int
+    vectors: DataFrame, models: Sequence[Model], course: _Course, horizon: int
 ) -> DataFrame:
-    dates = [as_of.date() + timedelta(days=n) for n in range(1, horizon + 1)]
-
     def forecast(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for stations in batches:
+            origins = pd.DatetimeIndex(stations.origin.to_numpy("datetime64[D]"))
+            dates = [origins + timedelta(days=n) for n in range(1, horizon + 1)]
             for model in models:
                 days = course(model, stations, dates)
                 shared = {"model_name": model.name, "last_predicted": days[-1].predicted}
@@ -157,11 +170,13 @@ def _forecast_days(
 
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _DAY_COLUMNS.items())
     return vectors.mapInPandas(forecast, schema).withColumns(
-        {"for_date": F.date_add(F.lit(as_of.date()), "day_no"), "aqi": F.bround("predicted", 1)}
+        {"for_date": F.date_add("origin", "day_no"), "aqi": F.bround("predicted", 1)}
     )
 
 
-def _daily_course(model: Model, state: pd.DataFrame, dates: Sequence[date]) -> list[pd.DataFrame]:
+def _daily_course(
+    model: Model, state: pd.DataFrame, dates: Sequence[pd.DatetimeIndex]
+) -> list[pd.DataFrame]:
     days = []
     for day in dates:
         state = state.assign(
@@ -183,7 +198,7 @@ def _daily_course(model: Model, state: pd.DataFrame, dates: Sequence[date]) -> l
 
 
 def _drifting_course(
-    model: Model, state: pd.DataFrame, dates: Sequence[date]
+    model: Model, state: pd.DataFrame, dates: Sequence[pd.DatetimeIndex]
 ) -> list[pd.DataFrame]:
     current = state.current_aqi.to_numpy(float)
     state = state.assign(
@@ -220,14 +235,14 @@ def _drifting_course(
     ]
 
 
-def _noon_of(day: date) -> dict[str, int]:
+def _noon_of(day: pd.DatetimeIndex) -> dict[str, object]:
     return {
         "hour": FORECAST_HOUR,
         "day": day.day,
         "month": day.month,
         "year": day.year,
-        "day_of_week": day.weekday(),
-        "is_weekend": int(day.weekday() >= FIRST_WEEKEND_DAY),
+        "day_of_week": day.weekday,
+        "is_weekend": (day.weekday >= FIRST_WEEKEND_DAY).astype(int),
     }
 
 

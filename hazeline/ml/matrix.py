@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from hazeline.columns import AQI_LAGS, AQI_MEANS, CALENDAR, FEATURES, LAGS, SPANS
 from hazeline.functions.times import calendar_fields
 from hazeline.functions.values import stable_random
+from hazeline.operators.hourly import MIN_TRAINING_ROWS
 from hazeline.operators.quantiles import column_medians
 from hazeline.operators.reshape import as_rows, fill_nulls
 from hazeline.operators.series import along_hours
+from hazeline.period import Period
+from hazeline.session import union_all
 from hazeline.storage.scratch import stage
 
 TRAINING_DAYS = 90
@@ -17,6 +20,9 @@ ROW_KEY = ("station_id", "ts")
 # A feature is used only if more than this share of the rows has it.
 MIN_FEATURE_SHARE = 0.5
 
+# A matrix can't be split below the first number of rows, and earns a warning below the second.
+MIN_SPLIT_ROWS, FEW_SAMPLE_ROWS = 2, 20
+
 # The test side aims at ten rows or more, within these shares of the matrix.
 MIN_TEST_ROWS, MIN_TEST_SHARE, MAX_TEST_SHARE = 10, 0.2, 0.3
 
@@ -75,6 +81,40 @@ def feature_validity(unfilled: DataFrame) -> DataFrame:
     )
 
 
+def training_checks(hours: DataFrame, stations: DataFrame, period: Period) -> DataFrame:
+    """For each station by itself, how the checks before a training on ``period`` turn out.
+
+    A check after a failed one is null. ``message`` says what failed or earned a warning.
+    """
+    rows_so_far = F.count_if(period.contains()).over(along_hours())
+    is_sample = period.contains() & (rows_so_far > max(LAGS)) & F.isnotnull("aqi")
+    marked = hours.select("station_id", "ts", is_sample.alias("is_sample"))
+    counts = union_all([marked, stations.select("station_id")]).groupBy("station_id")
+    total, in_period, samples = map(F.col, ("total_records", "training_records", "sample_rows"))
+    stored = total >= MIN_TRAINING_ROWS
+    fetched = stored & (in_period > 0)
+    can_split, few = samples >= MIN_SPLIT_ROWS, samples < FEW_SAMPLE_ROWS
+
+    def status(passed: Column, warned: Column = F.lit(False)) -> Column:
+        return F.when(~passed, "FAILED").when(warned, "WARNING").otherwise("SUCCESS")
+
+    return counts.agg(
+        F.count("ts").alias("total_records"),
+        F.count_if(period.contains()).alias("training_records"),
+        F.count_if("is_sample").alias("sample_rows"),
+    ).withColumns(
+        {
+            "data_check": status(stored),
+            "data_fetch": F.when(stored, status(fetched)),
+            "sample_check": F.when(fetched, status(can_split, few)),
+            "success": fetched & can_split,
+            "message": F.when(~stored, F.format_string("only %d hours are stored", total))
+            .when(~fetched, "0 hours lie in the training period")
+            .when(few, F.format_string("only %d rows to learn from", samples)),
+        }
+    )
+
+
 def split_at_random(matrix: DataFrame) -> DataFrame:
     """Add ``side``, 'train' or 'test', from a hash of each row's key, so every run agrees."""
     share = min(max(MIN_TEST_ROWS / max(matrix.count(), 1), MIN_TEST_SHARE), MAX_TEST_SHARE)

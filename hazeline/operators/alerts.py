@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import ALERT_FROM, advice, alert_level
 from hazeline.operators.cooldown import fired_events
+from hazeline.storage.scratch import stage
 
 COOLDOWN_HOURS = 6
 COOLDOWN = timedelta(hours=COOLDOWN_HOURS)
@@ -52,7 +53,7 @@ def new_alerts(waiting: DataFrame, order: Sequence[str], logged: DataFrame) -> D
 
 def replay_cooldown(readings: DataFrame) -> DataFrame:
     """Every candidate in the history, whether it ``fired``, and the ``last_fired_ts`` before."""
-    waiting = candidates(readings, "reading_id")
+    waiting = stage(candidates(readings, "reading_id"))
     slot = F.window("ts", f"{COOLDOWN_HOURS} hours")
     # A cooldown touches two slots of its own length, and each reading lies in exactly one cooldown.
     cooldowns = (

@@ -1,6 +1,6 @@
 """Which events fire when each one that fires silences its key for a while.
 
-Each firing depends on the one before, so a key of ordinary size is simply walked in order.
+Each firing depends on the one before, so a key of ordinary size is walked from firing to firing.
 
 A crowded key is split by phase instead: the time of an event modulo the length of the silence. A
 silence ends at the phase at which it began, so the next firing either lies in the same band of
@@ -11,6 +11,7 @@ then only has to choose among those chains, of which there is one per band and p
 
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from hazeline.operators.ordered import OrderedGroups, split_by_size
 from hazeline.storage.scratch import stage
 
 _MICROSECOND = timedelta(microseconds=1)
+_WALKED = ("opens", "ts", "until")
 
 
 def fired_events(
@@ -52,11 +54,15 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], until: Col
     def keep_fired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         silent_until = None
         for batch in batches:
-            steps = (batch[name].cast(pa.int64()).to_numpy() for name in ("opens", "ts", "until"))
+            opens, ts, ends = (batch[name].cast(pa.int64()).to_numpy() for name in _WALKED)
             fires = np.zeros(len(batch), bool)
-            for place, (opens, ts, end) in enumerate(zip(*map(np.ndarray.tolist, steps))):
-                if opens or ts > silent_until:
-                    fires[place], silent_until = True, end
+            for first, stop in pairwise([0, *(np.flatnonzero(opens[1:]) + 1), len(batch)]):
+                # The first row after a silence is the first whose running maximum passes its end.
+                reached = np.maximum.accumulate(ts[first:stop])
+                place = first + (0 if opens[first] else reached.searchsorted(silent_until, "right"))
+                while place < stop:
+                    fires[place], silent_until = True, ends[place]
+                    place = first + reached.searchsorted(silent_until, "right")
             yield batch.select(columns).filter(fires)
 
     return (

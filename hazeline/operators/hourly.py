@@ -4,16 +4,18 @@ However often a station reports, its series has at most 8,784 rows a year. Opera
 can therefore use plain windows per station, which those on raw readings can't.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.columns import COORDINATES, VALUES
 from hazeline.functions.times import calendar_fields, hour_start
 from hazeline.operators.reshape import first_row, top_rows
 from hazeline.period import Period
+from hazeline.storage.scratch import stage
 
 HOUR_KEY = ("station_id", "hour_start")
 
@@ -23,6 +25,17 @@ MIN_EXPLAINED_ROWS, EXPLAINED_DAYS = 100, 30
 MIN_HISTORY_ROWS, HISTORY_DAYS = 24, 2
 
 
+class HourSource(Protocol):
+    """Gives the hourly series, or that of ``period``, leaving out the stations in ``without``."""
+
+    def __call__(self, period: Period | None, without: DataFrame | None = None) -> DataFrame: ...
+
+
+def other_stations(rows: DataFrame, without: DataFrame | None) -> DataFrame:
+    """The rows of stations that aren't in ``without``."""
+    return rows if without is None else rows.join(without, "station_id", "left_anti")
+
+
 def last_arrivals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last reading to arrive for each key, nulls included, and the number of ``arrivals``.
 
@@ -37,8 +50,11 @@ def last_arrivals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def hourly_series(readings: DataFrame, period: Period | None = None) -> DataFrame:
-    """The last arrival of each station and hour, if its time lies in ``period``."""
+def hourly_series(
+    readings: DataFrame, period: Period | None = None, without: DataFrame | None = None
+) -> DataFrame:
+    """The last arrival of each hour in ``period``, for all stations but those in ``without``."""
+    readings = other_stations(readings, without)
     if period:
         # The scan skips all other hours; which reading wins an edge hour shows only afterwards.
         in_hours = readings.where(period.whole_hours().contains())
@@ -55,17 +71,36 @@ def as_feature_rows(readings: DataFrame, stations: DataFrame | None) -> DataFram
     return rows.join(stations.select("station_id", *COORDINATES), "station_id", "left")
 
 
-def replace_hours(stored: DataFrame, incoming: DataFrame, sequence: str | None = None) -> DataFrame:
-    """Put incoming rows in place of the stored ones of their station and hour.
+def current_hours(written: DataFrame) -> DataFrame:
+    """Of all feature rows written for a station and hour, the one from the latest load.
 
-    A stored row stays only if its ``sequence`` column shows it to be the later one, which makes
-    it harmless to repeat an old load.
+    A row without ``ts`` is a withdrawal: it takes back the rows that polls gave that hour before.
     """
-    both = stored.withColumn("incoming", F.lit(False)).unionByName(
-        incoming.withColumn("incoming", F.lit(True))
-    )
-    order = [F.desc(name) for name in (sequence, "incoming") if name]
-    return first_row(both, HOUR_KEY, *order).drop("incoming")
+    latest_first = Window.partitionBy(*HOUR_KEY).orderBy(F.desc("load_id"))
+    withdrawn = F.isnotnull("poll_id") & F.max(F.isnull("ts")).over(latest_first)
+    standing = written.withColumn("withdrawn", withdrawn).where(~F.col("withdrawn"))
+    return first_row(standing, HOUR_KEY, F.desc("load_id"))
+
+
+def merged_arrivals(written: DataFrame) -> DataFrame:
+    """One hourly series from those of many batches, of which any may have been written twice."""
+    return last_arrivals(written.drop("load_id").repartition(*HOUR_KEY).distinct(), HOUR_KEY)
+
+
+def recent_hours(
+    hours: HourSource,
+    period: Period,
+    usable: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    at_least: int = 1,
+) -> DataFrame:
+    """The ``usable`` hours of ``period``, and earlier ones to give each station ``at_least``.
+
+    Only those stations' earlier history is shuffled, and none is missed however long it is silent.
+    """
+    recent = stage(usable(hours(period)))
+    served = recent.groupBy("station_id").count().where(F.col("count") >= at_least)
+    earlier = hours(period.before(), without=stage(served))
+    return recent.unionByName(latest_hours(usable(earlier), at_least).drop("rank_no"))
 
 
 def latest_hours(hours: DataFrame, count: int = 1) -> DataFrame:

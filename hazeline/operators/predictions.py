@@ -94,15 +94,19 @@ def chart_points(records: DataFrame, model_name: str) -> DataFrame:
     return with_category(points)
 
 
-def forecast_accuracy(records: DataFrame, hours: DataFrame) -> DataFrame:
-    """How close saved forecasts came to the AQI stored for noon, per model and days ahead."""
-    actuals = hours.where((F.hour("hour_start") == FORECAST_HOUR) & F.isnotnull("aqi")).select(
+def noon_values(hours: DataFrame) -> DataFrame:
+    """What forecasts are held against: each station's ``actual`` AQI at noon of ``for_date``."""
+    return hours.where((F.hour("hour_start") == FORECAST_HOUR) & F.isnotnull("aqi")).select(
         "station_id", F.to_date("hour_start").alias("for_date"), F.col("aqi").alias("actual")
     )
+
+
+def forecast_accuracy(records: DataFrame, hours: DataFrame) -> DataFrame:
+    """How close saved forecasts came to the AQI stored for noon, per model and days ahead."""
     return (
         forecast_days(records)
         .dropna(subset=["model_name", "day_no", "aqi"])
-        .join(actuals, ["station_id", "for_date"])
+        .join(noon_values(hours), ["station_id", "for_date"])
         .groupBy("model_name", "day_no")
         .agg(F.count("*").alias("pair_count"), *regression_metrics(F.col("actual"), F.col("aqi")))
     )

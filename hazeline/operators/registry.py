@@ -3,6 +3,8 @@
 An archive has one row per saved version, and a greater ``version_id`` was saved later.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hazeline.functions.values import nan_to_null
 from hazeline.operators.reshape import first_row, top_rows
 
 MODEL_KEY = ["station_id", "model_name"]
+RUN_KEY = ["station_id", "run_id"]
 TEST_METRICS = ("test_r2", "test_mae", "test_rmse")
 
 
@@ -48,17 +51,25 @@ def best_models(entries: DataFrame) -> DataFrame:
     return best.select(*MODEL_KEY, "version_id", "test_r2", chosen_by.alias("chosen_by"))
 
 
-def model_options(entries: DataFrame) -> DataFrame:
-    """Each station's registry entries as labelled choices: the best, then by first save."""
-    station = Window.partitionBy("station_id")
+def models_in_service(registered: DataFrame) -> DataFrame:
+    """The newest registered version of each network-wide model; only the last run's can be best."""
+    last_run = registered.select(F.max("trained_at")).scalar()
+    newest = first_row(registered, ["model_name"], F.desc("trained_at"))
+    return newest.withColumn("is_best", F.col("is_best") & (F.col("trained_at") == last_run))
+
+
+def model_options(entries: DataFrame, owner: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Each owner's registry entries as labelled choices: the best, then by first save."""
+    menu = Window.partitionBy(*owner)
     first_save = F.col("first_version_id")
-    leader = F.max(F.when(F.col("is_best"), first_save)).over(station)
-    in_menu_order = station.orderBy(F.desc("leads"), first_save)
+    leader = F.max(F.when(F.col("is_best"), first_save)).over(menu)
+    in_menu_order = menu.orderBy(F.desc("leads"), first_save)
     name = F.initcap(F.translate("model_name", "_", " "))
     badge = F.when(F.col("is_best"), "BEST - ").otherwise("")
     score = F.bround(F.zeroifnull("test_r2"), 4)
     return entries.withColumn("leads", first_save.eqNullSafe(leader)).select(
-        *MODEL_KEY,
+        *owner,
+        "model_name",
         F.row_number().over(in_menu_order).alias("option_no"),
         name.alias("display_name"),
         F.format_string("%s (%sR2=%.4f)", name, badge, score).alias("option_label"),
@@ -78,14 +89,13 @@ def recent_versions(archive: DataFrame, count: int = 10) -> DataFrame:
 
 def run_history(archive: DataFrame) -> DataFrame:
     """One record per training run, with the metrics of each model's last save in it."""
-    run_key = ["station_id", "run_id"]
-    last_saves = archive.groupBy(*run_key, "model_name").agg(
+    last_saves = archive.groupBy(*RUN_KEY, "model_name").agg(
         *(F.max_by(name, "version_id").alias(name) for name in ("is_best", "metrics")),
         F.max("version_id").alias("version_id"),
         F.min("archived_at").alias("archived_at"),
     )
     model = F.struct("model_name", *map(_metric, METRICS))
-    return last_saves.groupBy(*run_key).agg(
+    return last_saves.groupBy(*RUN_KEY).agg(
         F.min("archived_at").alias("run_ts"),
         F.count("*").cast("int").alias("model_count"),
         F.sort_array(F.collect_list(model)).alias("models"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import VALUES
 from hazeline.functions.aqi import category, urgency
-from hazeline.functions.times import instant
+from hazeline.operators.predictions import last_saved
 from hazeline.operators.quality import with_category
 from hazeline.operators.reshape import first_row
 from hazeline.operators.trends import aqi_statistics
@@ -25,10 +25,18 @@ def current_status(readings: DataFrame) -> DataFrame:
     )
 
 
-def shown_hours(hours: DataFrame, period: Period) -> DataFrame:
-    """The stored hours with an AQI up to the end of ``period``, cut to the columns shown."""
-    known = F.isnotnull("aqi") & (F.col("ts") <= instant(period.end))
-    return hours.where(known).select("station_id", "ts", "aqi", *SHOWN_MEASURES)
+def shown_hours(hours: DataFrame) -> DataFrame:
+    """The stored hours with an AQI, cut to the columns shown."""
+    return hours.where(F.isnotnull("aqi")).select("station_id", "ts", "aqi", *SHOWN_MEASURES)
+
+
+def saved_categories(records: DataFrame, model_name: str | None) -> DataFrame:
+    """The category that each station's last saved record gives to each day of one model."""
+    entries = last_saved(records).select("station_id", F.inline("all_model_predictions"))
+    return entries.where(F.col("model_name") == model_name).select(
+        *("station_id", "model_name"),
+        *(F.get("predictions.category", day - 1).alias(f"category_{day}") for day in SHOWN_DAYS),
+    )
 
 
 def aqi_history(hours: DataFrame, period: Period) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class Period:
             self.end.replace(minute=59, second=59, microsecond=999_999),
         )
 
-    def days(self) -> list[date]:
-        """Every date that the period touches."""
-        first = self.start.date()
-        return [first + timedelta(days=n) for n in range((self.end.date() - first).days + 1)]
+    def before(self) -> Period:
+        """All time before the period."""
+        return Period(datetime.min, self.start - timedelta(microseconds=1))

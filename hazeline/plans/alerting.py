@@ -7,32 +7,42 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import instant
 from hazeline.operators.alerts import COOLDOWN, alert_totals, candidates, new_alerts
-from hazeline.operators.polls import readings_of
-from hazeline.plans.ingest import landed_polls
+from hazeline.operators.polls import readings_of, resolve_polls
+from hazeline.plans.ingest import answer_stream, kept_answers
 from hazeline.plans.runs import Run, tracked_run
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import stage
 from hazeline.storage.warehouse import Warehouse
+from hazeline.streaming.runner import StreamRunner
 
 
 def raise_alerts(warehouse: Warehouse, waiting: DataFrame, order: Sequence[str]) -> None:
     """Append those of the ``waiting`` candidates to the log that no cooldown suppresses.
 
     One write advances both the log and the state, so no stop can lose or repeat an alert.
+    ``order`` ends with the id of the source; alerts from another source silence nothing.
     """
     waiting = stage(waiting)
     (earliest,) = waiting.agg(F.min("ts")).first()
     if earliest is not None:
-        still_cooling = warehouse.alerts.read().where(F.col("ts") >= instant(earliest) - COOLDOWN)
+        same_source = warehouse.alerts.read().where(F.isnotnull(order[-1]))
+        still_cooling = same_source.where(F.col("ts") >= instant(earliest) - COOLDOWN)
         warehouse.alerts.append(new_alerts(waiting, order, still_cooling))
 
 
 def run_alert_monitor(warehouse: Warehouse, landing: Landing) -> Run:
-    """Check the reading of every landed poll, log new alerts and refresh each station's totals."""
+    """Check the polls of newly landed answers, log alerts and refresh each station's totals."""
+
+    def handle(batch: DataFrame) -> None:
+        arrived = stage(batch.distinct())
+        warehouse.poll_answers.append_new(arrived, ["poll_id", "kind"])
+        polls = resolve_polls(kept_answers(warehouse, arrived), landing.read("stations"))
+        raise_alerts(warehouse, candidates(readings_of(polls), "poll_id"), ["ts", "poll_id"])
+
     with tracked_run(warehouse, "alert_monitor") as run:
         with run.step("alerts"):
-            waiting = candidates(readings_of(landed_polls(landing)), "poll_id")
-            raise_alerts(warehouse, waiting, ["ts", "poll_id"])
+            runner = StreamRunner(warehouse, landing)
+            runner.run(run.job, answer_stream(runner), handle)
         with run.step("totals"):
             warehouse.alert_totals.replace(alert_totals(warehouse.alerts.read()))
     return run

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.history import history_records, latest_records, request_summary
-from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, replace_hours
+from hazeline.operators.hourly import HOUR_KEY, as_feature_rows
 from hazeline.period import Period
 from hazeline.plans.runs import JobFailed, Run, tracked_run
 from hazeline.sources.history import air_hours, air_places, weather_hours
@@ -24,8 +24,8 @@ def run_backfill(
 ) -> Run:
     """Rebuild the feature store from the landed history of ``period``, or from all of it.
 
-    With ``keep_existing``, only the hours that the history has are replaced. If it has none, the
-    job fails and the store stays as it was. A dry run only counts.
+    With ``keep_existing``, only the hours that the history has are replaced, each by a request only
+    once. If it has none, the job fails and the store stays as it was. A dry run only counts.
     """
     with tracked_run(warehouse, "backfill", dry_run) as run:
         with run.step("fetch"):
@@ -68,7 +68,7 @@ def _requests(landing: Landing, table: str, period: Period | None) -> DataFrame:
 
 def _store(warehouse: Warehouse, rows: DataFrame, keep_existing: bool) -> None:
     if keep_existing:
-        warehouse.features.upsert(rows, replace_hours)
+        warehouse.features.append_new(rows, [*HOUR_KEY, "request_id"])
     else:
         warehouse.features.replace(rows)
 

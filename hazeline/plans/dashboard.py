@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from hazeline.operators.hourly import HourSource, recent_hours
 from hazeline.operators.predictions import chart_points
 from hazeline.operators.serving import aqi_history, dashboard_rows, shown_hours
 from hazeline.period import Period
-from hazeline.plans.runs import HourSource, Run, tracked_run
-from hazeline.storage.scratch import stage
+from hazeline.plans.runs import Run, tracked_run
 from hazeline.storage.warehouse import Warehouse
 
 DEFAULT_MODEL = "gradient_boosting"
@@ -20,15 +20,21 @@ def run_dashboard_refresh(
     hours: HourSource,
     predictions: DataFrame,
     as_of: datetime,
-    model_name: str = DEFAULT_MODEL,
+    model_name: str | None = DEFAULT_MODEL,
+    details: DataFrame | None = None,
 ) -> Run:
-    """Replace each station's dashboard row and its AQI history of the last 90 days."""
+    """Replace each station's dashboard row and its AQI history of the last 90 days.
+
+    ``details`` gives the row's optional columns by station; they are null otherwise.
+    """
     period = Period.ending(as_of, SHOWN_HISTORY_DAYS)
     with tracked_run(warehouse, "dashboard_refresh") as run:
         with run.step("history"):
-            shown = stage(shown_hours(hours(None), period))
-            warehouse.dashboard_history.replace(aqi_history(shown, period))
+            warehouse.dashboard_history.replace(aqi_history(hours(period), period))
         with run.step("summary"):
-            points = chart_points(predictions, model_name)
-            warehouse.dashboard.replace(dashboard_rows(shown, points, period))
+            shown = recent_hours(hours, period, shown_hours)
+            rows = dashboard_rows(shown, chart_points(predictions, model_name), period)
+            if details is not None:
+                rows = rows.join(details, "station_id", "left")
+            warehouse.dashboard.replace(rows)
     return run

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hazeline.columns import VALUES
 from hazeline.functions.aqi import CATEGORY_LIMITS
 from hazeline.operators import distributions, trends
+from hazeline.operators.hourly import HourSource
 from hazeline.period import Period
-from hazeline.plans.runs import HourSource, tracked_run
+from hazeline.plans.runs import tracked_run
 from hazeline.session import side_by_side, union_all
 from hazeline.storage.scratch import stage
 from hazeline.storage.warehouse import Warehouse

@@ -1,24 +1,29 @@
-"""The daily forecast, alone or right after retraining."""
+"""The daily forecast: alone, right after retraining, or replayed for all past nights."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hazeline.functions.aggregates import regression_metrics
 from hazeline.ml.forecast import (
     HORIZON_DAYS,
     daily_forecasts,
     inference_vectors,
     prediction_records,
+    starting_points,
 )
 from hazeline.ml.learners import DAILY_LEARNERS, Learner
 from hazeline.ml.matrix import TRAINING_DAYS
 from hazeline.ml.models import load_models
+from hazeline.operators.hourly import HISTORY_DAYS, HourSource
+from hazeline.operators.predictions import noon_values
+from hazeline.operators.replay import hour_versions, hours_at_origins
 from hazeline.period import utc_now
-from hazeline.plans.runs import HourSource, JobFailed, tracked_run
+from hazeline.plans.runs import JobFailed, tracked_run
 from hazeline.plans.training import run_training
 from hazeline.storage.scratch import stage
-from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
 
 FORECAST_SCHEMA = """
@@ -32,21 +37,28 @@ def run_forecast(
     model_table: DataFrame,
     as_of: datetime,
     horizon: int = HORIZON_DAYS,
-    load: Load | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Forecast every station with every model, append a record per station and return the days."""
+    """Forecast every station with every model, append a record per station and return the days.
+
+    With ``resume``, a station that has a record for ``as_of`` already gets no second one.
+    """
     with tracked_run(warehouse, "forecast") as run:
         with run.step("models"):
             models = load_models(model_table)
             if not models:
                 raise JobFailed("no model is in service")
         with run.step("forecast"):
-            vectors = inference_vectors(hours(None), as_of)
-            days = stage(daily_forecasts(vectors, models, as_of, horizon))
+            vectors = inference_vectors(hours, as_of)
+            days = stage(daily_forecasts(vectors, models, horizon))
             if days.isEmpty():
                 raise JobFailed(f"no station has a reading up to {as_of}")
         with run.step("storage"):
-            warehouse.predictions.append(prediction_records(days, models, as_of, utc_now()), load)
+            records = prediction_records(days, models, as_of, utc_now())
+            if resume:
+                warehouse.predictions.append_new(records, ["station_id", "ts"])
+            else:
+                warehouse.predictions.append(records)
     return days
 
 
@@ -62,6 +74,35 @@ def run_daily(
 
     Run again for the same ``as_of``, it neither trains nor stores anything a second time.
     """
-    load = Load("daily", as_of.isoformat())
-    run_training(warehouse, hours, as_of, days, learners, load)
-    return run_forecast(warehouse, hours, warehouse.models.read(), as_of, horizon, load)
+    run_training(warehouse, hours, as_of, days, learners, resume=True)
+    return run_forecast(warehouse, hours, warehouse.models.read(), as_of, horizon, resume=True)
+
+
+def run_forecast_backtest(
+    warehouse: Warehouse, readings: DataFrame, model_table: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Forecast from every midnight up to ``as_of`` with only the readings received by then.
+
+    Each forecast that has an actual value goes into a report folder, not among the saved records.
+    Returns the errors by station, model and days ahead, beside those of expecting no change.
+    """
+    with tracked_run(warehouse, "forecast_backtest") as run, run.step("report"):
+        versions = stage(hour_versions(readings))
+        history_start = F.col("origin").cast("timestamp_ntz") - timedelta(days=HISTORY_DAYS)
+        known = hours_at_origins(versions, as_of.date())
+        vectors = starting_points(known, F.col("ts") >= history_start)
+        actuals = noon_values(versions.where(F.isnull("replaced_on")))
+        paired = (
+            daily_forecasts(vectors, load_models(model_table))
+            .join(actuals, ["station_id", "for_date"])
+            .withColumn("origin", F.date_sub("for_date", "day_no"))
+        )
+        report = warehouse.report(run.job, run.run_id)
+        run.note(folder=report.folder)
+        pairs = report.table("pairs", paired)
+    actual = F.col("actual")
+    return pairs.groupBy("station_id", "model_name", "day_no").agg(
+        F.count("*").alias("pair_count"),
+        *regression_metrics(actual, F.col("aqi")),
+        F.avg(F.abs(F.col("current_aqi").cast("double") - actual)).alias("baseline_mae"),
+    )

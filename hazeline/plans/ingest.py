@@ -1,41 +1,47 @@
 """Getting readings and poll answers into the feature store."""
 
-from functools import partial
+from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_start
-from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, hourly_series, replace_hours
+from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, hourly_series
 from hazeline.operators.polls import accepted_readings, poll_statuses, resolve_polls
 from hazeline.operators.quality import validate
 from hazeline.operators.reshape import first_row
 from hazeline.plans.runs import JobFailed, Run, tracked_run
-from hazeline.session import side_by_side
+from hazeline.session import side_by_side, union_all
 from hazeline.sources.polls import poll_answers
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import stage
-from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
+from hazeline.streaming.runner import StreamRunner
 
 POLL_TABLES = ("air_polls", "weather_polls", "feed_polls")
+ID_RANGES = 64
 
 
 def load_readings(
     warehouse: Warehouse, readings: DataFrame, stations: DataFrame | None = None
 ) -> None:
-    """Upsert readings by station and hour. The last arrival wins, in whichever load it comes."""
+    """Upsert readings by station and hour. The last arrival wins, in whichever load it comes.
+
+    A reading that was loaded before is skipped, so it can't displace a later poll or backfill.
+    """
     rows = as_feature_rows(hourly_series(readings), stations)
-    warehouse.features.upsert(rows, partial(replace_hours, sequence="reading_id"))
+    warehouse.features.append_new(rows, HOUR_KEY, rising="reading_id")
 
 
-def screen_readings(warehouse: Warehouse, readings: DataFrame, load: Load | None = None) -> None:
-    """Store the complete readings, and quarantine the others with the fields they lack."""
+def screen_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Store new readings if they are complete, and else quarantine them with what they lack."""
     checked = validate(readings)
     tables = {"is_valid": warehouse.valid_readings, "not is_valid": warehouse.rejected_readings}
 
     def store(condition: str) -> None:
-        tables[condition].append(checked.where(condition), load)
+        tables[condition].append_new(checked.where(condition), ["reading_id"])
 
     side_by_side(warehouse.spark, store, tables)
 
@@ -45,46 +51,109 @@ def landed_polls(landing: Landing) -> DataFrame:
     return resolve_polls(poll_answers(*map(landing.read, POLL_TABLES)), landing.read("stations"))
 
 
+def answer_stream(runner: StreamRunner) -> DataFrame:
+    """The parsed answers of all three providers as one stream."""
+    return poll_answers(*map(runner.source, POLL_TABLES))
+
+
+def kept_answers(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+    """All stored answers to ``polls``, read by ranges of ids that rule out most files' rows.
+
+    Ids rise with time. A late answer adds a range of its own instead of widening the others.
+    """
+    poll_id = F.col("poll_id")
+    lowest, highest = polls.agg(F.min(poll_id), F.max(poll_id)).first()
+    cells = polls.groupBy(F.width_bucket(poll_id, F.lit(lowest), F.lit(highest), ID_RANGES))
+    ranges = cells.agg(F.min(poll_id), F.max(poll_id)).collect()
+    in_ranges = reduce(or_, (poll_id.between(low, high) for _, low, high in ranges), F.lit(False))
+    return warehouse.poll_answers.read(in_ranges).join(polls, "poll_id", "left_semi")
+
+
 def polled_hours(polls: DataFrame) -> DataFrame:
     """A feature row for each station and hour, from its last poll with a complete reading."""
     accepted = accepted_readings(polls).withColumn("hour_start", hour_start())
     return as_feature_rows(first_row(accepted, HOUR_KEY, F.desc("poll_id")), stations=None)
 
 
-def log_polls(
-    warehouse: Warehouse, polls: DataFrame, run_id: str, load: Load | None = None
-) -> None:
-    """Append what became of each poll, and why, to the table of poll runs."""
-    warehouse.poll_runs.append(poll_statuses(polls).withColumn("run_id", F.lit(run_id)), load)
+def log_polls(warehouse: Warehouse, polls: DataFrame, run_id: str) -> None:
+    """Record what became of each poll, and why."""
+    warehouse.poll_runs.append(poll_statuses(polls).withColumn("run_id", F.lit(run_id)))
+
+
+def ingest_polls(runner: StreamRunner, run_id: str = "stream") -> Counter:
+    """Take the answer files not seen before into the store, and count what became of their polls.
+
+    The store ends up the same however the answers are batched, and after a stop at any point.
+    """
+    warehouse, tally = runner.warehouse, Counter()
+
+    def handle(batch: DataFrame) -> None:
+        stations = runner.landing.read("stations")
+        arrived = stage(batch.distinct())
+        nothing_earlier = warehouse.poll_answers.is_new()
+        warehouse.poll_answers.append_new(arrived, ["poll_id", "kind"])
+        if nothing_earlier:
+            polls = stage(resolve_polls(arrived, stations))
+            rows = polled_hours(polls)
+        else:
+            polls, rows = _decide_again(warehouse, arrived, stations)
+        steps = (
+            lambda: warehouse.features.append(rows),
+            lambda: log_polls(warehouse, polls, run_id),
+            lambda: tally.update(_tally(polls)),
+        )
+        side_by_side(warehouse.spark, lambda step: step(), steps)
+
+    runner.run("hourly_ingest", answer_stream(runner), handle)
+    return tally
+
+
+def _decide_again(
+    warehouse: Warehouse, arrived: DataFrame, stations: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The polls that answers have ``arrived`` for, and a row for every hour that they touch.
+
+    A late answer can change its poll's reading, move it to another hour or void it. So each such
+    hour is decided again among all its polls, and one that has none left gets a withdrawal.
+    """
+    answers, hour_key = warehouse.poll_answers, list(HOUR_KEY)
+    answered_in = {"hour_start": hour_start("fetched_at")}
+    touched = kept_answers(warehouse, arrived).withColumns(answered_in).groupBy(*hour_key)
+    hours = stage(touched.agg(*(F.max(name).alias(name) for name in ("poll_id", "fetched_at"))))
+    same_days = answers.read(answers.partitions_of(hours)).withColumns(answered_in)
+    rivals = stage(same_days.join(hours, hour_key, "left_semi").select("poll_id"))
+    polls = stage(resolve_polls(kept_answers(warehouse, rivals), stations))
+    winners = polled_hours(polls).join(hours, hour_key, "left_semi")
+    withdrawals = hours.join(winners, hour_key, "left_anti")
+    return polls.join(arrived, "poll_id", "left_semi"), union_all([winners, withdrawals])
 
 
 def run_hourly_ingest(warehouse: Warehouse, landing: Landing, dry_run: bool = False) -> Run:
-    """Turn the landed poll answers into feature rows and upsert them; a dry run stores nothing.
+    """Turn newly landed poll answers into feature rows and upsert them.
 
-    Failed polls and rejected readings are logged. The job fails only if no reading is left.
+    Failed polls and rejected readings are logged. The job fails only if there were polls and none
+    gave a complete reading. A dry run counts all landed polls and stores nothing.
     """
     with tracked_run(warehouse, "hourly_ingest", dry_run) as run:
         with run.step("fetch"):
-            polls = stage(landed_polls(landing))
-            tally = _tally(poll_statuses(polls))
-            run.note(**tally)
-            if not dry_run:
-                log_polls(warehouse, polls, run.run_id)
-            if tally["failed_polls"] == tally["polls"]:
+            if dry_run:
+                tally = _tally(landed_polls(landing))
+            else:
+                tally = ingest_polls(StreamRunner(warehouse, landing), run.run_id)
+            run.note(**{"polls": 0, **tally})
+            if tally["failed_polls"] == tally["polls"] > 0:
                 raise JobFailed("no poll gave a reading")
         with run.step("engineering"):
-            if not tally["accepted_readings"]:
+            if tally["polls"] and not tally["accepted_readings"]:
                 raise JobFailed("every reading lacks a required value")
-            rows = polled_hours(polls)
         if not dry_run:
             with run.step("storage"):
-                warehouse.features.upsert(rows, partial(replace_hours, sequence="poll_id"))
                 run.note(total_records=warehouse.features.read().count())
     return run
 
 
-def _tally(statuses: DataFrame) -> dict[str, int]:
-    counts = statuses.agg(
+def _tally(polls: DataFrame) -> dict[str, int]:
+    counts = poll_statuses(polls).agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("fetch_step") == "FAILED").alias("failed_polls"),
         F.count_if(F.col("engineering_step") == "FAILED").alias("rejected_readings"),

@@ -1,23 +1,18 @@
 """The record that every run of a job leaves, whether it succeeds or not."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
-
-from hazeline.period import Period, utc_now
+from hazeline.period import utc_now
 from hazeline.session import small_frame
+from hazeline.storage.table import timed_id
 from hazeline.storage.warehouse import Warehouse
 
 log = logging.getLogger("hazeline")
 
-# Gives the hourly series of a period, or all of it for None, as ``Warehouse.stored_hours`` does.
-HourSource = Callable[[Period | None], DataFrame]
-
 
 class JobFailed(RuntimeError):
     """A job found too little in its input to do its work."""
@@ -28,7 +23,7 @@ class Run:
     """The status of one run. Run ids sort by time."""
 
     job: str
-    run_id: str = field(default_factory=lambda: f"{utc_now():%Y%m%d_%H%M%S_%f}_{uuid4().hex[:6]}")
+    run_id: str = field(default_factory=timed_id)
     started_at: datetime = field(default_factory=utc_now)
     finished_at: datetime | None = None
     success: bool = False
@@ -37,11 +32,19 @@ class Run:
     error: str | None = None
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Record whether the enclosed work succeeds."""
+    def step(self, name: str, warn_on: type[Exception] | tuple = ()) -> Iterator[None]:
+        """Record whether the enclosed work succeeds. Errors in ``warn_on`` don't end the run."""
         self.steps[name] = "FAILED"
-        yield
-        self.steps[name] = "SUCCESS"
+        try:
+            yield
+            self.steps[name] = "SUCCESS"
+        except warn_on as error:
+            self.warn(name, str(error))
+
+    def warn(self, step: str, reason: str) -> None:
+        """Record that a step gave cause for concern."""
+        self.steps[step], self.facts[f"{step}_warning"] = "WARNING", reason
+        log.warning("%s, %s: %s", self.job, step, reason)
 
     def note(self, **facts: object) -> None:
         """Record counts and other findings."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.ml.ridge import station_backtests
-from hazeline.operators.registry import MODEL_KEY, registry_entries, run_history
+from hazeline.operators.registry import MODEL_KEY, RUN_KEY, registry_entries, run_history
 from hazeline.storage.warehouse import Warehouse
 
 
@@ -13,18 +13,19 @@ def register_versions(warehouse: Warehouse, versions: DataFrame) -> None:
 
     Entries are derived from the archive, so a repeated or half-done load changes no count.
     """
-    archive = warehouse.station_archive
-    archive.append_new(versions, ["version_id"])
-    touched = versions.select(*MODEL_KEY).distinct()
-    entries = registry_entries(archive.read()).join(touched, MODEL_KEY)
-    warehouse.station_registry.upsert(
-        entries, lambda stored, fresh: stored.join(fresh, MODEL_KEY, "left_anti").unionByName(fresh)
-    )
+    warehouse.station_registry.append(registry_entries(_archived(warehouse, versions, MODEL_KEY)))
 
 
 def record_runs(warehouse: Warehouse, versions: DataFrame) -> None:
-    """Append a history record for each finished training run that has none yet."""
-    warehouse.station_runs.append_new(run_history(versions), ["station_id", "run_id"])
+    """Archive the versions and record each of their training runs anew, late saves included."""
+    warehouse.station_runs.append(run_history(_archived(warehouse, versions, RUN_KEY)))
+
+
+def _archived(warehouse: Warehouse, versions: DataFrame, key: list[str]) -> DataFrame:
+    """Archive what is new in ``versions``; return all versions that share a ``key`` with them."""
+    archive = warehouse.station_archive
+    archive.append_new(versions, ["version_id"])
+    return archive.read().join(versions.select(*key).distinct(), key, "left_semi")
 
 
 def backtest_stations(warehouse: Warehouse, matrix: DataFrame) -> DataFrame:

@@ -7,31 +7,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazeline.columns import FEATURES, METRICS
-from hazeline.functions.times import version_stamp
+from hazeline.columns import FEATURES, METRICS, WEATHER
+from hazeline.functions.times import instant, version_stamp
 from hazeline.ml.examples import Examples
 from hazeline.ml.learners import DAILY_LEARNERS, Learner
 from hazeline.ml.matrix import (
+    FEW_SAMPLE_ROWS,
     ROW_KEY,
     TRAINING_DAYS,
     feature_validity,
     fill_matrix,
     split_at_random,
     split_by_time,
+    training_checks,
     training_side,
     unfilled_matrix,
 )
 from hazeline.ml.models import Model, Regressor, load_models
+from hazeline.ml.ridge import Ridge
 from hazeline.ml.scaling import NoTrainingRows, Scaler, measure
 from hazeline.ml.scoring import errors, score
 from hazeline.ml.shapley import feature_rank
-from hazeline.operators.hourly import MIN_TRAINING_ROWS
-from hazeline.operators.reshape import first_row
+from hazeline.operators.hourly import MIN_TRAINING_ROWS, HourSource
 from hazeline.period import Period, utc_now
-from hazeline.plans.runs import HourSource, JobFailed, Run, tracked_run
+from hazeline.plans.runs import JobFailed, Run, tracked_run
 from hazeline.session import side_by_side, small_frame
 from hazeline.storage.scratch import stage
-from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
 
 # Adds the column ``side`` to a matrix.
@@ -46,6 +47,9 @@ def fit_models(
         examples = Examples.of(split, features)
     except NoTrainingRows:
         return []
+    # A ridge regression takes one pass and draws no sample, so any order of rows will do for it.
+    if not all(isinstance(learner, Ridge) for learner in learners):
+        examples = examples.shuffled()
     return side_by_side(split.sparkSession, lambda learner: learner.fit(examples), learners)
 
 
@@ -55,39 +59,54 @@ def run_training(
     as_of: datetime,
     days: int = TRAINING_DAYS,
     learners: Sequence[Learner] = DAILY_LEARNERS,
-    load: Load | None = None,
+    resume: bool = False,
     splitter: Splitter = split_at_random,
 ) -> Run:
     """Train on the last ``days`` days, archive the models and put them in service, one as the best.
 
     A random split tests on neighbours of the training hours; ``split_by_time`` is the harder test.
-    A run that repeats the ``load`` of a stopped one goes on with the versions already archived.
+    With ``resume``, versions that an earlier run has archived for ``as_of`` aren't trained again.
     """
     with tracked_run(warehouse, "training") as run:
-        if not warehouse.model_versions.has(load):
+        if not resume or _best_versions(warehouse, as_of).isEmpty():
             with run.step("data_check"):
-                stored = hours(None).count()
-                run.note(total_records=stored)
+                recent = stage(hours(Period.ending(as_of, days)).select(*ROW_KEY, "aqi", *WEATHER))
+                run.note(training_records=(stored := recent.count()))
+                # Older hours matter only if the period alone is short.
+                if stored < MIN_TRAINING_ROWS:
+                    stored = hours(None).count()
                 if stored < MIN_TRAINING_ROWS:
                     raise JobFailed(f"{stored} hours are stored, {MIN_TRAINING_ROWS} are needed")
             with run.step("data_fetch"):
-                unfilled = stage(unfilled_matrix(hours(Period.ending(as_of, days))))
+                unfilled = stage(unfilled_matrix(recent))
                 selected = feature_validity(unfilled).where("selected").collect()
                 features = sorted((row.feature for row in selected), key=FEATURES.index)
                 split = splitter(fill_matrix(unfilled))
+            if (samples := selected[0].row_count) < FEW_SAMPLE_ROWS:
+                run.warn("sample_check", f"only {samples} rows to learn from")
             with run.step("training"):
                 models = fit_models(split, learners, features)
                 if not models:
                     raise JobFailed(f"the last {days} days give no training rows")
                 results = _results(score(split, models))
-                _archive(warehouse, _with_best_flagged(models, results), results, load)
+                _archive(warehouse, _with_best_flagged(models, results), results, as_of)
         with run.step("registration"):
-            versions = _register_newest(warehouse, load)
-        with run.step("verification"):
+            versions = _register(warehouse, as_of)
+        with run.step("verification", warn_on=Exception):
             _verify(warehouse, versions, run)
     return run
 
 
+def record_training_checks(
+    warehouse: Warehouse, hours: DataFrame, stations: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Append and return, for each station, how the checks before training turn out."""
+    with tracked_run(warehouse, "training_checks") as run, run.step("checks"):
+        checks = training_checks(hours, stations, Period.ending(as_of, TRAINING_DAYS))
+        warehouse.training_checks.append(checks.withColumn("run_id", F.lit(run.run_id)))
+    return warehouse.training_checks.read().where(F.col("run_id") == run.run_id).drop("run_id")
+
+
 def train_candidate(warehouse: Warehouse, matrix: DataFrame, learner: Learner) -> DataFrame:
     """Train one model without putting it in service, and return its prediction for every row.
 
@@ -164,7 +183,7 @@ def _archive(
     warehouse: Warehouse,
     models: Sequence[Model],
     results: Mapping[str, dict],
-    load: Load | None = None,
+    as_of: datetime | None = None,
 ) -> None:
     trained_at = utc_now()
     rows = [
@@ -173,34 +192,36 @@ def _archive(
             **results[model.name],
             "metrics": results[model.name] | {"model_display_name": model.display_name},
             "trained_at": trained_at,
+            "as_of": as_of,
+            "save_no": save_no,
         }
-        for model in models
+        for save_no, model in enumerate(models)
     ]
     archive = warehouse.model_versions
     versions = small_frame(warehouse.spark, archive.schema, rows)
-    archive.append(versions.withColumn("model_version", version_stamp("trained_at")), load)
+    archive.append(versions.withColumn("model_version", version_stamp("trained_at")))
 
 
-def _register_newest(warehouse: Warehouse, load: Load | None) -> list[Row]:
-    """Put the last training's versions in service and into the history; return their keys."""
-    archive = warehouse.model_versions.read()
-    # Candidates share the archive, but none of them is ever flagged as the best.
-    last_training = archive.where("is_best").select(F.max("trained_at")).scalar()
-    newest = archive.where(F.col("trained_at") == last_training)
+def _best_versions(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The best version of every finished training for ``as_of``. Candidates are never the best."""
+    return warehouse.model_versions.read().where(
+        F.col("is_best") & (F.col("as_of") == instant(as_of))
+    )
+
+
+def _register(warehouse: Warehouse, as_of: datetime) -> list[Row]:
+    """Put the last training for ``as_of`` in service and into the history; return its versions."""
+    last_training = _best_versions(warehouse, as_of).select(F.max("trained_at")).scalar()
+    newest = warehouse.model_versions.read().where(F.col("trained_at") == last_training)
     record = newest.groupBy("trained_at").agg(
         F.map_from_entries(F.collect_list(F.struct("model_name", "metrics"))).alias("models"),
         F.max(F.when(F.col("is_best"), F.col("model_name"))).alias("best_model"),
     )
-    warehouse.training_runs.append(record, load)
-    warehouse.models.upsert(newest, _replace_models, load)
+    warehouse.training_runs.append(record)
+    warehouse.models.append_new(newest, ["model_name", "trained_at"])
     return newest.select("model_name", "trained_at").collect()
 
 
-def _replace_models(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_best", F.lit(False)).unionByName(incoming)
-    return first_row(both, ["model_name"], F.desc("trained_at"))
-
-
 def _verify(warehouse: Warehouse, versions: Sequence[Row], run: Run) -> None:
     registry = warehouse.models.read()
     if not set(versions) <= set(registry.select("model_name", "trained_at").collect()):

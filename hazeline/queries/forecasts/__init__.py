@@ -9,16 +9,23 @@ from hazeline.operators import predictions, serving
 from hazeline.operators.quality import with_category
 from hazeline.period import Period
 from hazeline.plans.dashboard import DEFAULT_MODEL, SHOWN_HISTORY_DAYS, run_dashboard_refresh
-from hazeline.plans.forecasting import FORECAST_SCHEMA, run_daily, run_forecast
+from hazeline.plans.forecasting import (
+    FORECAST_SCHEMA,
+    run_daily,
+    run_forecast,
+    run_forecast_backtest,
+)
 from hazeline.plans.runs import JobFailed
+from hazeline.plans.serving import run_serving
 from hazeline.queries import inputs
 from hazeline.queries.inputs import AS_OF
 from hazeline.session import small_frame
+from hazeline.sources.tables import Landing
 
 
 def inference_vector(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's current conditions and recent AQI history, where its forecast starts."""
-    return inference_vectors(inputs.hours(spark, folder), as_of)
+    return inference_vectors(inputs.hour_source(spark, folder), as_of).drop("origin")
 
 
 def daily_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,8 +52,14 @@ def retrain_and_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_
 
 def forecast_on_demand(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Three days from current conditions alone, with drifting weather and a weekend discount."""
-    models = inputs.served_models(spark, folder)
-    return on_demand_forecasts(inference_vector(spark, folder, as_of), models, as_of)
+    vectors = inference_vectors(inputs.hour_source(spark, folder), as_of)
+    return on_demand_forecasts(vectors, inputs.served_models(spark, folder), as_of)
+
+
+def forecast_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each served model's errors by station and days ahead, had it forecast on every past night."""
+    readings, models = inputs.readings(spark, folder), inputs.table(spark, folder, "served_models")
+    return run_forecast_backtest(inputs.scratch_warehouse(spark), readings, models, as_of)
 
 
 def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,4 +109,12 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     """Refresh the dashboard and return each station's current air, forecast and 90-day figures."""
     warehouse, records = inputs.scratch_warehouse(spark), inputs.table(spark, folder, "predictions")
     run_dashboard_refresh(warehouse, inputs.hour_source(spark, folder), records, as_of)
+    categories = (f"category_{day}" for day in serving.SHOWN_DAYS)
+    return warehouse.dashboard.read().drop("stored_hours", "model_name", *categories)
+
+
+def landing_to_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Fill one store from readings, history and polls, forecast, and show the best model's days."""
+    warehouse, landing = inputs.scratch_warehouse(spark), Landing(spark, folder)
+    run_serving(warehouse, landing, landing.read("served_models"), as_of)
     return warehouse.dashboard.read()

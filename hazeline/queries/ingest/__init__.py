@@ -1,7 +1,7 @@
 """From poll answers and readings to the hourly store."""
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,9 +91,13 @@ def feature_range_read(
     return inputs.hours(spark, folder, period).select("station_id", "ts", *VALUES)
 
 
-def latest_features(spark: SparkSession, folder: str, count: int = 1) -> DataFrame:
-    """Each station's newest stored hours as feature rows, complete or not."""
-    latest = hourly.latest_hours(inputs.hours(spark, folder), count)
+def latest_features(
+    spark: SparkSession, folder: str, count: int = 1, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each station's newest stored hours as feature rows; ``as_of`` says where to look first."""
+    lately = Period(as_of - timedelta(days=hourly.HISTORY_DAYS, hours=count), datetime.max)
+    recent = hourly.recent_hours(inputs.hour_source(spark, folder), lately, at_least=count)
+    latest = hourly.latest_hours(recent, count)
     rows = hourly.as_feature_rows(latest, inputs.table(spark, folder, "stations"))
     return rows.select("station_id", "rank_no", "ts", *FEATURE_ROW)
 

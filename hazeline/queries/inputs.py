@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.ml.matrix import TRAINING_DAYS, training_matrix
 from hazeline.ml.models import Model, load_models
-from hazeline.operators.hourly import hourly_series
+from hazeline.operators.hourly import HourSource, hourly_series
 from hazeline.period import Period
-from hazeline.plans.runs import HourSource
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import scratch_folder
 from hazeline.storage.warehouse import Warehouse

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.columns import FEATURE_ROW
 from hazeline.operators.hourly import HOUR_KEY
+from hazeline.plans.ingest import ingest_polls
 from hazeline.queries import inputs
 from hazeline.sources.tables import Landing
 from hazeline.storage.warehouse import Warehouse
@@ -21,7 +22,7 @@ def _after(stream: Callable[[StreamRunner], None], spark: SparkSession, folder:
 
 def hourly_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feature store that the streams of poll answers build up."""
-    store = _after(polls.ingest_polls, spark, folder).features
+    store = _after(ingest_polls, spark, folder).features
     return store.read().select(*HOUR_KEY, "ts", "poll_id", *FEATURE_ROW)
 
 

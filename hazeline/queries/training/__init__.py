@@ -1,12 +1,12 @@
 """Training and judging models. Each ``train_*`` query returns a prediction for every matrix row."""
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.ml.boosting import AdaBoost, StochasticBoosting
-from hazeline.ml.learners import Learner
+from hazeline.ml.boosting import AdaBoost
+from hazeline.ml.learners import LARGE_BOOSTING, Learner
 from hazeline.ml.matrix import ROW_KEY
 from hazeline.ml.network import NeuralNetwork
 from hazeline.ml.ridge import Ridge
@@ -14,9 +14,15 @@ from hazeline.ml.scoring import score
 from hazeline.ml.trees import GradientBoosting, RandomForest
 from hazeline.operators import series
 from hazeline.plans.model_reports import run_model_review, run_model_study
+from hazeline.plans.registry import version_overview
 from hazeline.plans.runs import JobFailed
 from hazeline.plans.station_models import backtest_stations
-from hazeline.plans.training import registry_summary, run_training, train_candidate
+from hazeline.plans.training import (
+    record_training_checks,
+    registry_summary,
+    run_training,
+    train_candidate,
+)
 from hazeline.queries import inputs
 from hazeline.queries.inputs import AS_OF
 
@@ -43,7 +49,7 @@ def train_ridge(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
 
 def train_boosting_large(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """500 gradient-boosted trees of depth 7, each on a random 80% of the rows."""
-    return _train(spark, folder, as_of, StochasticBoosting())
+    return _train(spark, folder, as_of, LARGE_BOOSTING)
 
 
 def train_adaboost(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,6 +70,23 @@ def daily_training(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return registry_summary(warehouse)
 
 
+def trained_model_registry(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Train on two successive nights, then list all versions with history, menu and best model."""
+    warehouse = inputs.scratch_warehouse(spark)
+    for night in (as_of - timedelta(days=1), as_of):
+        with suppress(JobFailed):
+            run_training(warehouse, inputs.hour_source(spark, folder), night)
+    return version_overview(warehouse)
+
+
+def training_check_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For every station, which checks before training succeed, fail or warn of too few rows."""
+    known = inputs.table(spark, folder, "stations").select("station_id")
+    stations = known.union(inputs.readings(spark, folder).select("station_id"))
+    hours = inputs.hours(spark, folder)
+    return record_training_checks(inputs.scratch_warehouse(spark), hours, stations, as_of)
+
+
 def extra_model_study(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Train the network, the large boosting and AdaBoost; compare errors and local importances."""
     return run_model_study(inputs.scratch_warehouse(spark), inputs.matrix(spark, folder, as_of))

@@ -13,38 +13,18 @@ class Location:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest matching name in this folder, found without fetching the others."""
-        in_order = self._system.globStatus(self._path.suffix(f"/{pattern}"))
-        return in_order[-1].getPath().getName() if in_order else None
-
-    def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
-
 
 class TemporaryFolder(Location):
     """A newly made, uniquely named folder that lasts until the application ends at the latest."""

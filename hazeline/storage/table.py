@@ -1,174 +1,111 @@
-"""Parquet tables that a stopped job can't leave half written.
+"""Partitioned Parquet tables that are only ever added to.
 
-Spark writes every load into a new folder. A small numbered JSON file then lists the folders that
-make up the table, and readers follow the newest list. Nothing is overwritten or deleted, so a
-job can read and replace a table in one plan and can be run again after a stop at any point.
-A table takes one writer at a time.
+Every write goes to a partition folder of its own, ``edition=E/load_id=L``, so jobs can write at the
+same time and a stopped one harms nothing. ``spark.read.parquet`` on the table's folder gives all
+rows ever written. An upsert is an append, of which a reader picks the latest row per key.
+Replacing a table starts a new edition; a retention policy may remove the older ones.
 """
 
-from __future__ import annotations
-
-import json
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.operators.reshape import first_row
+from hazeline.period import utc_now
 from hazeline.session import small_frame
 from hazeline.storage.files import Location
 from hazeline.storage.scratch import stage
 
-DAY_FOLDER = "on_date"
-
-
-class Load(NamedTuple):
-    """Names one write, such as a stream and its batch. A writer's last load isn't applied twice."""
+# Picks the rows that count among all that were written, which have a ``load_id``.
+Resolver = Callable[[DataFrame], DataFrame]
 
-    writer: str
-    mark: str
 
+def timed_id() -> str:
+    """A unique name; such names sort by time."""
+    return f"{utc_now():%Y%m%d_%H%M%S_%f}_{uuid4().hex[:6]}"
 
-@dataclass
-class _Contents:
-    version: int = 0
-    day_by_folder: dict[str, str | None] = field(default_factory=dict)
-    last_loads: dict[str, str] = field(default_factory=dict)
 
-    def folders(self, days: Iterable[date] | None) -> list[str]:
-        if days is None:
-            return list(self.day_by_folder)
-        wanted = {day.isoformat() for day in days}
-        return [folder for folder, day in self.day_by_folder.items() if day in wanted]
+def latest_per(*keys: str) -> Resolver:
+    """The rule that a later row replaces an earlier one with the same ``keys``."""
+    return lambda written: first_row(written, keys, F.desc("load_id"))
 
 
+@dataclass(frozen=True)
 class Table:
-    """A table with a fixed schema, optionally partitioned by the date of column ``dated_by``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.dated_by = dated_by
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The table as it is now, or the given days of it. Later writes don't change the frame."""
-        folders = [f"{self.path}/{folder}" for folder in self._contents().folders(days)]
-        if not folders:
-            return small_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def has(self, load: Load | None) -> bool:
-        """Whether ``load`` is the last one that its writer completed."""
-        return load is not None and self._contents().last_loads.get(load.writer) == load.mark
+    """A table with a fixed schema. ``partitions`` derives further folder levels, by SQL."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    resolve: Resolver | None = None
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows that count, in all or some partitions. Later writes don't change the frame."""
+        rows = self.written(where)
+        return (self.resolve(rows) if self.resolve else rows).select(*self.schema.names)
+
+    def written(self, where: Column | None = None) -> DataFrame:
+        """All rows of the current edition, outdated ones included, with their ``load_id``."""
+        folder_levels = ", ".join(f"{name} string" for name in ("load_id", *self.partitions))
+        schema = StructType([*self.schema, *StructType.fromDDL(folder_levels)])
+        if self.is_new():
+            return small_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(self._edition())
+        return rows if where is None else rows.where(where)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._contents().day_by_folder
+        return not Location(self.spark, self._edition()).exists()
 
-    def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The partitions into which ``rows`` fall; None if the table isn't partitioned."""
-        if self.dated_by is None:
-            return None
-        return [day for (day,) in rows.select(F.to_date(self.dated_by)).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """The condition for the partitions that ``rows`` fall into."""
+        condition = F.lit(True)
+        for name, rule in self.partitions.items():
+            values = rows.select(F.expr(rule).cast("string")).distinct().collect()
+            condition &= F.col(name).isin([value for (value,) in values])
+        return condition
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self.replace(rows, days=[], load=load)
+        self._write(rows, f"{self._edition()}/load_id={timed_id()}")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that the table lacks. Nulls in keys equal each other.
+    def append_new(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> None:
+        """Add the rows whose ``keys`` were never written, so that a load can be repeated.
 
-        In a partitioned table, rows with one key must fall on one day.
+        With ``rising``, a row is also new if it exceeds all earlier ones of its key in that column.
+        Nulls in keys equal each other, and rows with one key must fall into one partition.
         """
-        rows = rows.to(self.schema).dropDuplicates(list(keys))
         if not self.is_new():
-            rows = stage(rows)
-            stored = self.read(self.days_of(rows))
-            rows = rows.join(stored, [rows[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
+            rows = stage(rows.to(self.schema))
+            known = self.written(self.partitions_of(rows))
+            covered = [rows[key].eqNullSafe(known[key]) for key in keys]
+            if rising:
+                covered.append(rows[rising] <= known[rising])
+            rows = rows.join(known, covered, "left_anti")
         self.append(rows)
 
-    def replace(
-        self, rows: DataFrame, days: Iterable[date] | None = None, load: Load | None = None
-    ) -> None:
-        """Put ``rows`` in place of the whole table, or in place of the given days."""
-        if self.has(load):
-            return
-        contents = self._contents()
-        for folder in contents.folders(days):
-            del contents.day_by_folder[folder]
-        contents.version += 1
-        contents.day_by_folder |= self._write(rows, f"{contents.version:08d}-{uuid4().hex[:8]}")
-        if load:
-            contents.last_loads[load.writer] = load.mark
-        listing = self._at(f"contents/{contents.version:08d}.json")
-        listing.publish_text(json.dumps(asdict(contents)))
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> None:
-        """Store ``merge(stored, rows)``, rewriting only the days that ``rows`` touch.
-
-        ``rows`` must hold each key once, because a first load is stored as it is.
-        """
-        if self.has(load):
-            return
-        if self.is_new():
-            self.replace(rows, load=load)
-            return
-        rows = stage(rows.to(self.schema))
-        days = self.days_of(rows)
-        self.replace(merge(self.read(days), rows), days, load)
-
-    def compact(self) -> None:
-        """Rewrite the days, or the unpartitioned table, that appends have spread over folders."""
-        folders_per_day = Counter(self._contents().day_by_folder.values())
-        spread = [day for day, folders in folders_per_day.items() if folders > 1]
-        if spread and self.dated_by:
-            days = list(map(date.fromisoformat, spread))
-            self.replace(self.read(days), days)
-        elif spread:
-            self.replace(self.read().hint("rebalance"))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention policy to remove."""
-        contents = self._contents()
-        used = {folder.split("/")[0] for folder in contents.day_by_folder}
-        in_progress = f"{contents.version + 1:08d}"
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name not in used and name < in_progress]
-
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str | None]:
+    def replace(self, rows: DataFrame) -> None:
+        """Start a new edition with ``rows``. It counts once Spark has marked it as complete."""
+        name = timed_id()
+        self._write(rows, f"{self.path}/edition={name}/load_id={name}")
+
+    def _edition(self) -> str:
+        for name in reversed(Location(self.spark, self.path).names()):
+            first_load = f"{self.path}/{name}/load_id={name.removeprefix('edition=')}"
+            if Location(self.spark, f"{first_load}/_SUCCESS").exists():
+                return f"{self.path}/{name}"
+        return f"{self.path}/edition=0"
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.to(self.schema)
-        if self.dated_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {folder: None}
-        # Rebalancing gives each day few files and still spreads a large day over many tasks.
-        (
-            rows.withColumn(DAY_FOLDER, F.to_date(self.dated_by))
-            .hint("rebalance", DAY_FOLDER)
-            .write.partitionBy(DAY_FOLDER)
-            .parquet(f"{self.path}/{folder}")
-        )
-        return {
-            f"{folder}/{name}": name.removeprefix(f"{DAY_FOLDER}=")
-            for name in self._at(folder).names()
-            if name.startswith(DAY_FOLDER)
-        }
-
-    def _contents(self) -> _Contents:
-        newest = self._at("contents").last_name("*.json")
-        if newest is None:
-            return _Contents()
-        return _Contents(**json.loads(self._at(f"contents/{newest}").read_text()))
-
-    def _at(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        if self.partitions:
+            # Rebalancing gives a partition few files and still spreads a large one over many tasks.
+            derived = {name: F.expr(rule) for name, rule in self.partitions.items()}
+            rows = rows.withColumns(derived).hint("rebalance", *derived)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partitions).parquet(folder)

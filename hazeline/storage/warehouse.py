@@ -3,18 +3,26 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeline.columns import CALENDAR, COORDINATES, MEASURES, METRICS, WEATHER, typed
+from hazeline.operators.hourly import current_hours, merged_arrivals, other_stations
+from hazeline.operators.registry import MODEL_KEY, RUN_KEY, models_in_service
 from hazeline.period import Period
 from hazeline.sources.tables import FORECAST_DAYS, SCALER, SCHEMAS
-from hazeline.storage.table import Table
+from hazeline.storage.table import Resolver, Table, latest_per
 
 _VALUES = f"aqi int, {typed(MEASURES, 'double')}"
 _WEATHER = typed(WEATHER, "double")
 _COORDINATES = typed(COORDINATES, "double")
 _METRICS = typed(METRICS, "double")
 _HOUR = "station_id bigint, hour_start timestamp_ntz, ts timestamp_ntz, reading_id bigint"
-_MODEL = f"{SCHEMAS['served_models']}, model_version string, train_rows bigint, test_rows bigint"
+_MODEL = f"""
+    {SCHEMAS["served_models"]}, model_version string, train_rows bigint, test_rows bigint,
+    as_of timestamp_ntz, save_no int"""
+_SAVED_DAYS = FORECAST_DAYS.replace("aqi double", "aqi double, category string")
+_SAVED_RECORD = SCHEMAS["predictions"].replace(FORECAST_DAYS, _SAVED_DAYS)
 
 STATION_MODEL = f"""
     station_id bigint, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double,
@@ -25,15 +33,15 @@ STATION_MODEL = f"""
 class _Stored:
     """Declares a table, kept in the folder that is named like the attribute."""
 
-    def __init__(self, schema: str, dated_by: str | None = None):
-        self._schema, self._dated_by = schema, dated_by
+    def __init__(self, schema: str, resolve: Resolver | None = None, **partitions: str):
+        self._schema, self._resolve, self._partitions = schema, resolve, partitions
 
     def __set_name__(self, owner: type, name: str) -> None:
         self._name = name
 
     def __get__(self, warehouse: "Warehouse", owner: type) -> Table:
-        path = f"{warehouse.root}/{self._name}"
-        return Table(warehouse.spark, path, self._schema, self._dated_by)
+        path, schema = f"{warehouse.root}/{self._name}", StructType.fromDDL(self._schema)
+        return Table(warehouse.spark, path, schema, self._partitions, self._resolve)
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,8 @@ class Warehouse:
     features = _Stored(
         f"""{_HOUR}, poll_id bigint, request_id bigint, obs_date date, {typed(CALENDAR, "int")},
         {_VALUES}, {_COORDINATES}""",
-        dated_by="hour_start",
+        current_hours,
+        on_date="to_date(hour_start)",
     )
     valid_readings = _Stored(SCHEMAS["readings"])
     rejected_readings = _Stored(f"{SCHEMAS['readings']}, missing_fields array<string>")
@@ -73,15 +82,22 @@ class Warehouse:
     )
     poll_runs = _Stored(
         """poll_id bigint, station_id bigint, started_at timestamp_ntz, fetch_step string,
-        engineering_step string, missing_fields array<string>, success boolean, run_id string"""
+        engineering_step string, missing_fields array<string>, success boolean, run_id string""",
+        latest_per("poll_id"),
+    )
+    training_checks = _Stored(
+        """station_id bigint, total_records bigint, training_records bigint, sample_rows bigint,
+        data_check string, data_fetch string, sample_check string, success boolean, message string,
+        run_id string"""
     )
 
     # The network-wide models: those in service, all versions, and a record per training run.
-    models = _Stored(_MODEL)
+    models = _Stored(_MODEL, models_in_service)
     model_versions = _Stored(_MODEL)
     training_runs = _Stored(
         f"""trained_at timestamp_ntz, best_model string,
-        models map<string, struct<{_METRICS}, model_display_name string>>"""
+        models map<string, struct<{_METRICS}, model_display_name string>>""",
+        latest_per("trained_at"),
     )
     scalers = _Stored(f"fitted_at timestamp_ntz, {SCALER}")
 
@@ -91,60 +107,68 @@ class Warehouse:
     station_registry = _Stored(
         f"""station_id bigint, model_name string, version_id bigint, trained_at timestamp_ntz,
         model_version string, is_best boolean, feature_names array<string>, {_METRICS},
-        version_count bigint, first_version_id bigint"""
+        version_count bigint, first_version_id bigint""",
+        latest_per(*MODEL_KEY),
     )
     station_runs = _Stored(
         f"""station_id bigint, run_id bigint, run_ts timestamp_ntz, model_count int,
-        models array<struct<model_name string, {_METRICS}>>, best_model string"""
+        models array<struct<model_name string, {_METRICS}>>, best_model string""",
+        latest_per(*RUN_KEY),
     )
 
     # What is served.
-    predictions = _Stored(f"{SCHEMAS['predictions']}, predictions {FORECAST_DAYS}")
+    predictions = _Stored(f"{_SAVED_RECORD}, predictions {_SAVED_DAYS}")
     alerts = _Stored(
         """poll_id bigint, reading_id bigint, station_id bigint, ts timestamp_ntz,
         alert_level string, aqi int, message string"""
     )
     alert_totals = _Stored("station_id bigint, total_alerts bigint, last_alert timestamp_ntz")
     dashboard = _Stored(
-        """station_id bigint, current_ts timestamp_ntz, current_aqi int, category string,
-        color string, pm25 double, pm10 double, o3 double, no2 double, humidity double,
-        record_count bigint, first_date date, last_date date, mean_aqi double, min_aqi int,
-        max_aqi int, std_aqi double, forecast_1 double, forecast_2 double, forecast_3 double"""
+        """station_id bigint, stored_hours bigint, current_ts timestamp_ntz, current_aqi int,
+        category string, color string, pm25 double, pm10 double, o3 double, no2 double,
+        humidity double, record_count bigint, first_date date, last_date date, mean_aqi double,
+        min_aqi int, max_aqi int, std_aqi double, model_name string, forecast_1 double,
+        forecast_2 double, forecast_3 double, category_1 string, category_2 string,
+        category_3 string"""
     )
     dashboard_history = _Stored("station_id bigint, ts timestamp_ntz, aqi int")
 
     # What the streams have seen. Late data counts at any age, so this isn't kept in a state store.
-    hourly_arrivals = _Stored(f"{_HOUR}, {_VALUES}, arrivals bigint", dated_by="hour_start")
-    distinct_readings = _Stored(f"station_id bigint, ts timestamp_ntz, {_VALUES}", dated_by="ts")
+    hourly_arrivals = _Stored(
+        f"{_HOUR}, {_VALUES}, arrivals bigint", merged_arrivals, on_date="to_date(hour_start)"
+    )
+    distinct_readings = _Stored(
+        f"station_id bigint, ts timestamp_ntz, {_VALUES}", on_date="to_date(ts)"
+    )
     poll_answers = _Stored(
         f"""poll_id bigint, kind string, station_id bigint, fetched_at timestamp_ntz,
         usable boolean, {_VALUES}, station_name string, {_COORDINATES}""",
-        dated_by="fetched_at",
+        on_date="to_date(fetched_at)",
     )
     grid_answers = _Stored(
         f"""poll_id bigint, kind string, station_id bigint, ts timestamp_ntz, us_aqi double,
         pm25 double, {_WEATHER}""",
-        dated_by="ts",
+        on_date="to_date(ts)",
     )
     grid_pairs = _Stored(
         f"""poll_id bigint, station_id bigint, ts timestamp_ntz, us_aqi double, pm25 double,
         has_weather boolean, {_WEATHER}""",
-        dated_by="ts",
+        on_date="to_date(ts)",
     )
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def tables(self) -> list[Table]:
-        """All tables, whether or not they have been written yet."""
-        declared = vars(Warehouse).items()
-        return [getattr(self, name) for name, value in declared if isinstance(value, _Stored)]
-
-    def stored_hours(self, period: Period | None = None) -> DataFrame:
-        """The feature store, or its rows in ``period``, reading only the days concerned."""
-        if period is None:
-            return self.features.read()
-        return self.features.read(period.days()).where(period.contains())
+    def stored_hours(
+        self, period: Period | None = None, without: DataFrame | None = None
+    ) -> DataFrame:
+        """The feature store as an ``HourSource``, which reads only the days concerned."""
+        days = rows = F.lit(True)
+        if period:
+            days = F.col("on_date").between(str(period.start.date()), str(period.end.date()))
+            rows = period.contains()
+        written = other_stations(self.features.written(days), without)
+        return current_hours(written).where(rows).select(*self.features.schema.names)
 
     def report(self, job: str, run_id: str) -> Report:
         """The export folder of one run of a job."""

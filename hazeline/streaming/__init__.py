@@ -1,6 +1,6 @@
 """Restartable streams over the landing folder.
 
 Answers and readings can be months late and must still count, so no stream sets a watermark. What a
-stream has to remember lives in date-partitioned warehouse tables, of which each batch reads and
-rewrites only the days it touches; a state store would have to hold the whole history instead.
+stream has to remember lives in date-partitioned warehouse tables, of which each batch reads
+only the days it touches; a state store would have to hold the whole history instead.
 """

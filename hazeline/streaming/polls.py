@@ -1,4 +1,4 @@
-"""Streams of poll answers, of which one poll's may arrive apart, late or twice."""
+"""Pairing the air and weather answers of a poll, which may arrive apart, late or twice."""
 
 from datetime import timedelta
 
@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import WEATHER
-from hazeline.functions.times import hour_start
-from hazeline.operators.hourly import HOUR_KEY, replace_hours
-from hazeline.operators.polls import resolve_polls
-from hazeline.plans.ingest import POLL_TABLES, log_polls, polled_hours
 from hazeline.session import union_all
-from hazeline.sources.polls import grid_values, poll_answers
+from hazeline.sources.polls import grid_values
 from hazeline.sources.providers import AIR_KEYS, WEATHER_KEYS
 from hazeline.storage.scratch import stage
-from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
 from hazeline.streaming.runner import StreamRunner
 
@@ -22,41 +17,15 @@ from hazeline.streaming.runner import StreamRunner
 PAIRING_REACH = timedelta(hours=2)
 
 
-def ingest_polls(runner: StreamRunner) -> None:
-    """The hourly ingest as a stream: the store ends up the same however the answers are batched.
-
-    A late answer can change its poll's reading, move it to another hour or void it. So answers are
-    kept, and every hour that a batch's polls touch is decided again among all polls of that hour.
-    """
-    warehouse = runner.warehouse
-
-    def handle(batch: DataFrame, load: Load) -> None:
-        answers, store = warehouse.poll_answers, warehouse.features
-        arrived = stage(batch.dropDuplicates(["poll_id", "kind"]))
-        answers.append(arrived, load)
-
-        hours = stage(_with_hour(_of_polls(answers.read(), arrived)).select(*HOUR_KEY).distinct())
-        days = store.days_of(hours)
-        rivals = _with_hour(answers.read(days)).join(hours, list(HOUR_KEY), "left_semi")
-        stations = runner.landing.read("stations")
-        polls = stage(resolve_polls(_of_polls(answers.read(), rivals), stations))
-
-        winners = polled_hours(polls).join(hours, list(HOUR_KEY), "left_semi").to(store.schema)
-        unaffected = store.read(days).join(arrived, "poll_id", "left_anti")
-        store.replace(replace_hours(unaffected, winners, "poll_id"), days, load)
-        log_polls(warehouse, polls.join(arrived, "poll_id", "left_semi"), "_".join(load), load)
-
-    runner.run("hourly_ingest", poll_answers(*map(runner.source, POLL_TABLES)), handle)
-
-
 def pair_air_with_weather(runner: StreamRunner) -> None:
     """Append each poll to ``grid_pairs`` once both its air and its weather answer are there."""
     warehouse = runner.warehouse
 
-    def handle(batch: DataFrame, _: Load) -> None:
-        answers, arrived = warehouse.grid_answers, stage(batch)
+    def handle(batch: DataFrame) -> None:
+        answers, arrived = warehouse.grid_answers, stage(batch.distinct())
         answers.append_new(arrived, ["poll_id", "kind"])
-        nearby = {day + timedelta(days=n) for day in answers.days_of(arrived) for n in (-1, 0, 1)}
+        reach = F.explode(F.array(F.col("ts") - PAIRING_REACH, F.col("ts") + PAIRING_REACH))
+        nearby = answers.partitions_of(arrived.select(reach.alias("ts")))
         known = answers.read(nearby).join(arrived.select("poll_id").distinct(), "poll_id")
         weather = known.where(F.col("kind") == "weather").select(
             "poll_id", F.col("ts").alias("weather_ts"), *WEATHER
@@ -85,14 +54,3 @@ def air_with_weather(warehouse: Warehouse) -> DataFrame:
 
 def _air(answers: DataFrame) -> DataFrame:
     return answers.where(F.col("kind") == "air").drop("kind", *WEATHER)
-
-
-def _with_hour(answers: DataFrame) -> DataFrame:
-    return answers.withColumn("hour_start", hour_start("fetched_at"))
-
-
-def _of_polls(answers: DataFrame, polls: DataFrame) -> DataFrame:
-    """The answers to ``polls``. Ids rise with time, so their range rules out most files."""
-    lowest, highest = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-    in_range = answers.where(F.col("poll_id").between(lowest, highest))
-    return in_range.join(polls, "poll_id", "left_semi")

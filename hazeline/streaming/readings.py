@@ -1,26 +1,18 @@
 """Streams of readings."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.columns import VALUES
 from hazeline.operators.alerts import candidates
-from hazeline.operators.hourly import HOUR_KEY, hourly_series, last_arrivals
+from hazeline.operators.hourly import hourly_series
 from hazeline.plans.alerting import raise_alerts
-from hazeline.storage.table import Load
 from hazeline.streaming.runner import StreamRunner
 
 
 def keep_hourly_latest(runner: StreamRunner) -> None:
     """Keep ``hourly_arrivals`` at the last arrival of each station and hour, counting all."""
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return last_arrivals(stored.unionByName(incoming), HOUR_KEY)
-
-    def handle(batch: DataFrame, load: Load) -> None:
-        runner.warehouse.hourly_arrivals.upsert(hourly_series(batch), merge, load)
-
-    runner.run("hourly_latest", runner.source("readings"), handle)
+    table, readings = runner.warehouse.hourly_arrivals, runner.source("readings")
+    runner.run("hourly_latest", readings, lambda batch: table.append(hourly_series(batch)))
 
 
 def pass_distinct_readings(runner: StreamRunner) -> None:
@@ -28,12 +20,14 @@ def pass_distinct_readings(runner: StreamRunner) -> None:
     content = ["station_id", "ts", *VALUES]
     deliveries = runner.source("readings").where(F.isnotnull("ts")).select(*content)
     table = runner.warehouse.distinct_readings
-    runner.run("distinct_readings", deliveries, lambda batch, _: table.append_new(batch, content))
+    runner.run(
+        "distinct_readings", deliveries, lambda batch: table.append_new(batch.distinct(), content)
+    )
 
 
 def alert_on_readings(runner: StreamRunner) -> None:
     """Log alerts for readings in their order of arrival, which files must land in too."""
     waiting = candidates(runner.source("readings"), "reading_id")
     runner.run(
-        "alerts", waiting, lambda batch, _: raise_alerts(runner.warehouse, batch, ["reading_id"])
+        "alerts", waiting, lambda batch: raise_alerts(runner.warehouse, batch, ["reading_id"])
     )

@@ -1,4 +1,4 @@
-"""Running a stream batch by batch, each batch taking effect exactly once."""
+"""Running a stream batch by batch, from where it last stopped."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import scratch_scope
-from hazeline.storage.table import Load
 from hazeline.storage.warehouse import Warehouse
 
 
@@ -28,12 +27,12 @@ class StreamRunner:
         """A landing table as a stream."""
         return self.landing.stream(table, self.files_per_batch)
 
-    def run(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Load], None]) -> None:
-        """Call ``handle`` for each batch. One that is replayed after a stop has the same load."""
+    def run(self, name: str, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
+        """Call ``handle`` for each batch. It must cope with a batch replayed after a stop."""
 
-        def on_batch(batch: DataFrame, batch_no: int) -> None:
+        def on_batch(batch: DataFrame, _: int) -> None:
             with scratch_scope():
-                handle(batch, Load(name, str(batch_no)))
+                handle(batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (

@@ -12,15 +12,15 @@ from hazeline.storage.table import Table
 @contextmanager
 def stopped_at(table_name: str, written: bool) -> Iterator[None]:
     """Expect the block to die at its first write to a table, which is ``written`` or not."""
-    replace = Table.replace
+    append = Table.append
 
-    def replace_or_stop(table: Table, *args, **kwargs) -> None:
+    def append_or_stop(table: Table, *args, **kwargs) -> None:
         is_target = table.path.endswith(f"/{table_name}")
         if written or not is_target:
-            replace(table, *args, **kwargs)
+            append(table, *args, **kwargs)
         if is_target:
             raise ConnectionError("stopped for the test")
 
-    with patch.object(Table, "replace", replace_or_stop):
+    with patch.object(Table, "append", append_or_stop):
         with pytest.raises(Exception, match="stopped for the test"):
             yield

@@ -28,6 +28,7 @@ def test_jobs_build_on_what_earlier_ones_stored(run, warehouse):
         f"dashboard --model ridge {now}",
     ):
         assert run(line) == 0
+    assert run(f"forecast --served --model unknown {now}") == 1
     rows = warehouse.dashboard.read().collect()
     assert rows and all(row.forecast_2 >= 20 and row.forecast_3 is None for row in rows)
 
@@ -36,7 +37,7 @@ def test_the_reporting_jobs_work_on_a_loaded_store(run, warehouse):
     recently = "--as-of 2025-03-01 --days 20"
     for line in ("load", "screen", "register", "alerts"):
         assert run(line) == 0
-    for job in ("explore", "backtest", "explain --served", "review --served"):
+    for job in ("explore", "backtest", "explain --served", "review --served --model best"):
         assert run(f"{job} {recently}") == 0
     folders = [row.facts.get("folder") for row in warehouse.runs.read().collect()]
     assert sum(Path(folder).is_dir() for folder in folders if folder) == 3
@@ -55,15 +56,13 @@ def test_json_lines_are_ingested_with_the_given_settings(spark, run, warehouse,
     assert spark.conf.get("spark.hazeline.note") == "a=b"
 
 
-def test_queries_are_exported_and_compaction_frees_folders(spark, run, warehouse):
+def test_queries_and_the_list_of_models_are_exported(spark, run, warehouse):
     assert run("query aqi_history --as-of 2025-01-10") == run("query best_model") == 0
     folder = warehouse.runs.read().where("job = 'aqi_history'").first().facts["folder"]
     (latest,) = spark.read.parquet(f"{folder}/result").selectExpr("max(ts)").first()
     assert datetime(2025, 1, 9) < latest <= datetime(2025, 1, 10)
-    assert run("compact") == 0
-    runs = {row.job: row for row in warehouse.runs.read().collect()}
-    assert set(runs) == {"aqi_history", "best_model", "compaction"}
-    assert runs["compaction"].facts["unused_folders"] == "2"
+    assert run("models") == 0
+    assert rows_of(warehouse.runs.read(), "job") == [("aqi_history",), ("best_model",), ("models",)]
 
 
 @pytest.mark.parametrize(

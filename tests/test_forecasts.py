@@ -1,8 +1,10 @@
 """Forecasts against a row-by-row recurrence, and the daily run from end to end."""
 
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from statistics import mean, median, pstdev
 
 import pytest
@@ -19,15 +21,18 @@ from hazeline.operators.predictions import forecast_days
 from hazeline.plans.forecasting import run_daily, run_forecast
 from hazeline.plans.runs import JobFailed
 from hazeline.plans.training import registry_summary, run_training, train_candidate
-from hazeline.queries import forecasts, inputs
+from hazeline.queries import forecasts, inputs, training
 from hazeline.queries.inputs import AS_OF
-from hazeline.storage.table import Load
 from tests.building import at, reading, rows_of
 from tests.by_hand import worth
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
 
 QUICK_LEARNERS = (RandomForest(trees=2, depth=2), Ridge())
+CATEGORIES = (
+    *("Good", "Moderate", "Unhealthy for Sensitive Groups"),
+    *("Unhealthy", "Very Unhealthy", "Hazardous"),
+)
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])
@@ -68,6 +73,7 @@ def test_the_daily_forecast_feeds_each_day_into_the_next(spark, folder):
             raw = worth(model, x)
             p = min(max(raw if raw > 0 else x["recent_aqi"], 20), 500)
             assert (day.aqi, day.weekday_name) == (round(p, 1), f"{day.for_date:%A}")
+            assert day.category == CATEGORIES[bisect_left([50, 100, 150, 200, 300], p)]
             assert day.is_best == model["is_best"]
             x |= shifted(x, p)
             x["aqi_rolling_mean_6h"] += (p - x["aqi_rolling_mean_6h"]) / 6
@@ -118,8 +124,11 @@ def test_saved_records_unfold_into_the_forecast_of_any_horizon(spark, sample_fol
         assert record.prediction_horizon_days == 14
 
 
-def test_registered_models_reproduce_their_metrics(spark, sample_folder, warehouse, matrix):
-    days = run_daily(warehouse, inputs.hour_source(spark, sample_folder), AS_OF).collect()
+def test_registered_models_reproduce_their_metrics(
+    spark, sample_folder, warehouse, matrix, monkeypatch
+):
+    monkeypatch.setattr(inputs, "scratch_warehouse", lambda _: warehouse)
+    days = forecasts.retrain_and_forecast(spark, sample_folder).collect()
     summary = {row.model_name: row for row in registry_summary(warehouse).collect()}
     assert set(summary) == {"random_forest", "gradient_boosting", "ridge"}
     best = max(summary.values(), key=lambda row: row.test_r2).model_name
@@ -133,6 +142,37 @@ def test_registered_models_reproduce_their_metrics(spark, sample_folder, warehou
         assert median(abs(day.aqi - day.current_aqi) for day in tomorrow) <= 25
 
 
+def test_two_nights_are_served_from_what_they_saved(spark, sample_folder, matrix_rows, monkeypatch):
+    monkeypatch.setattr(training, "run_training", partial(run_training, learners=QUICK_LEARNERS))
+    versions = training.trained_model_registry(spark, sample_folder).orderBy("option_no").collect()
+    earlier, current = versions[:2], versions[2:]
+    assert {row[0:1] + row[9:] for row in earlier} == {
+        (AS_OF - timedelta(days=1), 2, False, None, None, False)
+    }
+    assert [(row.option_no, row.is_best, row.loaded_as_best) for row in current] == [
+        (1, True, True),
+        (2, False, False),
+    ]
+    best = max(current, key=lambda row: row.test_r2)
+    assert current[0].option_label.endswith(f" (BEST - R2={best.test_r2:.4f})")
+    alone = {row.model_name: row for row in training.daily_training(spark, sample_folder).collect()}
+    for row in current:
+        assert (row.as_of, row.run_best_model) == (AS_OF, best.model_name)
+        assert row.matrix_rows == len(matrix_rows)
+        assert row.test_rmse == pytest.approx(alone[row.model_name].test_rmse)
+
+
+def test_few_rows_and_an_unreadable_registry_only_earn_warnings(
+    spark, inbox, warehouse, monkeypatch
+):
+    monkeypatch.setattr("hazeline.plans.training.load_models", lambda _: [])
+    inbox.land(readings=[reading(n, at(days=-200 * (n > 39), hours=n), aqi=n) for n in range(100)])
+    hours = inputs.hour_source(spark, inbox.folder)
+    run = run_training(warehouse, hours, AS_OF, learners=[Ridge()])
+    assert run.success and run.steps["sample_check"] == run.steps["verification"] == "WARNING"
+    assert rows_of(registry_summary(warehouse), "matrix_rows") == [(16,)]
+
+
 def test_the_daily_run_resumes_after_stops_and_keeps_all_versions(spark, sample_folder, warehouse):
     def run(as_of):
         return run_daily(
@@ -174,7 +214,7 @@ def test_a_resumed_training_ignores_candidates_archived_meanwhile(
     spark, sample_folder, warehouse, matrix, matrix_rows
 ):
     def train():
-        options = {"learners": [Ridge()], "load": Load("nightly", "1"), "splitter": split_by_time}
+        options = {"learners": [Ridge()], "resume": True, "splitter": split_by_time}
         run_training(warehouse, inputs.hour_source(spark, sample_folder), AS_OF, **options)
 
     with stopped_at("model_versions", written=True):

@@ -1,6 +1,8 @@
 """The learners against closed forms, Spark's own predictions and held-out accuracy."""
 
 from dataclasses import replace
+from functools import partial, reduce
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,21 +11,22 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from hazeline.columns import FEATURES
+from hazeline.columns import CALENDAR, FEATURES
 from hazeline.functions.values import SEED
-from hazeline.ml.blocks import CHANGES_PER_CHECKPOINT, MERGE_FAN_IN, Blocks
-from hazeline.ml.boosting import AdaBoost, MedianEnsemble, StochasticBoosting
+from hazeline.ml.boosting import AdaBoost, MedianEnsemble
 from hazeline.ml.examples import Examples
 from hazeline.ml.forest import NODE_SCHEMA, Forest
+from hazeline.ml.learners import LARGE_BOOSTING
 from hazeline.ml.matrix import split_at_random
 from hazeline.ml.models import MAX_MODELS, load_models
-from hazeline.ml.network import Layers, NeuralNetwork
+from hazeline.ml.network import Layers, NeuralNetwork, add_results
 from hazeline.ml.ridge import Ridge
 from hazeline.ml.scaling import Scaler
-from hazeline.ml.staggered import split_candidates
 from hazeline.ml.trees import SPLIT_BINS, GradientBoosting, RandomForest
+from hazeline.plans.model_reports import run_model_study
 from hazeline.plans.station_models import backtest_stations
-from hazeline.queries import explanations, training
+from hazeline.plans.training import fit_models
+from hazeline.queries import explanations, features, training
 from hazeline.session import small_frame, union_all
 from hazeline.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
@@ -31,7 +34,14 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture(scope="module")
 def examples(matrix) -> Examples:
-    return Examples.of(matrix.withColumn("side", F.lit("train")))
+    return Examples.of(matrix.withColumn("side", F.lit("train"))).shuffled()
+
+
+@pytest.fixture(scope="module")
+def larger_split(spark, sample_folder):
+    matrix = features.training_matrix(spark, str(Path(sample_folder).with_name("sf0.01")))
+    assert matrix.count() >= 10_000
+    return split_at_random(matrix)
 
 
 def features_of(rows: pd.DataFrame) -> np.ndarray:
@@ -79,7 +89,12 @@ def test_held_out_error_is_at_most_half_that_of_the_mean(spark, sample_folder, m
     assert (test.aqi - test.prediction).abs().mean() <= naive_error / 2
 
 
-def test_the_study_models_are_accurate_and_rely_on_past_aqi(spark, sample_folder, matrix):
+def test_the_study_models_are_accurate_and_rely_on_past_aqi(
+    spark, sample_folder, matrix, monkeypatch
+):
+    # The full ensembles take thousands of jobs; the same bounds must hold for their first trees.
+    shorter = [NeuralNetwork(), replace(LARGE_BOOSTING, trees=15), AdaBoost(trees=15)]
+    monkeypatch.setattr(training, "run_model_study", partial(run_model_study, learners=shorter))
     study = training.extra_model_study(spark, sample_folder).toArrow().to_pandas()
     rows = split_at_random(matrix).toArrow().to_pandas()
     train, test = (rows.aqi[rows.side == side] for side in ("train", "test"))
@@ -144,58 +159,81 @@ def test_a_boosted_tree_adds_the_learning_rate_times_its_leaves_residual(example
     np.testing.assert_allclose(residuals.index, 0.1 * residuals, atol=1e-8)
 
 
-def test_each_staggered_tree_has_the_mean_residuals_of_all_earlier_ones(examples, matrix_rows):
-    model = StochasticBoosting(trees=CHANGES_PER_CHECKPOINT + 3, depth=3, row_share=1).fit(examples)
-    residuals = matrix_rows.aqi - matrix_rows.aqi.mean()
-    for output in model.forest.outputs(model.scaler.inputs(features_of(matrix_rows))):
-        np.testing.assert_allclose(residuals.groupby(output).transform("mean"), output, atol=1e-4)
-        residuals -= 0.05 * output
-    assert len(model.forest.roots) == CHANGES_PER_CHECKPOINT + 3
-    np.testing.assert_allclose(model.predict(features_of(matrix_rows)), matrix_rows.aqi - residuals)
-
-
-def test_a_staggered_tree_takes_the_best_of_all_candidate_splits(examples, matrix_rows):
-    inputs, aqi = examples.scaler.inputs(features_of(matrix_rows)), matrix_rows.aqi.to_numpy()
-    splits = (inputs.T[:, None] <= split_candidates(examples)[..., None]).reshape(-1, len(aqi))
-
-    def error(rows: np.ndarray, depth: int = 0) -> float:
-        if depth == 0:
-            return aqi[rows].var() * rows.sum() if rows.any() else 0
-        left = min(splits, key=lambda left: error(rows & left) + error(rows & ~left))
-        return error(rows & left, depth - 1) + error(rows & ~left, depth - 1)
-
-    model = StochasticBoosting(trees=1, depth=3, learning_rate=1, row_share=1).fit(examples)
-    found = np.square(model.predict(features_of(matrix_rows)) - aqi).sum()
-    assert found == pytest.approx(error(np.ones(len(aqi), bool), depth=3))
+@pytest.fixture(scope="module")
+def coarse(matrix) -> Examples:
+    """Features with so few values that every possible split is a candidate."""
+    return Examples.of(matrix.withColumn("side", F.lit("train")), CALENDAR).shuffled()
 
 
-def test_staggered_trees_see_their_own_rows_and_survive_a_lost_cache(spark, examples, monkeypatch):
-    learner = StochasticBoosting(trees=20, depth=2)
-    forest, summarise = learner.fit(examples).forest, Blocks.summarise
-    seen = forest.cover[forest.roots]
-    assert len(set(seen)) > 10 and np.abs(seen / examples.count - 0.8).max() < 0.04
+def assert_root_is_the_best_split(model, tree_no, inputs, targets, weights) -> None:
+    def gain(left: np.ndarray) -> float:
+        return sum((weights * targets)[s].sum() ** 2 / weights[s].sum() for s in (left, ~left))
 
-    def forgetfully(*args):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return summarise(*args)
+    best = max(gain(column <= value) for column in inputs.T for value in np.unique(column)[:-1])
+    root = model.forest.roots[tree_no]
+    chosen = inputs[:, model.forest.feature[root]] <= model.forest.threshold[root]
+    assert gain(chosen) == pytest.approx(best, rel=1e-9)
 
-    monkeypatch.setattr(Blocks, "summarise", forgetfully)
-    assert learner.fit(examples).forest.nodes == forest.nodes
 
+def test_every_boosted_tree_splits_on_the_residuals_of_all_earlier_ones(coarse, matrix_rows):
+    model = replace(LARGE_BOOSTING, trees=10, depth=2, learning_rate=0.5, row_share=1).fit(coarse)
+    inputs, residuals = model.scaler.inputs(features_of(matrix_rows)), matrix_rows.aqi.to_numpy()
+    for tree_no, output in enumerate(model.forest.outputs(inputs)):
+        assert_root_is_the_best_split(model, tree_no, inputs, residuals, np.ones(len(inputs)))
+        residuals = residuals - output
+    assert len(model.forest.roots) == 10
 
-def test_summaries_of_many_partitions_are_merged_in_stages(examples):
-    spread = replace(examples, rows=examples.rows.repartition(MERGE_FAN_IN + 8))
-    with Blocks(spread, lambda rows: rows) as blocks:
-        counted = blocks.summarise(lambda own: (len(block["label"]) for block in own))
-    assert counted == examples.count
 
-
-def test_adaboost_votes_follow_from_its_trees(examples, matrix_rows):
-    model = AdaBoost(trees=12).fit(examples)
-    weights = np.ones(len(matrix_rows))
-    outputs = model.forest.outputs(model.scaler.inputs(features_of(matrix_rows)))
-    for output, vote in zip(outputs, model.votes, strict=True):
+def test_each_large_boosting_tree_sees_its_own_share_of_the_rows(examples):
+    forest = replace(LARGE_BOOSTING, trees=10, depth=1).fit(examples).forest
+    seen = forest.cover[forest.roots]
+    assert len(set(seen)) > 5 and np.abs(seen / examples.count - 0.8).max() < 0.04
+
+
+def test_models_do_not_depend_on_partitions_or_batch_sizes(spark, matrix, matrix_rows, monkeypatch):
+    monkeypatch.setattr("hazeline.ml.examples.MIN_PARTITION_ROWS", 1000)
+    learners = [
+        RandomForest(trees=3, depth=4),
+        replace(LARGE_BOOSTING, trees=3, depth=3),
+        NeuralNetwork(max_passes=3),
+    ]
+
+    def predictions(partitions: int, batch_rows: int) -> list[np.ndarray]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", partitions)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        models = fit_models(split_at_random(matrix.repartition(partitions)), learners)
+        return [model.predict(features_of(matrix_rows)) for model in models]
+
+    np.testing.assert_allclose(predictions(2, 130), predictions(5, 10_000), rtol=1e-4)
+
+
+def test_the_network_stays_accurate_when_averaged_over_64_partitions(larger_split):
+    rows = larger_split.orderBy("station_id", "ts").toArrow().to_pandas()
+    tested, random = (rows.side == "test").to_numpy(), np.random.default_rng(0)
+    cells = np.column_stack([rows.aqi, features_of(rows)])
+    scaled = (cells - cells.mean(0)) / cells.std(0)
+    drawn = np.column_stack([random.random(len(rows)), scaled]).astype(np.float32)
+    parts = np.array_split(random.permutation(drawn[~tested]), 64)
+    network = NeuralNetwork(max_passes=100)
+    widths = (len(FEATURES), *network.hidden, 1)
+    best = network.best_parameters(lambda train: reduce(add_results, map(train, parts)), widths)
+    misses = (Layers(widths, best).output(scaled[:, 1:]) - scaled[:, 0]) * cells[:, 0].std()
+    assert np.abs(misses[tested]).mean() <= 1.5 * (rows.aqi - rows.aqi_lag_1h)[tested].abs().mean()
+
+
+def test_the_daily_trees_come_close_to_the_previous_hours_value(larger_split):
+    rows = larger_split.where("side = 'test'").toArrow().to_pandas()
+    for model in fit_models(larger_split, [RandomForest(), GradientBoosting()]):
+        error = (model.predict(features_of(rows)) - rows.aqi).abs().mean()
+        assert error <= 1.25 * (rows.aqi - rows.aqi_lag_1h).abs().mean()
+
+
+def test_adaboost_trees_and_votes_follow_from_the_weights_so_far(coarse, matrix_rows):
+    model = AdaBoost(trees=12).fit(coarse)
+    weights, inputs = np.ones(len(matrix_rows)), model.scaler.inputs(features_of(matrix_rows))
+    assert len(model.votes) == len(model.forest.roots) == 12
+    for tree_no, (output, vote) in enumerate(zip(model.forest.outputs(inputs), model.votes)):
+        assert_root_is_the_best_split(model, tree_no, inputs, matrix_rows.aqi.to_numpy(), weights)
         leaf_errors = pd.Series(weights * (output - matrix_rows.aqi)).groupby(output).sum()
         np.testing.assert_allclose(leaf_errors, 0, atol=1e-6)
         losses = np.abs(output - matrix_rows.aqi) / np.abs(output - matrix_rows.aqi).max()
@@ -228,7 +266,7 @@ def test_the_networks_gradient_matches_finite_differences():
 
 @pytest.mark.parametrize(
     "learner",
-    [Ridge(), RandomForest(), GradientBoosting(trees=3), StochasticBoosting(trees=3), AdaBoost()],
+    [Ridge(), RandomForest(), GradientBoosting(trees=3), AdaBoost()],
     ids=lambda learner: learner.name,
 )
 def test_a_stuck_sensor_is_predicted_as_it_is(matrix, matrix_rows, learner):

@@ -1,5 +1,7 @@
 """The jobs that fill the feature store, the alert log and the stations' registry."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ def test_loads_in_any_order_and_repeated_give_one_store(spark, awkward_folder, w
     assert_same_rows(warehouse.features.read().select(wanted.column_names), wanted)
 
 
-def test_the_store_reads_only_the_days_of_a_period(inbox, warehouse):
+def test_the_store_reads_only_the_days_of_a_period(inbox, warehouse, capsys):
     inbox.land(readings=[reading(n, at(hours=n)) for n in range(72)])
     load_readings(warehouse, inbox.read("readings"))
     hours = warehouse.stored_hours(Period(at(hours=14), at(hours=16)))
     assert rows_of(hours, "reading_id") == [(14,), (15,), (16,)]
-    assert len(hours.inputFiles()) == 1
+    hours.explain("formatted")
+    assert re.search(r"PartitionFilters: .*on_date\S* >= 2025-02-21", capsys.readouterr().out)
 
 
 @pytest.fixture

@@ -18,7 +18,6 @@ MOST_SHUFFLES = {
     "lag_features": 1,
     "pollutant_correlation": 1,
     "wide_feature_table": 2,
-    "forecast_on_demand": 2,
 }
 
 
@@ -43,6 +42,13 @@ def test_the_training_period_and_columns_reach_the_scan(plan_of):
     assert "pm25" not in plan
 
 
+@pytest.mark.parametrize("name", ["inference_vector", "forecast_on_demand", "latest_features"])
+def test_old_readings_are_bounded_and_only_silent_stations_are_shuffled(plan_of, name):
+    plan = plan_of(name)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,2025-02-26", plan)
+    assert plan.index("Join type: LeftAnti") < plan.index("partial_max_by")
+
+
 @pytest.mark.parametrize("name", ["current_status", "hazardous_periods", "recent_predictions"])
 def test_top_rows_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))

@@ -13,7 +13,11 @@ from tests.building import Inbox
 from tests.comparing import assert_same_rows, expected
 
 # Messages are free in their wording, so these statements give all other columns.
-WITHOUT_MESSAGE = {"alert_levels": "reading_levels", "alert_monitor": "poll_alerts"}
+WITHOUT_MESSAGE = {
+    "alert_levels": "reading_levels",
+    "alert_monitor": "poll_alerts",
+    "training_check_status": "training_check_status_counts",
+}
 STATED = {name: name for name in statement_names() if name in QUERIES} | WITHOUT_MESSAGE
 
 # These describe columns rather than rows, and so have rows even when the tables have none.

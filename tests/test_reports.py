@@ -10,7 +10,7 @@ from hazeline.plans.dashboard import run_dashboard_refresh
 from hazeline.plans.exploration import run_exploration
 from hazeline.plans.model_reports import run_explanations, run_model_review
 from hazeline.plans.runs import JobFailed
-from hazeline.queries import inputs
+from hazeline.queries import explanations, inputs
 from hazeline.queries.inputs import AS_OF
 from hazeline.storage.warehouse import Warehouse
 from tests.building import rows_of
@@ -25,8 +25,11 @@ def read_csv(folder: Path) -> pd.DataFrame:
     return pd.read_csv(file)
 
 
-def test_each_model_gets_its_contributions_top_features_and_example(warehouse, matrix, served):
-    returned = run_explanations(warehouse, matrix, served, AS_OF).toArrow().to_pandas()
+def test_each_model_gets_its_contributions_top_features_and_example(
+    spark, sample_folder, warehouse, served, monkeypatch
+):
+    monkeypatch.setattr(inputs, "scratch_warehouse", lambda _: warehouse)
+    returned = explanations.explanation_report(spark, sample_folder).toArrow().to_pandas()
     for model in served:
         folder = report_folder(warehouse) / f"model_{model.name}"
         contributions = pd.read_parquet(folder / "contributions").filter(like="_shap")

@@ -5,11 +5,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeline.session import small_frame
-from hazeline.storage.files import Location
 from hazeline.storage.scratch import scratch_folder, scratch_scope, shared_folder
-from hazeline.storage.table import Load, Table
+from hazeline.storage.table import Table, latest_per
 from tests.building import at, rows_of
 
 SCHEMA = "id int, ts timestamp_ntz"
@@ -17,7 +17,8 @@ SCHEMA = "id int, ts timestamp_ntz"
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "table"), SCHEMA, dated_by="ts")
+    schema, by_day = StructType.fromDDL(SCHEMA), {"on_date": "to_date(ts)"}
+    return Table(spark, str(tmp_path / "table"), schema, by_day, latest_per("id"))
 
 
 def on_days(spark, day_by_id: dict):
@@ -28,19 +29,23 @@ def ids(frame) -> list:
     return [n for (n,) in rows_of(frame, "id")]
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
+def test_an_upsert_rewrites_nothing_and_the_latest_row_counts(spark, table):
     table.append(on_days(spark, {1: 0, 2: 1}))
-    before, untouched = table.read(), table.read([at(days=0).date()]).inputFiles()
-    table.upsert(on_days(spark, {3: 1, 4: 2}), lambda stored, incoming: stored.union(incoming))
-    assert ids(table.read()) == [1, 2, 3, 4]
-    assert set(before.inputFiles()) & set(table.read().inputFiles()) == set(untouched)
+    before = table.read()
+    table.append(on_days(spark, {2: 1.25, 3: 2}))
+    assert rows_of(table.read(), "id", "ts") == [(1, at()), (2, at(days=1.25)), (3, at(days=2))]
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
     assert ids(before) == [1, 2]
+    assert ids(spark.read.parquet(table.path)) == [1, 2, 2, 3]
+    assert ids(table.read(table.partitions_of(on_days(spark, {9: 1})))) == [2]
 
 
-def test_a_day_can_be_replaced_by_nothing(spark, table):
+def test_a_table_can_be_replaced_by_nothing_and_filled_again(spark, table):
     table.append(on_days(spark, {1: 0, 2: 1}))
-    table.replace(on_days(spark, {}), days=[at(days=1).date()])
-    assert ids(table.read()) == [1]
+    table.replace(on_days(spark, {}))
+    assert ids(table.read()) == []
+    table.append(on_days(spark, {3: 0}))
+    assert ids(table.read()) == [3]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -50,43 +55,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert ids(table.read()) == [1]
 
 
-def test_a_repeated_load_is_applied_once(spark, table):
-    for mark in ("1", "1", "2"):
-        table.append(on_days(spark, {int(mark): 0}), Load("stream", mark))
-    assert ids(table.read()) == [1, 2]
-
-
 def test_only_new_keys_are_appended_and_null_is_a_key(spark, table):
     table.append_new(on_days(spark, {None: 0, 1: 0}), ["id"])
     table.append_new(on_days(spark, {None: 0, 1: 0, 2: 0}), ["id"])
-    assert ids(table.read()) == [None, 1, 2]
-
-
-def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, table):
-    for n in range(3):
-        table.append(on_days(spark, {n: 0}))
-    assert table.unused_folders() == []
-    table.compact()
-    (live,) = table.read().inputFiles()
-    assert ids(table.read()) == [0, 1, 2]
-    assert [folder in live for folder in table.unused_folders()] == [False] * 3
-
-
-def test_a_published_file_is_never_replaced(spark, tmp_path):
-    listing = Location(spark, str(tmp_path / "listing"))
-    listing.publish_text("first")
-    with pytest.raises(FileExistsError):
-        listing.publish_text("second")
-    assert listing.read_text() == "first"
-
-
-def test_the_last_of_many_listings_is_found_and_drafts_are_ignored(spark, tmp_path):
-    folder = Location(spark, str(tmp_path))
-    (tmp_path / "9999.json.draft").touch()
-    assert folder.last_name("*.json") is None
-    for n in range(1000):
-        (tmp_path / f"{n * 37 % 1000:04d}.json").touch()
-    assert folder.last_name("*.json") == "0999.json"
+    assert ids(table.written()) == [None, 1, 2]
 
 
 def test_a_scope_removes_just_the_scratch_folders_made_in_it(spark):

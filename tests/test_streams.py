@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pytest
 
-from hazeline.plans.ingest import POLL_TABLES, load_readings
+from hazeline.plans.ingest import POLL_TABLES, ingest_polls, load_readings
 from hazeline.streaming import polls, readings
 from hazeline.streaming.runner import StreamRunner
 from tests import awkward
@@ -21,7 +21,7 @@ class Stream(NamedTuple):
 
 
 STREAMS = {
-    "hourly_ingest_stream": Stream(polls.ingest_polls, POLL_TABLES, "features"),
+    "hourly_ingest_stream": Stream(ingest_polls, POLL_TABLES, "features"),
     "stream_air_weather_join": Stream(polls.pair_air_with_weather, POLL_TABLES[:2], "grid_pairs"),
     "stream_hourly_latest": Stream(readings.keep_hourly_latest, ("readings",), "hourly_arrivals"),
     "stream_dedup_readings": Stream(
@@ -67,8 +67,8 @@ def test_a_late_answer_that_voids_a_poll_brings_back_the_one_before(inbox, wareh
         air_polls=[answer(n, grid(us_aqi=60 + n), at(days=n // 3)) for n in (1, 2, 3)],
     )
     load_readings(warehouse, inbox.read("readings"))
-    polls.ingest_polls(runner)
+    ingest_polls(runner)
     assert rows_of(warehouse.features.read(), "aqi") == [(62,), (63,), (70,)]
     inbox.land(weather_polls=[answer(n, grid(surface_pressure=None), at(days=40)) for n in (2, 3)])
-    polls.ingest_polls(runner)
+    ingest_polls(runner)
     assert rows_of(warehouse.features.read(), "aqi") == [(61,), (70,)]
