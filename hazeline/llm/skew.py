@@ -14,10 +14,13 @@ MIN_SALTED_ROWS = 100
 TILE = ("low_block", "high_block")
 
 
+def _fits_broadcast(rows: DataFrame, count: int) -> bool:
+    return count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if they hold few narrow records; ``count`` is their number."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(rows) if count <= limit else rows
+    return F.broadcast(rows) if _fits_broadcast(rows, count) else rows
 
 
 def join_groups(
@@ -25,15 +28,18 @@ def join_groups(
 ) -> DataFrame:
     """Join ``rows`` with a written table that has one narrow row per key and that key's ``size``.
 
-    Each key with over a quarter of a partition's fair share is salted. There are at most four such
-    keys per partition, so their list can be broadcast.
+    A key with over a quarter of a partition's fair share is hot. If there is one, a short table is
+    broadcast, and otherwise the hot keys are salted; they number at most four per partition.
     """
     keys = list(keys)
-    total, largest = groups.agg(*(F.zeroifnull(of("size")) for of in (F.sum, F.max))).first()
+    sizes = (F.zeroifnull(measure("size")) for measure in (F.count, F.sum, F.max))
+    count, total, largest = groups.agg(*sizes).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(MIN_SALTED_ROWS, total // (4 * partitions) + 1)
     if largest <= share:
         return rows.join(groups, keys, how)
+    if _fits_broadcast(groups, count):
+        return rows.join(F.broadcast(groups), keys, how)
     hot = groups.where(F.col("size") > share)
     hot = F.broadcast(hot.select(*keys, F.ceil(F.col("size") / share).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
