@@ -46,6 +46,7 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _DIGITS = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; more than seven are out of range in any case.
@@ -85,7 +86,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The blocks that may be main text, in page order, and all paths, parents first."""
     reader = _Reader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    reader.close()
+    # Closing would pass a tag or comment that the end of the page cuts off as text.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     return reader.blocks(), reader.paths
 
 

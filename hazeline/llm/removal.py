@@ -14,7 +14,7 @@ from hazeline.llm.texts import Texts, other_columns, record_batch, text_chunks
 
 # What leads a finding back to its text, even where an id is null or is used for several texts.
 ADDRESS = ("rank", "variant")
-ADDRESS_SCHEMA = "rank long, variant int"
+ADDRESS_SCHEMA = "rank long, variant long"
 
 _LAST_RANK = 2**63 - 1
 _ENDS = ("start", "stop")
@@ -32,7 +32,7 @@ def addressed(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.struct(*carried).alias("carried"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),
-        F.hash("text").alias("variant"),
+        F.xxhash64("text").alias("variant"),
         F.col("text").cast("binary").alias("text"),
     )
 

@@ -50,6 +50,8 @@ PAGES = {
     "no article": (f"<title>T</title><nav>{LINKS}</nav><div class=ad>Buy.</div><footer>F.", ""),
     "deep nesting": ("<div>" * 20_000 + ONE, ONE),
     # Deliberately corrupted markup, made up for the test.
+    "a cut-off tag": (f"<p>{ONE} <a href='/x", ONE),
+    "a cut-off comment": (f"<p>{ONE} <!-- {TWO}", ONE),
     "broken markup": (f"</div></p><![bogus]><p>{ONE}</b></td>&#{'0' * 5000}65;", f"{ONE}A"),
 }
 
