@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Air and weather history are partitioned by request already when their hours are joined.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The JVM never compiles a longer method, and parsing a wide answer can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The batches of a stream and the steps of a job use their many generated classes again.

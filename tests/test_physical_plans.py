@@ -59,10 +59,17 @@ def test_each_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["feature_rows", "source_fallback", "median_impute"])
-def test_tables_that_grow_are_never_broadcast_by_force(spark, plan_of, name):
+@pytest.fixture
+def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "Broadcast" not in plan_of(name)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["feature_rows", "source_fallback", "median_impute"])
+def test_tables_that_grow_are_never_broadcast_by_force(large_tables, plan_of, name):
+    assert "Broadcast" not in plan_of(name)
+
+
+def test_history_is_shuffled_as_answers_and_not_again_as_hours(large_tables, plan_of):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of("history_merge_weather"))) == 2
