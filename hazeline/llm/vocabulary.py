@@ -2,11 +2,12 @@
 
 import base64
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers.pre_tokenizers import ByteLevel
 
 from hazeline.llm.arrays import HashIndex
@@ -63,7 +64,25 @@ def read_rank_file(path: str) -> Vocabulary:
         for cut in range(1, len(token))
         if token[:cut] in ids and token[cut:] in ids
     }
-    return Vocabulary(ids, merges, list(ids), Splitter())
+    return Vocabulary(ids, merges, list(ids), Splitter(kind_of=_rank_file_kinds()))
+
+
+def _rank_file_kinds() -> Callable[[str], int]:
+    """Tell a character's kind by tiktoken's Unicode tables, which may be older than Python's.
+
+    An encoding whose whole pattern is one class gives tokens for just the members of that class.
+    """
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    classes = {
+        kind: tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s"))
+    }
+
+    def kind_of(character: str) -> int:
+        kinds = (kind for kind, members in classes.items() if members.encode_ordinary(character))
+        return next(kinds, OTHER)
+
+    return kind_of
 
 
 def read_tokenizer_file(path: str) -> Vocabulary:

@@ -22,8 +22,8 @@ FRAGMENTS = [
     *("re", "ve", "ll", "the", "<|endoftext|>", "<|endof", "text|>"),
 ]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
-ASSIGNED = st.text(st.characters(exclude_categories=("Cn", "Cs")), max_size=20)
-TEXTS = st.lists(TRICKY | ASSIGNED, min_size=1, max_size=6)
+UNICODE = st.text(st.characters(exclude_categories=("Cs",)), max_size=20)
+TEXTS = st.lists(TRICKY | UNICODE, min_size=1, max_size=6)
 LONG_RUNS = [
     "".join(random.Random(length).choices(alphabet, k=length))
     for length in (63, 300, 1024, 1025, 20_000)
@@ -78,6 +78,13 @@ def test_ids_and_counts_are_those_of_the_libraries(
     assert encoded(values, ranked) == list(map(encoding.encode_ordinary, values))
 
 
+def test_letters_of_recent_unicode_versions_are_split_as_by_tiktoken(ranked, encoding):
+    # A contraction is split off after a letter or a number, but not after any other character.
+    points = [*range(0x80, 0xD800), *range(0xE000, 0x34000)]
+    values = [f"{chr(point)}'s" for point in points]
+    assert encoded(values, ranked) == list(map(encoding.encode_ordinary, values))
+
+
 def test_long_pretokens_are_merged_alike_by_matrix_and_heap(ranked, encoding):
     assert encoded(LONG_RUNS, ranked) == list(map(encoding.encode_ordinary, LONG_RUNS))
 
