@@ -1,14 +1,16 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar 2002) and exact cosines.
 
-Each table sorts the vectors into buckets by the sides of a few hyperplanes on which they lie.
-Cosines are computed inside the buckets, as matrix products, and only link counts and spanning
-edges leave a task: pairs are never written out.
+Each table sorts the vectors into buckets by the sides of a few hyperplanes on which they lie. Only
+a short sketch of a vector goes to all its buckets; the vector itself follows to those in which the
+sketch met a close one. Cosines are computed there, as matrix products, and only link counts and
+spanning edges leave a task: pairs are never written out.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +29,56 @@ from hazeline.llm.texts import Texts, with_text_columns
 BUCKET_ROWS = 256
 MIN_BITS = 6
 MAX_CENTRES = 256
+SKETCH_BITS = 256
+# Of the pairs that may be missed, the share that is allowed to the sketches and not to the tables.
+SKETCH_MISSES = 0.02
 _ANGLE_MARGIN = 1e-6
 _BUCKET = ("width", "table_no", "bucket")
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` sets of ``bits`` random hyperplanes, for vectors of any dimension."""
+    """``tables`` sets of ``bits`` random hyperplanes, for vectors of any dimension.
+
+    Further ones make the sketches, which are close if at most ``sketch_radius`` bits differ.
+    """
 
     bits: int
     tables: int
     seed: int
+    sketch_radius: int = SKETCH_BITS
 
     @classmethod
     def sized_for(cls, count: int, threshold: float, recall: float, seed: int) -> "Hyperplanes":
         """Enough bits for small buckets, and enough tables to keep ``recall`` with those bits."""
         bits = max(MIN_BITS, (count // BUCKET_ROWS).bit_length())
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(1 - recall) / math.log(apart)), seed)
+        differs, miss = math.acos(threshold) / math.pi, 1 - recall
+        apart = 1 - (1 - differs) ** bits
+        tables = math.ceil(math.log(miss * (1 - SKETCH_MISSES)) / math.log(apart))
+        at_least = accumulate(
+            math.comb(SKETCH_BITS, wrong) * differs**wrong * (1 - differs) ** (SKETCH_BITS - wrong)
+            for wrong in range(SKETCH_BITS, 0, -1)
+        )
+        return cls(bits, tables, seed, sum(chance > miss * SKETCH_MISSES for chance in at_least))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each scaled vector in each table.
-
-        Both factors are rounded to integers, so the sums are exact and equal on every machine.
-        """
-        shape = vectors.shape[1], self.tables * self.bits
-        normals = np.rint(np.random.default_rng(self.seed).normal(0, 2**10, shape))
-        above = np.rint(vectors * 2**20) @ normals > 0
+        """The bucket of each scaled vector in each table."""
+        above = _sides(vectors, self.tables * self.bits, self.seed)
         return above.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of ``SKETCH_BITS`` packed bits for each scaled vector."""
+        return np.packbits(_sides(vectors, SKETCH_BITS, self.seed + 1), axis=1)
+
+
+def _sides(vectors: np.ndarray, planes: int, seed: int) -> np.ndarray:
+    """Whether each scaled vector lies above each of so many random hyperplanes.
+
+    Both factors are rounded to integers, so the sums are exact and equal on every machine.
+    """
+    normals = np.rint(np.random.default_rng(seed).normal(0, 2**10, (vectors.shape[1], planes)))
+    return np.rint(vectors * 2**20) @ normals > 0
+
 
 @materialized
 def near_duplicate_vectors(
@@ -93,11 +116,10 @@ def near_duplicate_vectors(
     centres = _crowd_centres(distinct, planes, dtype, block_rows)
     hashed = materialize(_with_buckets(distinct, planes, dtype, centres, math.acos(threshold) / 2))
 
-    members = hashed.select(
-        *("node", "copies", "family", "vector"),
-        F.length("vector").alias("width"),
+    members = _suspects(hashed, planes.sketch_radius, block_rows).select(
+        *("node", "copies", "family", "vector", "width"),
         F.lit(1).alias("weight"),
-        F.posexplode("buckets").alias("table_no", "bucket"),
+        F.inline("meetings"),
     )
     found = map_groups(
         tiles(members, _BUCKET, "vector", block_rows),
@@ -160,24 +182,78 @@ def _with_buckets(
     centres: Sequence[bytes] = (),
     radius: float = 0.0,
 ) -> DataFrame:
-    """Add ``buckets``, and as ``family`` the first of ``centres`` within the angle ``radius``."""
+    """Add each vector's ``buckets`` and ``sketch``, its ``width`` in bytes and a hash as ``key``.
+
+    Its ``family`` is the first of ``centres`` within the angle ``radius``.
+    """
 
     def describe(packed: Texts) -> Sequence:
         buckets = np.zeros((len(packed), planes.tables), np.int64)
+        sketches = np.zeros((len(packed), SKETCH_BITS // 8), np.uint8)
         family = np.full(len(packed), -1)
         for width in np.unique(packed.lengths):
             alike = np.flatnonzero(packed.lengths == width)
             vectors = _scaled(packed.to_arrow().take(alike), dtype)
-            buckets[alike] = planes.buckets(vectors)
+            buckets[alike], sketches[alike] = planes.buckets(vectors), planes.sketches(vectors)
             numbers = np.flatnonzero([len(centre) == width for centre in centres])
             if len(numbers):
                 cosines = _cosines(vectors, _scaled(pa.array(centres).take(numbers), dtype))
                 near = np.arccos(cosines.clip(-1, 1)) < radius - _ANGLE_MARGIN
                 family[alike] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], -1)
         lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), planes.tables)
-        return lists, pa.array(family, mask=family < 0)
+        return lists, Texts.packed(sketches), pa.array(family, mask=family < 0)
+
+    schema = "buckets array<long>, sketch binary, family long"
+    return with_text_columns(rows, F.col("vector"), describe, schema).withColumns(
+        {"width": F.length("vector"), "key": F.xxhash64("vector")}
+    )
+
 
-    return with_text_columns(rows, F.col("vector"), describe, "buckets array<long>, family long")
+@materialized
+def _suspects(hashed: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    """The vectors whose sketch meets a close one outside its family, and the buckets where it does.
+
+    Those ``meetings`` are one per table at most. Should two vectors share a ``key``, each may be
+    sent to a few more of its own buckets, which changes no link.
+    """
+    members = hashed.select(
+        *("key", "family", "sketch", "width"),
+        F.lit(1).alias("weight"),
+        F.posexplode("buckets").alias("table_no", "bucket"),
+    )
+    met = map_groups(
+        tiles(members, _BUCKET, "key", block_rows),
+        [*_BUCKET, *TILE],
+        partial(_screen_tiles, radius=radius),
+        "key long, table_no int",
+    )
+    tables = met.groupBy("key").agg(F.collect_set("table_no").alias("tables"))
+
+    def meeting(table_no: Column) -> Column:
+        return F.struct(table_no.alias("table_no"), F.get("buckets", table_no).alias("bucket"))
+
+    # The suspects grow in step with the table, so they are joined the same way at every size.
+    return hashed.join(tables.hint("merge"), "key").select(
+        *("node", "copies", "family", "vector", "width"),
+        F.transform("tables", meeting).alias("meetings"),
+    )
+
+
+def _screen_tiles(batch: pa.RecordBatch, offsets: np.ndarray, radius: int) -> Iterator[Sequence]:
+    """The rows whose sketch is within ``radius`` bits of one that it meets in its tile."""
+    bits = np.unpackbits(Texts.of(batch["sketch"]).data).reshape(-1, SKETCH_BITS)
+    block, low, high = (batch[name].to_numpy() for name in ("block", *TILE))
+    family = batch["family"].fill_null(-1).to_numpy()
+    # A row without a family is one of its own, so that it doesn't meet itself.
+    family = np.where(family < 0, ~np.arange(batch.num_rows), family)
+    suspect = np.zeros(batch.num_rows, bool)
+    for start, stop in zip(offsets, offsets[1:]):
+        left, right = (start + np.flatnonzero(block[start:stop] == at[start]) for at in (low, high))
+        one, other = (bits[side] * np.float32(2) - 1 for side in (left, right))
+        close = (one @ other.T >= SKETCH_BITS - 2 * radius) & (family[left, None] != family[right])
+        suspect[left] |= close.any(axis=1)
+        suspect[right] |= close.any(axis=0)
+    yield batch["key"].filter(suspect), batch["table_no"].filter(suspect)
 
 
 def _crowd_centres(

@@ -36,6 +36,11 @@ def random_units(chance, count):
     return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
 
 
+def sketches_close(planes, left, right):
+    differing = np.unpackbits(planes.sketches(left) ^ planes.sketches(right), axis=1)
+    return differing.sum(axis=1) <= planes.sketch_radius
+
+
 def test_crowds_chains_and_copies_match_brute_force(spark, at_scale):
     chance = np.random.default_rng(0)
     lone = random_units(chance, 100)
@@ -53,8 +58,25 @@ def test_crowds_chains_and_copies_match_brute_force(spark, at_scale):
 def test_recall_at_the_threshold_is_the_same_for_any_table_size(count):
     chance, planes = np.random.default_rng(1), Hyperplanes.sized_for(count, 0.9, 0.999, 42)
     units = random_units(chance, 3000)
-    met = planes.buckets(units) == planes.buckets(turned(chance, units, 0.9))
-    assert met.any(axis=1).mean() > 0.99
+    partners = turned(chance, units, 0.9)
+    met = planes.buckets(units) == planes.buckets(partners)
+    assert (met.any(axis=1) & sketches_close(planes, units, partners)).mean() > 0.99
+
+
+def test_sketches_rule_out_pairs_far_below_the_threshold():
+    chance, planes = np.random.default_rng(2), Hyperplanes.sized_for(10**6, 0.9, 0.999, 42)
+    units = random_units(chance, 3000)
+    assert sketches_close(planes, units, turned(chance, units, 0.3)).mean() < 0.001
+
+
+def test_lone_pairs_just_above_the_threshold_are_found_with_the_default_recall(spark):
+    chance = np.random.default_rng(3)
+    units = random_units(chance, 1000)
+    rows = list(enumerate(map(list, [*units, *turned(chance, units, 0.901)])))
+    found = dict(rows_of(near_duplicate_vectors(vectors(spark, rows)), "vec_id", "n_links"))
+    expected = {vec_id: links for vec_id, links, _, _ in brute_force(rows)}
+    assert all(found[vec_id] <= links for vec_id, links in expected.items())
+    assert sum(found.values()) > 0.995 * sum(expected.values())
 
 
 def test_odd_vectors_link_with_nothing(spark):
