@@ -12,16 +12,16 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import offsets_of, portions
 from hazeline.llm.bpe import ENCODE_BYTES, TOKEN_ID, encode_texts
 from hazeline.llm.pretokens import valid_text
+from hazeline.llm.staging import materialize
 from hazeline.llm.tasks import Batches, map_batches, map_groups, share
 from hazeline.llm.texts import Texts
 from hazeline.llm.vocabulary import Vocabulary
@@ -29,6 +29,8 @@ from hazeline.llm.vocabulary import Vocabulary
 # A pool is large enough that its one unfilled sequence is a negligible loss.
 POOL_BYTES = 4 << 20
 POOL_EXAMPLES = 4096
+# Equal rows share a pool unless some id has more rows than this.
+POOL_REPEATS = 256
 _SEQUENCE_BITS = 32
 
 _PIECE = "doc_id long, doc_tokens long, start long, length long, loss_tokens long, token_ids binary"
@@ -67,7 +69,8 @@ def pack_examples(
     Returns per piece ``doc_id``, ``doc_tokens`` (of the whole example), ``start`` (its ids before
     the piece), ``length``, ``loss_tokens`` (the piece's last so many), ``token_ids``,
     ``sequence_id`` and ``offset`` (there, gapless from 0). Every id lies in exactly one piece.
-    Sequence ids are unique but have gaps. With unique ids, the result depends on the rows alone.
+    Sequence ids are unique but have gaps. Unless an id has over ``POOL_REPEATS`` rows, the result
+    depends on the rows alone, not on their order or partitions.
 
     Other columns are ignored. A null or empty text is just its end id, and a long one is cut. Null
     ids and repeated rows are packed like any other row; no rows give no rows.
@@ -78,17 +81,22 @@ def pack_examples(
         valid_text("text").alias("text"),
     )
     size = F.sum(F.octet_length(F.concat_ws("", "prompt", "text")))
-    count, total_bytes = texts.agg(F.count("*"), size).first()
-    pools = math.ceil(max(1, count / POOL_EXAMPLES, (total_bytes or 0) / POOL_BYTES))
+    per_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), size.alias("bytes"))
+    totals = map(F.zeroifnull, (F.sum("rows"), F.sum("bytes"), F.max("rows")))
+    count, total_bytes, repeats = per_id.agg(*totals).first()
+    pools = math.ceil(max(1, count / POOL_EXAMPLES, total_bytes / POOL_BYTES))
     shared = share(examples.sparkSession, vocabulary)
     cut = partial(_encode_and_cut, vocabulary=shared, end_id=end_id, limits=limits)
-    pieces = map_batches(texts, cut, f"{_PIECE}, repeat long")
+    pieces = map_batches(texts, cut, _PIECE)
+    if repeats > POOL_REPEATS:
+        # The numbers are written down: a retried task must send each piece to the same pool.
+        pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
     return map_groups(
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "repeat"), F.lit(pools))),
+        pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(pools))),
         ["pool"],
         partial(_pack_pools, limits=limits),
         f"{_PIECE}, sequence_id long, offset long",
-        order=["doc_id", "start"],
+        order=pieces.columns,
     )
 
 
@@ -101,6 +109,26 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
+    """The assembled sequences, filled up with ``pad_id`` to the ``limits`` they were packed under.
+
+    Adds ``loss_mask``, a byte per token: 1 where it bears loss, 0 for prompts and padding.
+    """
+
+    def marks(segment: Column) -> Column:
+        scored = F.repeat(F.lit("\1"), segment["loss_tokens"])
+        return F.lpad(scored, segment["length"], "\0")
+
+    padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
+    mask = F.array_join(F.transform("segments", marks), "")
+    return assemble_sequences(pieces).withColumns(
+        {
+            "token_ids": F.rpad("token_ids", limits.tokens * TOKEN_ID.itemsize, padding),
+            "loss_mask": F.rpad(mask, limits.tokens, "\0").cast("binary"),
+        }
+    )
+
+
 def _longest_head(length: int, loss: int, token_room: int, loss_room: int) -> tuple[int, int]:
     """The tokens and loss-bearing tokens of the longest beginning of a piece that fits."""
     taken = min(length, token_room, length - loss + loss_room)
@@ -115,9 +143,6 @@ def _encode_and_cut(
     nothing = pa.scalar(b"", pa.large_binary())
     for batch in batches:
         columns = Texts.of(batch["prompt"]), Texts.of(batch["text"])
-        # Numbering the rows that share an id keeps them from crowding into one pool.
-        doc_ids = pd.Series(batch["doc_id"].fill_null(0).to_numpy())
-        repeat = doc_ids.groupby(doc_ids).cumcount().to_numpy()
         for low, high in portions(columns[0].offsets + columns[1].offsets, ENCODE_BYTES):
             parts = [encode_texts(column.slice(low, high), vocabulary.value) for column in columns]
             unscored, scored = (np.diff(offsets).tolist() for _, offsets in parts)
@@ -132,7 +157,7 @@ def _encode_and_cut(
             packed = (Texts.packed(*part).to_arrow() for part in parts)
             ids = Texts.of(pc.binary_join_element_wise(*packed, end, nothing)).data
             token_ids = Texts(ids, offsets_of(length) * TOKEN_ID.itemsize)
-            yield batch["doc_id"].take(row), total, start, length, loss, token_ids, repeat[row]
+            yield batch["doc_id"].take(row), total, start, length, loss, token_ids
 
 
 def place_pieces(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> np.ndarray:

@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazeline.llm import packing, queries
-from hazeline.llm.packing import Limits, assemble_sequences, pack_examples, place_pieces
+from hazeline.llm.packing import (
+    Limits,
+    assemble_sequences,
+    pack_examples,
+    padded_sequences,
+    place_pieces,
+)
 from tests.llm.corpora import documents, odd_documents, prose, rows_of, stored
 
 
@@ -80,6 +86,38 @@ def test_instructions_stay_whole_and_their_prompts_bear_no_loss(
     assert rows_of(again) == rows_of(packed)
 
 
+def test_padded_sequences_have_one_length_and_mask_prompts_and_padding(
+    spark, vocabulary, tokenizer
+):
+    # The prompt and the answers are made up for the test.
+    limits = Limits(12, 4, 12, None)
+    examples = documents(spark, [(1, "a b c"), (2, "d")]).withColumn("question", F.lit("Why?"))
+    pieces = pack_examples(examples, vocabulary, 1, limits, prompt="question")
+    (sequence,) = padded_sequences(pieces, 50256, limits).collect()
+    why, long, short = (tokenizer.encode(text).ids for text in ("Why?", "a b c", "d"))
+    assert ids_of([sequence]) == [*why, *long, 1, *why, *short, 1, 50256, 50256]
+    assert list(sequence.loss_mask) == [0, 0, 1, 1, 1, 1, 0, 0, 1, 1, 0, 0]
+
+
+def test_rows_that_share_ids_are_placed_alike_in_any_order(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_EXAMPLES", 20)
+    rows = [(i % 7 or None, prose(i % 90, 1 + i % 5)) for i in range(200)]
+    docs = documents(spark, rows)
+    orders = docs, docs.repartition(2).sortWithinPartitions(F.desc("text"))
+    first, second = (rows_of(pack_examples(order, vocabulary, 1)) for order in orders)
+    assert first == second
+
+
+def test_many_repeats_of_one_row_are_spread_over_the_pools(
+    spark, vocabulary, at_scale, monkeypatch
+):
+    monkeypatch.setattr(packing, "POOL_EXAMPLES", 100)
+    packed = pack_examples(documents(spark, [(1, prose(1, 2))] * 3000), vocabulary, 1)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert sum(piece.length for piece in pieces) == 3000 * pieces[0].doc_tokens
+    assert max(Counter(piece.task for piece in pieces).values()) < len(pieces) / 3
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "none"])
 def test_odd_tables_lose_no_token(spark, vocabulary, tokenizer, rows):
     pieces = pack_examples(documents(spark, rows), vocabulary, 1).collect()
