@@ -2,8 +2,8 @@
 
 Each table sorts the vectors into buckets by the sides of a few hyperplanes on which they lie. Only
 a short sketch of a vector goes to all its buckets; the vector itself follows to those in which the
-sketch met a close one. Cosines are computed there, as matrix products, and only link counts and
-spanning edges leave a task: pairs are never written out.
+sketch met a new set of close ones. Cosines are computed there, as matrix products, and only link
+counts and spanning edges leave a task: pairs are never written out.
 """
 
 import math
@@ -24,12 +24,15 @@ from hazeline.llm.skew import TILE, join_groups, tiles
 from hazeline.llm.staging import materialize, materialized
 from hazeline.llm.tasks import Batches, map_batches, map_groups
 from hazeline.llm.texts import Texts, with_text_columns
+from hazeline.session import union_all
 
 # Comparing a vector with this many others costs about as much as shuffling it once.
 BUCKET_ROWS = 256
 MIN_BITS = 6
 MAX_CENTRES = 256
 SKETCH_BITS = 256
+# Large inputs need hundreds of tables. Taking a few at a time bounds the shuffle files on disk.
+TABLES_AT_ONCE = 16
 # Of the pairs that may be missed, the share that is allowed to the sketches and not to the tables.
 SKETCH_MISSES = 0.02
 _ANGLE_MARGIN = 1e-6
@@ -116,7 +119,7 @@ def near_duplicate_vectors(
     centres = _crowd_centres(distinct, planes, dtype, block_rows)
     hashed = materialize(_with_buckets(distinct, planes, dtype, centres, math.acos(threshold) / 2))
 
-    members = _suspects(hashed, planes.sketch_radius, block_rows).select(
+    members = _suspects(hashed, planes, block_rows).select(
         *("node", "copies", "family", "vector", "width"),
         F.lit(1).alias("weight"),
         F.inline("meetings"),
@@ -210,24 +213,19 @@ def _with_buckets(
 
 
 @materialized
-def _suspects(hashed: DataFrame, radius: int, block_rows: int) -> DataFrame:
+def _suspects(hashed: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFrame:
     """The vectors whose sketch meets a close one outside its family, and the buckets where it does.
 
-    Those ``meetings`` are one per table at most. Should two vectors share a ``key``, each may be
-    sent to a few more of its own buckets, which changes no link.
+    Those ``meetings`` are one per table at most. A pair links in the first bucket that it shares,
+    so a meeting with just the partners of an earlier one is left out. Should two vectors share a
+    ``key``, each may be sent to a few more of its own buckets, which changes no link.
     """
-    members = hashed.select(
-        *("key", "family", "sketch", "width"),
-        F.lit(1).alias("weight"),
-        F.posexplode("buckets").alias("table_no", "bucket"),
-    )
-    met = map_groups(
-        tiles(members, _BUCKET, "key", block_rows),
-        [*_BUCKET, *TILE],
-        partial(_screen_tiles, radius=radius),
-        "key long, table_no int",
+    met = union_all(
+        _screen_tables(hashed, first, planes.sketch_radius, block_rows)
+        for first in range(0, planes.tables, TABLES_AT_ONCE)
     )
-    tables = met.groupBy("key").agg(F.collect_set("table_no").alias("tables"))
+    earliest = met.groupBy("key", "partners").agg(F.min("table_no").alias("table_no"))
+    tables = earliest.groupBy("key").agg(F.collect_set("table_no").alias("tables"))
 
     def meeting(table_no: Column) -> Column:
         return F.struct(table_no.alias("table_no"), F.get("buckets", table_no).alias("bucket"))
@@ -239,21 +237,38 @@ def _suspects(hashed: DataFrame, radius: int, block_rows: int) -> DataFrame:
     )
 
 
+def _screen_tables(hashed: DataFrame, first: int, radius: int, block_rows: int) -> DataFrame:
+    """The meetings of close sketches in ``TABLES_AT_ONCE`` tables, from number ``first`` on."""
+    members = hashed.select(
+        *("key", "family", "sketch", "width"),
+        F.lit(1).alias("weight"),
+        F.posexplode(F.slice("buckets", first + 1, TABLES_AT_ONCE)).alias("table_no", "bucket"),
+    )
+    met = map_groups(
+        tiles(members, _BUCKET, "key", block_rows),
+        [*_BUCKET, *TILE],
+        partial(_screen_tiles, radius=radius),
+        "key long, table_no int, partners long",
+    )
+    return materialize(met.withColumn("table_no", F.col("table_no") + first))
+
+
 def _screen_tiles(batch: pa.RecordBatch, offsets: np.ndarray, radius: int) -> Iterator[Sequence]:
-    """The rows whose sketch is within ``radius`` bits of one that it meets in its tile."""
+    """The rows that meet sketches within ``radius`` bits in a tile, and the sum of those keys."""
     bits = np.unpackbits(Texts.of(batch["sketch"]).data).reshape(-1, SKETCH_BITS)
-    block, low, high = (batch[name].to_numpy() for name in ("block", *TILE))
+    key, block, low, high = (batch[name].to_numpy() for name in ("key", "block", *TILE))
     family = batch["family"].fill_null(-1).to_numpy()
     # A row without a family is one of its own, so that it doesn't meet itself.
     family = np.where(family < 0, ~np.arange(batch.num_rows), family)
-    suspect = np.zeros(batch.num_rows, bool)
+    suspect, partners = np.zeros(batch.num_rows, bool), np.zeros_like(key)
     for start, stop in zip(offsets, offsets[1:]):
         left, right = (start + np.flatnonzero(block[start:stop] == at[start]) for at in (low, high))
         one, other = (bits[side] * np.float32(2) - 1 for side in (left, right))
         close = (one @ other.T >= SKETCH_BITS - 2 * radius) & (family[left, None] != family[right])
-        suspect[left] |= close.any(axis=1)
-        suspect[right] |= close.any(axis=0)
-    yield batch["key"].filter(suspect), batch["table_no"].filter(suspect)
+        for own, others, meets in ((left, right, close), (right, left, close.T)):
+            found = meets.any(axis=1)
+            suspect[own], partners[own[found]] = found, meets[found] @ key[others]
+    yield key[suspect], batch["table_no"].filter(suspect), partners[suspect]
 
 
 def _crowd_centres(

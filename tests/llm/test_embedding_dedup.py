@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from hazeline.llm import queries
+from hazeline.llm import embedding_dedup, queries
 from hazeline.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
 from hazeline.session import small_frame
 from tests.llm.corpora import in_order, least_reachable, rows_of, stored, with_clashes
@@ -79,6 +79,23 @@ def test_lone_pairs_just_above_the_threshold_are_found_with_the_default_recall(s
     assert sum(found.values()) > 0.995 * sum(expected.values())
 
 
+def test_a_close_pair_is_compared_once_however_many_buckets_it_shares(spark, monkeypatch):
+    find_suspects, meetings = embedding_dedup._suspects, []
+
+    def watched(*arguments):
+        suspects = find_suspects(*arguments)
+        meetings.extend(len(row.meetings) for row in suspects.collect())
+        return suspects
+
+    monkeypatch.setattr(embedding_dedup, "_suspects", watched)
+    monkeypatch.setattr(embedding_dedup, "TABLES_AT_ONCE", 5)
+    chance = np.random.default_rng(4)
+    units = np.eye(32)
+    rows = list(enumerate(map(list, [*units, *turned(chance, units, 0.97)])))
+    assert rows_of(near_duplicate_vectors(vectors(spark, rows))) == brute_force(rows)
+    assert meetings == [1] * len(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
