@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import ALERT_FROM, advice, alert_level
 from hazeline.operators.cooldown import fired_events
+from hazeline.operators.joins import join_evenly
 from hazeline.storage.scratch import stage
 
 COOLDOWN_HOURS = 6
@@ -44,7 +45,7 @@ def new_alerts(waiting: DataFrame, order: Sequence[str], logged: DataFrame) -> D
     """
     silences = logged.groupBy(*ALERT_KEY).agg((F.max("ts") + COOLDOWN).alias("silent_until"))
     audible = (
-        waiting.join(silences, ALERT_KEY, "left")
+        join_evenly(waiting, silences, ALERT_KEY, order[-1])
         .where(F.isnull("silent_until") | (F.col("ts") > F.col("silent_until")))
         .select(*waiting.columns)
     )

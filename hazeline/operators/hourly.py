@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import COORDINATES, VALUES
 from hazeline.functions.times import calendar_fields, hour_start
+from hazeline.operators.joins import join_evenly
 from hazeline.operators.reshape import first_row, top_rows
 from hazeline.period import Period
 from hazeline.storage.scratch import stage
@@ -67,8 +68,11 @@ def as_feature_rows(readings: DataFrame, stations: DataFrame | None) -> DataFram
     rows = readings.withColumns({"obs_date": F.to_date("ts"), **calendar_fields(F.col("ts"))})
     if stations is None:
         return rows
-    # The network may be of any size: Spark broadcasts it if it is small and splits skew if not.
-    return rows.join(stations.select("station_id", *COORDINATES), "station_id", "left")
+    places = stations.select("station_id", *COORDINATES)
+    if "hour_start" in rows.columns:
+        # No station is crowded in an hourly series.
+        return rows.join(places, "station_id", "left")
+    return join_evenly(rows, places, ["station_id"], "ts")
 
 
 def current_hours(written: DataFrame) -> DataFrame:

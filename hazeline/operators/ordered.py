@@ -137,7 +137,7 @@ class OrderedGroups:
 
     def _cut_large_groups(self, frame: DataFrame) -> None:
         total = frame.count()
-        block_rows = _block_rows(frame, total)
+        block_rows = rows_per_block(frame, total)
         if total <= block_rows:
             return
         sampled = self._sample_cuts(frame, min(1.0, SAMPLES_PER_BLOCK / block_rows))
@@ -216,7 +216,8 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _block_rows(frame: DataFrame, total: int) -> int:
+def rows_per_block(frame: DataFrame, total: int) -> int:
+    """A block size that balances the tasks and keeps ``total`` rows within ``MAX_BLOCKS``."""
     settings = frame.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     balanced = min(total // (BLOCKS_PER_PARTITION * partitions), PREFERRED_BLOCK)

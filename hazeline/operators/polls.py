@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import COORDINATES, POLLUTANTS, VALUES, WEATHER
 from hazeline.functions.values import DEFAULTS, all_present, missing_names
+from hazeline.operators.joins import join_evenly
 
 _READING = ("station_id", "ts", *VALUES)
 
@@ -20,7 +21,7 @@ def with_station(answers: DataFrame, stations: DataFrame) -> DataFrame:
     feed = F.col("station.feed")
     known = stations.select("station_id", F.struct("feed", *details).alias("station"))
     return (
-        answers.join(known, "station_id", "left")
+        join_evenly(answers, known, ["station_id"], "poll_id")
         .withColumns({name: F.coalesce(name, f"station.{name}") for name in details})
         .withColumn("uses_feed", feed.isNotNull() & (feed != "") & ~feed.startswith("geo:"))
         .drop("station")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.columns import LAGS, MEASURES, SPANS, VALUES
 from hazeline.functions.aggregates import regression_metrics
 from hazeline.functions.values import count_true
+from hazeline.operators.joins import join_evenly
 from hazeline.operators.ordered import OrderedGroups, nearest_value
 from hazeline.operators.quantiles import MEDIAN, column_medians, station_quantiles
 from hazeline.operators.reshape import fill_nulls
@@ -75,7 +76,7 @@ def fill_with_medians(readings: DataFrame) -> DataFrame:
     medians = stage(by_measure.groupBy("station_id").agg(*per_measure))
     network = column_medians(readings, MEASURES)
     return (
-        readings.join(medians, "station_id", "left")
+        join_evenly(readings, medians, ["station_id"], "reading_id")
         .withColumns({m: F.coalesce(m, f"median_{m}", F.lit(network.get(m))) for m in MEASURES})
         .select(*readings.columns)
     )

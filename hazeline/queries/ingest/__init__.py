@@ -29,12 +29,11 @@ def current_air_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The answers of the stations' own monitors as readings with a checked AQI, one per poll."""
-    answers = feed_answers(inputs.table(spark, folder, "feed_polls")).where("usable")
+    answers = feed_answers(inputs.table(spark, folder, "feed_polls")).where("usable").distinct()
     return (
         polls.with_station(answers, inputs.table(spark, folder, "stations"))
         .withColumnRenamed("fetched_at", "ts")
         .select("poll_id", "station_id", "ts", *VALUES, "station_name", *COORDINATES)
-        .distinct()
     )
 
 

@@ -78,3 +78,11 @@ def small_blocks(spark) -> Iterator[None]:
     spark.conf.set(BLOCK_ROWS_SETTING, "100")
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture
+def large_tables(spark) -> Iterator[None]:
+    """Take every table for too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

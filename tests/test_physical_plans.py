@@ -59,13 +59,6 @@ def test_each_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-@pytest.fixture
-def large_tables(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("name", ["feature_rows", "source_fallback", "median_impute"])
 def test_tables_that_grow_are_never_broadcast_by_force(large_tables, plan_of, name):
     assert "Broadcast" not in plan_of(name)
