@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_start
-from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, hourly_series
+from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, current_hours, hourly_series
 from hazeline.operators.polls import accepted_readings, poll_statuses, resolve_polls
 from hazeline.operators.quality import validate
 from hazeline.operators.reshape import first_row
 from hazeline.plans.runs import JobFailed, Run, tracked_run
-from hazeline.session import side_by_side, union_all
+from hazeline.session import side_by_side, small_frame, union_all
 from hazeline.sources.polls import poll_answers
 from hazeline.sources.tables import Landing
 from hazeline.storage.scratch import stage
@@ -148,10 +148,29 @@ def run_hourly_ingest(warehouse: Warehouse, landing: Landing, dry_run: bool = Fa
                 raise JobFailed("every reading lacks a required value")
         if not dry_run:
             with run.step("storage"):
-                run.note(total_records=warehouse.features.read().count())
+                run.note(total_records=count_stored_hours(warehouse))
     return run
 
 
+def count_stored_hours(warehouse: Warehouse) -> int:
+    """The rows of the feature store. Only days written to since their last count are read."""
+    written, counts = warehouse.features.written(), warehouse.day_counts
+    # This needs only the names of the folders and the footers of their files.
+    loads = written.groupBy(F.col("on_date").alias("day"), "load_id").count()
+    states = loads.groupBy("day").agg(
+        F.max("load_id").alias("last_load"), F.sum("count").alias("written_rows")
+    )
+    days = states.join(counts.read(), states.columns, "left").collect()
+    changed = [row for row in days if row.records is None]
+    recounted = Counter()
+    if changed:
+        hours = current_hours(written.where(F.col("on_date").isin([row.day for row in changed])))
+        recounted.update(dict(hours.groupBy("on_date").count().collect()))
+        fresh = [row.asDict() | {"records": recounted[row.day]} for row in changed]
+        counts.append(small_frame(warehouse.spark, counts.schema, fresh).coalesce(1))
+    return recounted.total() + sum(row.records or 0 for row in days)
+
+
 def _tally(polls: DataFrame) -> dict[str, int]:
     counts = poll_statuses(polls).agg(
         F.count("*").alias("polls"),

@@ -72,6 +72,10 @@ class Warehouse:
         current_hours,
         on_date="to_date(hour_start)",
     )
+    # The hours that a day of the store held, after so many rows had been written by that load.
+    day_counts = _Stored(
+        "day string, last_load string, written_rows bigint, records bigint", latest_per("day")
+    )
     valid_readings = _Stored(SCHEMAS["readings"])
     rejected_readings = _Stored(f"{SCHEMAS['readings']}, missing_fields array<string>")
 

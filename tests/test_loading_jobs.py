@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.period import Period
 from hazeline.plans.alerting import run_alert_monitor
 from hazeline.plans.backfill import run_backfill
-from hazeline.plans.ingest import POLL_TABLES, load_readings, run_hourly_ingest
+from hazeline.plans.ingest import POLL_TABLES, count_stored_hours, load_readings, run_hourly_ingest
 from hazeline.plans.runs import JobFailed
 from hazeline.plans.station_models import register_versions
 from hazeline.sources.tables import Landing
@@ -34,6 +34,19 @@ def test_the_store_reads_only_the_days_of_a_period(inbox, warehouse, capsys):
     assert re.search(r"PartitionFilters: .*on_date\S* >= 2025-02-21", capsys.readouterr().out)
 
 
+def test_counting_the_store_reads_only_the_days_that_changed(inbox, warehouse):
+    assert count_stored_hours(warehouse) == 0
+    inbox.land(readings=[reading(n, at(days=n)) for n in range(5)])
+    load_readings(warehouse, inbox.read("readings"))
+    assert count_stored_hours(warehouse) == 5
+    inbox.land(readings=[reading(10, at(days=1)), reading(11, at(days=1, hours=1))])
+    load_readings(warehouse, inbox.read("readings"))
+    assert count_stored_hours(warehouse) == count_stored_hours(warehouse) == 6
+    assert warehouse.day_counts.written().count() == 5 + 1
+    warehouse.features.replace(warehouse.features.read().where("reading_id >= 10"))
+    assert count_stored_hours(warehouse) == 2
+
+
 @pytest.fixture
 def polled(inbox):
     inbox.land(
