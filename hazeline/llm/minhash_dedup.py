@@ -124,9 +124,10 @@ def near_duplicate_documents(
     originals = with_original.where(F.coalesce("original", "doc_id") == F.col("doc_id"))
     signed = materialize(originals.select("doc_id", "signature", "weight").distinct())
     members = shared_keys(signed, index)
-    # All texts are shuffled once, to pick the few that both passes of confirmation draw on.
+    # All texts are shuffled once, to pick the few that both passes of confirmation draw on. The
+    # repeats of a row go here, as they would all land in the same units of work.
     suspects = members.select("doc_id").distinct().hint("merge")
-    candidates = materialize(texts.join(suspects, "doc_id", "left_semi"))
+    candidates = materialize(texts.join(suspects, "doc_id", "left_semi").distinct())
 
     def links(buckets: DataFrame, once: bool) -> DataFrame:
         units = close_pairs(buckets.join(signed, "doc_id"), index, block_weight, once=once)
@@ -197,7 +198,9 @@ def _confirmed(texts: DataFrame, units: DataFrame, resemblance: Resemblance) ->
             found.append(doc_id[np.stack([np.full_like(linked, row), linked])])
         yield stars(*np.hstack(found))
 
-    return map_groups(texts.join(units, "doc_id"), UNIT, confirm, EDGE)
+    # Which edges span a group depends on the batches. Unless they are written, a retried task
+    # could hand a later shuffle parts of two different sets, which together span less.
+    return materialize(map_groups(texts.join(units, "doc_id"), UNIT, confirm, EDGE))
 
 
 def _partner_rows(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -122,3 +122,17 @@ def test_odd_rows_match_brute_force(spark):
 def test_the_query_matches_brute_force(spark, corpus_folder):
     expected = brute_force(stored(corpus_folder, "documents", "doc_id", "text"))
     assert rows_of(queries.minhash_duplicates(spark, corpus_folder)) == expected
+
+
+def test_the_repeats_of_a_row_are_confirmed_once(spark, monkeypatch):
+    confirm, compared = minhash_dedup._confirmed, []
+
+    def watched(texts, *arguments):
+        compared.append(texts.count())
+        return confirm(texts, *arguments)
+
+    monkeypatch.setattr(minhash_dedup, "_confirmed", watched)
+    text = " ".join(words(1, 200))
+    found = near_duplicate_documents(documents(spark, [(1, text), (2, f"{text} more")] * 500))
+    assert rows_of(found, "doc_id", "component_id") == [(1, 1)] * 500 + [(2, 1)] * 500
+    assert compared == [2]
