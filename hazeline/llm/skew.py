@@ -14,13 +14,14 @@ MIN_SALTED_ROWS = 100
 TILE = ("low_block", "high_block")
 
 
-def _fits_broadcast(rows: DataFrame, count: int) -> bool:
+def fits_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether ``count`` narrow rows are few enough for the session of ``rows`` to broadcast."""
     return count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if they hold few narrow records; ``count`` is their number."""
-    return F.broadcast(rows) if _fits_broadcast(rows, count) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, count) else rows
 
 
 def join_groups(
@@ -38,7 +39,7 @@ def join_groups(
     share = max(MIN_SALTED_ROWS, total // (4 * partitions) + 1)
     if largest <= share:
         return rows.join(groups, keys, how)
-    if _fits_broadcast(groups, count):
+    if fits_broadcast(groups, count):
         return rows.join(F.broadcast(groups), keys, how)
     hot = groups.where(F.col("size") > share)
     hot = F.broadcast(hot.select(*keys, F.ceil(F.col("size") / share).alias("salts")))

@@ -1,15 +1,43 @@
-"""Marking the documents that someone has vouched for."""
+"""Marking the documents that someone has vouched for, without shuffling all the others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.skew import broadcast_if_small
+from hazeline.llm.skew import fits_broadcast
+from hazeline.llm.staging import materialize
+from hazeline.session import union_all
+
+# The Bloom filter has at most this many 64-bit words, which bounds its broadcast. With more ids
+# than they are meant for, it lets more strangers through to the exact join.
+FILTER_WORDS = 1 << 21
+IDS_PER_WORD = 4
+BITS_PER_ID = 4
 
 
 def texts_with_trust(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Each row's ``text``, and as ``trusted`` whether its ``doc_id`` is among the given ones."""
-    ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(
-        broadcast_if_small(ids, trusted.count()), "doc_id", "left"
-    )
+    """Each row's ``text``, and as ``trusted`` whether its ``doc_id`` is among the given ones.
+
+    A short list of ids is broadcast. With a long one, only texts whose id passes a Bloom filter
+    are shuffled to meet it. A null id is never trusted.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    texts, count = docs.select(doc_id, "text"), trusted.count()
+    ids = trusted.select(doc_id).distinct().withColumn("trusted", F.lit(True))
+    if fits_broadcast(ids, count):
+        marked = texts.join(F.broadcast(ids), "doc_id", "left")
+    else:
+        likely, others = screen_by_id(texts, ids, count)
+        marked = union_all([likely.join(ids, "doc_id", "left"), others])
     return marked.select("text", F.col("trusted").isNotNull().alias("trusted"))
+
+
+def screen_by_id(rows: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be one of about ``count`` ids, and those where it can't be."""
+    words = min(FILTER_WORDS, count // IDS_PER_WORD + 1)
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(words)).alias("word")
+    bits = (f"shiftleft(1L, hash(doc_id, {bit}) & 63)" for bit in range(BITS_PER_ID))
+    mask = F.expr(" | ".join(bits))
+    bloom_filter = materialize(ids.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    probed = rows.select("*", word).join(F.broadcast(bloom_filter), "word", "left")
+    passes = F.isnotnull("doc_id") & mask.bitwiseAND(F.col("bits")).eqNullSafe(mask)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
