@@ -31,7 +31,7 @@ _SPANS = f"{ADDRESS_SCHEMA}, key_high long, key_low long, start int, stop int"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """The span that starts at a sentence is the shortest run of ``sentences`` with ``min_words``.
+    """A span is any run of at least ``sentences`` sentences and ``min_words`` words.
 
     Without that minimum, runs like "Yes. No. Why?" would repeat by chance. A run that has reached
     ``enough_words`` is a span even with fewer sentences, so that long sentences aren't missed.
@@ -88,18 +88,35 @@ def _sentences(texts: Texts) -> tuple[Spans, np.ndarray]:
     return Spans(data, words.starts[cuts[:-1]], words.ends[cuts[1:] - 1], offsets), cuts
 
 
+def _covering_spans(
+    offsets: np.ndarray, words_before: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of sentences that need hashing for every repeated span to be cut whole.
+
+    They are the spans of ``rule.sentences``, the shortest span that starts and the shortest that
+    ends at each sentence, and the spans of two, which cover the gap between long sentences. Any
+    other span is the union of two overlapping shorter ones, which repeat wherever it does.
+    """
+    at = np.arange(offsets[-1])
+    with_min, with_enough = (
+        np.searchsorted(words_before, words_before[:-1] + words)
+        for words in (rule.min_words, rule.enough_words)
+    )
+    least_stop = np.clip(at + rule.sentences, with_min, with_enough)
+    last_start = np.searchsorted(least_stop, at + 1, side="right") - 1
+    stops = (np.maximum(least_stop, at + length) for length in (1, 2, rule.sentences))
+    first, stop = np.concatenate([at, at, at, last_start]), np.concatenate([*stops, at + 1])
+    in_text = (first >= 0) & (stop <= offsets[owners(offsets)[first] + 1])
+    # In order and each once, or a span would be taken for a repeat of a later one or of itself.
+    return np.divmod(np.unique((first * len(words_before) + stop)[in_text]), len(words_before))
+
+
 def _hash_spans(batches: Batches, rule: SpanRule) -> Iterator[Sequence]:
-    """All spans with their keys. A span that repeats one of its own text needs no key."""
+    """The covering spans with their keys. A span that repeats one of its own text needs no key."""
     for rows, texts in (chunk for batch in batches for chunk in text_chunks(batch)):
         sentences, words_before = _sentences(texts)
-        text = owners(sentences.offsets)
-        with_min, with_enough = (
-            np.searchsorted(words_before, words_before[:-1] + words)
-            for words in (rule.min_words, rule.enough_words)
-        )
-        stop = np.clip(np.arange(len(text)) + rule.sentences, with_min, with_enough)
-        first = np.flatnonzero(stop <= sentences.offsets[text + 1])
-        stop, text = stop[first], text[first]
+        first, stop = _covering_spans(sentences.offsets, words_before, rule)
+        text = owners(sentences.offsets)[first]
         keys = [
             hash_ranges(sentences.hashes(seed).view(np.uint8), 8 * first, 8 * stop)
             for seed in range(len(_KEY))

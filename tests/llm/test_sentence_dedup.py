@@ -1,26 +1,29 @@
+import random
 import re
 
+import pytest
+
 from hazeline.llm import queries
 from hazeline.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from tests.llm.corpora import documents, in_order, odd_documents, prose, rows_of, stored
 
 
 def brute_force(rows, rule=SpanRule()):
-    """The words that remain of each document."""
-    seen, remaining = set(), {}
+    """The words that remain of each document when runs of every length are compared."""
+    seen, remaining = {}, {}
     for doc_id, text in sorted(rows):
         parts = re.split(r"""\n|(?<=[.!?])\s|(?<=[.!?]["')\]])\s""", text, flags=re.ASCII)
         sentences, gone = [part.strip() for part in parts if part.strip()], set()
         for first in range(len(sentences)):
-            count = 0
+            count, run = 0, None
             for stop in range(first + 1, len(sentences) + 1):
                 count += len(sentences[stop - 1].split())
                 needed = rule.min_words if stop - first >= rule.sentences else rule.enough_words
-                if count >= needed:
-                    if (span := tuple(sentences[first:stop])) in seen:
-                        gone.update(range(first, stop))
-                    seen.add(span)
-                    break
+                # Runs are numbered, so that a long one takes no more room than a short one.
+                longer = (run, sentences[stop - 1])
+                if count >= needed and longer in seen:
+                    gone.update(range(first, stop))
+                run = seen.setdefault(longer, len(seen))
         kept = (sentence for at, sentence in enumerate(sentences) if at not in gone)
         remaining[doc_id] = " ".join(kept).split()
     return remaining
@@ -30,6 +33,10 @@ def cleaned(spark, rows):
     return rows_of(remove_repeated_sentences(documents(spark, rows)), "doc_id", "text")
 
 
+def sentences_of(seed, *lengths):
+    return [prose(100 * seed + at, 1, length) for at, length in enumerate(lengths)]
+
+
 def test_only_later_occurrences_go_and_line_breaks_stay(spark):
     passage, own, long_sentence = prose(1, 6), prose(2, 4), prose(3, 1, 55)
     cases = {
@@ -48,6 +55,32 @@ def test_only_later_occurrences_go_and_line_breaks_stay(spark):
     assert dict(found) == {i: text if left is None else left for i, (text, left) in cases.items()}
 
 
+def test_a_copied_passage_goes_whole_and_in_one_cut(spark):
+    shapes = [(45, 17, 12), (45, 3), (3, 45, 3), (25, 2, 2, 2, 2, 2), (45, 1, 1, 1), (35, 35)]
+    rows, expected = [], []
+    for seed, lengths in enumerate(shapes):
+        passage = " ".join(sentences_of(seed, *lengths))
+        size, at = len(passage.encode()), len(rows)
+        rows += [(at, passage), (at + 1, passage), (at + 2, f"A. {passage} B.")]
+        expected += [(at, passage, []), (at + 1, "", [(0, size)])]
+        expected += [(at + 2, "A. B.", [(3, 3 + size)])]
+    cut = remove_repeated_sentences(documents(spark, rows))
+    assert rows_of(cut, "doc_id", "text", "removed") == in_order(expected)
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(1, 8, 8), SpanRule(5, 10, 50)], ids=repr)
+def test_sentences_of_uneven_length_match_brute_force(spark, at_scale, rule):
+    chance = random.Random(0)
+    pool = sentences_of(0, *chance.choices([1, 2, 5, 9, 10, 12, 17, 19, 29, 30, 45], k=400))
+    rows = []
+    for doc_id in range(150):
+        starts = chance.choices(chance.sample(range(len(pool)), 3), k=chance.randint(1, 4))
+        pieces = (" ".join(pool[at : at + chance.randint(1, 8)]) for at in starts)
+        rows.append((doc_id, "\n".join(pieces)))
+    found = remove_repeated_sentences(documents(spark, rows), rule).collect()
+    assert {row.doc_id: row.text.split() for row in found} == brute_force(rows, rule)
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, at_scale):
     rows = [(i, f"{prose(i, 3)} {prose(-1000, 6) if i % 5 else ''} End {i}.") for i in range(400)]
     found = {doc_id: text.split() for doc_id, text in cleaned(spark, rows)}
