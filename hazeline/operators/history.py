@@ -34,10 +34,12 @@ class Chunk(NamedTuple):
 def history_records(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Complete readings from air and weather hours, deriving or defaulting what is missing."""
     same_hour = ["request_id", "time_text"]
+    # Spark sizes the hours by their compressed answers and would broadcast millions of them.
+    lookup = weather.select(*same_hour, *WEATHER).hint("merge")
     merged = (
         complete_pair(air.withColumnRenamed("us_aqi", "aqi"))
         .withColumn("co", F.col("co_ug") / MICROGRAMS_PER_MILLIGRAM)
-        .join(weather.select(*same_hour, *WEATHER), same_hour, "left")
+        .join(lookup, same_hour, "left")
     )
     return repair(merged, check_ranges=False).select(
         "request_id", "list_index", "station_id", "ts", *VALUES
