@@ -86,7 +86,8 @@ class Table:
             covered = [rows[key].eqNullSafe(known[key]) for key in keys]
             if rising:
                 covered.append(rows[rising] <= known[rising])
-            rows = rows.join(known, covered, "left_anti")
+            # Stored keys take far more memory than their share of the files suggests to Spark.
+            rows = rows.join(known.hint("merge"), covered, "left_anti")
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:

@@ -67,3 +67,7 @@ def test_a_backfill_broadcasts_no_hours(plans_of):
 
 def test_unpacked_weather_is_not_broadcast_however_small_its_files(plans_of):
     assert "Broadcast" not in plans_of("history_merge_weather")
+
+
+def test_the_serving_run_broadcasts_no_hours(plans_of):
+    assert not re.search(BROADCAST_HOURS, plans_of("landing_to_dashboard"))
