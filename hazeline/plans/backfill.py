@@ -53,7 +53,8 @@ def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
         .when(F.col("existed"), "updated")
         .otherwise("inserted")
     )
-    existing = before.select(*HOUR_KEY, F.lit(True).alias("existed"))
+    # The keys of a store look small enough to broadcast long after they have ceased to be.
+    existing = before.select(*HOUR_KEY, F.lit(True).alias("existed")).hint("merge")
     return after.join(existing, list(HOUR_KEY), "left").withColumn("outcome", outcome)
 
 

@@ -71,3 +71,7 @@ def test_unpacked_weather_is_not_broadcast_however_small_its_files(plans_of):
 
 def test_the_serving_run_broadcasts_no_hours(plans_of):
     assert not re.search(BROADCAST_HOURS, plans_of("landing_to_dashboard"))
+
+
+def test_a_merging_backfill_broadcasts_no_hours(plans_of):
+    assert not re.search(BROADCAST_HOURS, plans_of("history_backfill_merge"))
