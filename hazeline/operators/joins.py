@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ordered import rows_per_block
+from hazeline.operators.partitions import estimated_bytes
 from hazeline.storage.scratch import stage
 
 
@@ -38,6 +39,5 @@ def join_evenly(
 
 def _is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's bytes is within its threshold for broadcasts."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -75,3 +75,7 @@ def test_the_serving_run_broadcasts_no_hours(plans_of):
 
 def test_a_merging_backfill_broadcasts_no_hours(plans_of):
     assert not re.search(BROADCAST_HOURS, plans_of("history_backfill_merge"))
+
+
+def test_a_range_of_hours_is_read_in_bounded_tasks(task_sizes):
+    assert max(task_sizes("feature_range_read")) < 1.5 * TASK_ROWS
