@@ -79,3 +79,7 @@ def test_a_merging_backfill_broadcasts_no_hours(plans_of):
 
 def test_a_range_of_hours_is_read_in_bounded_tasks(task_sizes):
     assert max(task_sizes("feature_range_read")) < 1.5 * TASK_ROWS
+
+
+def test_the_store_is_resolved_in_bounded_tasks(task_sizes):
+    assert max(task_sizes("hourly_upsert")) < 1.5 * TASK_ROWS
