@@ -83,3 +83,8 @@ def test_a_range_of_hours_is_read_in_bounded_tasks(task_sizes):
 
 def test_the_store_is_resolved_in_bounded_tasks(task_sizes):
     assert max(task_sizes("hourly_upsert")) < 1.5 * TASK_ROWS
+
+
+def test_the_hourly_ingest_spreads_its_load_and_its_store(plans_of, shrink_tasks):
+    shrink_tasks()
+    assert len(re.findall(SPREAD_HOURS, plans_of("hourly_ingest"))) == 2
