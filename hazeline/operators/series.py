@@ -11,6 +11,7 @@ from hazeline.functions.aggregates import regression_metrics
 from hazeline.functions.values import count_true
 from hazeline.operators.joins import join_evenly
 from hazeline.operators.ordered import OrderedGroups, nearest_value
+from hazeline.operators.partitions import in_bounded_tasks
 from hazeline.operators.quantiles import MEDIAN, column_medians, station_quantiles
 from hazeline.operators.reshape import fill_nulls
 from hazeline.storage.scratch import stage
@@ -87,7 +88,8 @@ def wide_features(hours: DataFrame) -> DataFrame:
     window = along_hours()
     filled = {name: nearest_value(name, window) for name in MEASURES}
     derived = filled | lag_columns(window) | rolling_columns(window)
-    wide = hours.select("station_id", "ts", *VALUES).withColumns(derived)
+    series = in_bounded_tasks(hours.select("station_id", "ts", *VALUES), ["station_id"])
+    wide = series.withColumns(derived)
     return fill_nulls(wide, dict.fromkeys(("aqi", *derived), 0))
 
 
