@@ -93,3 +93,8 @@ def test_the_hourly_ingest_spreads_its_load_and_its_store(plans_of, shrink_tasks
 def test_wide_features_take_more_tasks_for_more_hours(task_sizes, plans_of):
     assert len(task_sizes("wide_feature_table")) > 1
     assert plans_of("wide_feature_table").count("REPARTITION_BY_NUM") == 2
+
+
+def test_the_weekly_report_spreads_its_year_of_readings(plans_of, shrink_tasks):
+    shrink_tasks()
+    assert re.search(SPREAD_HOURS, plans_of("weekly_eda_report"))
