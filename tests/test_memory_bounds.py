@@ -98,3 +98,7 @@ def test_wide_features_take_more_tasks_for_more_hours(task_sizes, plans_of):
 def test_the_weekly_report_spreads_its_year_of_readings(plans_of, shrink_tasks):
     shrink_tasks()
     assert re.search(SPREAD_HOURS, plans_of("weekly_eda_report"))
+
+
+def test_last_arrivals_are_picked_in_bounded_tasks(task_sizes):
+    assert max(task_sizes("dedup_last_arrival")) < 1.5 * TASK_ROWS
