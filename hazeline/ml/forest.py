@@ -33,17 +33,29 @@ class Forest:
         self.cover = self._column("cover")
         self.roots = np.flatnonzero(self._column("node_no") == 0)
         self.children = np.column_stack([self._places("left_no"), self._places("right_no")])
+        self.depths = [self._depth(root) for root in self.roots]
 
     def outputs(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the value of the leaf that each row reaches."""
-        cells, children = np.ravel(inputs), self.children.ravel()
-        row_starts = np.arange(len(inputs)) * inputs.shape[1]
-        for root in self.roots:
+        cells, children = np.ravel(inputs, order="F"), self.children.ravel()
+        rows, column_starts = np.arange(len(inputs)), self.feature * len(inputs)
+        for root, depth in zip(self.roots, self.depths):
             node = np.full(len(inputs), root)
-            while not self.is_leaf[node].all():
-                goes_right = cells[row_starts + self.feature[node]] > self.threshold[node]
-                node = children[2 * node + goes_right]
-            yield self.value[node]
+            for _ in range(depth):
+                places = column_starts.take(node)
+                places += rows
+                goes_right = cells.take(places) > self.threshold.take(node)
+                node += node
+                node += goes_right
+                node = children.take(node)
+            yield self.value.take(node)
+
+    def _depth(self, root: int) -> int:
+        """The splits on the longest path from ``root`` to a leaf."""
+        depth, level = 0, np.array([root])
+        while len(inner := level[~self.is_leaf[level]]):
+            depth, level = depth + 1, np.unique(self.children[inner])
+        return depth
 
     def _column(self, name: str) -> np.ndarray:
         return self.nodes[name].fill_null(0).to_numpy()
