@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ordered import rows_per_block
-from hazeline.operators.partitions import estimated_bytes
+from hazeline.operators.partitions import estimated_bytes, in_bounded_tasks
 from hazeline.storage.scratch import stage
 
 
@@ -37,6 +37,12 @@ def join_evenly(
     return dealt.join(copied, [*keys, "share"], "left").drop("share")
 
 
+def join_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows``, of which no key has many, with ``table`` in tasks of bounded size."""
+    spread = rows if _is_broadcast(table) else in_bounded_tasks(rows, keys)
+    return spread.join(table, list(keys), "left")
+
+
 def _is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's bytes is within its threshold for broadcasts."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()

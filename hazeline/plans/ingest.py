@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_start
 from hazeline.operators.hourly import HOUR_KEY, as_feature_rows, current_hours, hourly_series
+from hazeline.operators.partitions import in_bounded_tasks
 from hazeline.operators.polls import accepted_readings, poll_statuses, resolve_polls
 from hazeline.operators.quality import validate
 from hazeline.operators.reshape import first_row
@@ -89,11 +90,12 @@ def ingest_polls(runner: StreamRunner, run_id: str = "stream") -> Counter:
 
     def handle(batch: DataFrame) -> None:
         stations = runner.landing.read("stations")
-        arrived = stage(batch.distinct())
+        # Staged answers can be counted without being parsed a second time.
+        arrived = stage(in_bounded_tasks(stage(batch), ["poll_id"]).distinct())
         nothing_earlier = warehouse.poll_answers.is_new()
         warehouse.poll_answers.append_new(arrived, ["poll_id", "kind"])
         if nothing_earlier:
-            polls = stage(resolve_polls(arrived, stations))
+            polls = stage(resolve_polls(in_bounded_tasks(arrived, ["poll_id"]), stations))
             rows = polled_hours(polls)
         else:
             polls, rows = _decide_again(warehouse, arrived, stations)

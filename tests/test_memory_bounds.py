@@ -102,3 +102,12 @@ def test_the_weekly_report_spreads_its_year_of_readings(plans_of, shrink_tasks):
 
 def test_last_arrivals_are_picked_in_bounded_tasks(task_sizes):
     assert max(task_sizes("dedup_last_arrival")) < 1.5 * TASK_ROWS
+
+
+def test_the_ingest_spreads_answers_and_station_joins(run, plans_of, shrink_tasks, large_tables):
+    wanted = run("hourly_ingest")
+    shrink_tasks()
+    plans = plans_of("hourly_ingest")
+    for key in ("station_id", "poll_id"):
+        assert re.search(rf"hashpartitioning\({key}\S+ \d+\), REPARTITION_BY_NUM", plans)
+    assert_same_rows(run("hourly_ingest"), wanted)
