@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ordered import OrderedGroups, split_by_size
+from hazeline.operators.partitions import shuffled_by
 from hazeline.operators.reshape import melt
 from hazeline.storage.scratch import stage
 
@@ -118,7 +119,7 @@ def _gathered_quantiles(
     per_column = [F.percentile(name, list(levels.values())) for name in columns]
     # Rows are smaller than the partial results that they would make, so they are shuffled first.
     return (
-        small_stations.repartition("station_id")
+        shuffled_by(small_stations, ["station_id"])
         .groupBy("station_id")
         .agg(F.posexplode(F.array(*per_column)).alias("column_no", "found"))
         .where(F.isnotnull("found"))

@@ -11,6 +11,7 @@ from hazeline.columns import VALUES
 from hazeline.functions.aqi import CATEGORY_LIMITS
 from hazeline.operators import distributions, trends
 from hazeline.operators.hourly import HourSource
+from hazeline.operators.partitions import in_bounded_tasks
 from hazeline.period import Period
 from hazeline.plans.runs import tracked_run
 from hazeline.session import side_by_side, union_all
@@ -49,7 +50,9 @@ def run_exploration(
         report = warehouse.report(run.job, run.run_id)
         run.note(folder=report.folder)
         period = Period.ending(as_of, days)
-        year = stage(hours(period).select("station_id", "ts", "reading_id", *VALUES))
+        scattered = hours(period).select("station_id", "ts", "reading_id", *VALUES)
+        # With each station's hours in one file, a task that sums them up holds few groups.
+        year = stage(in_bounded_tasks(scattered, ["station_id"]))
         written = side_by_side(
             warehouse.spark, lambda name: report.table(name, _TABLES[name](year)), _TABLES
         )

@@ -111,3 +111,12 @@ def test_the_ingest_spreads_answers_and_station_joins(run, plans_of, shrink_task
     for key in ("station_id", "poll_id"):
         assert re.search(rf"hashpartitioning\({key}\S+ \d+\), REPARTITION_BY_NUM", plans)
     assert_same_rows(run("hourly_ingest"), wanted)
+
+
+def test_the_weekly_report_sorts_and_ranks_in_bounded_tasks(run, plans_of, shrink_tasks):
+    wanted = run("weekly_eda_report")
+    shrink_tasks()
+    plans = plans_of("weekly_eda_report")
+    assert "REPARTITION_BY_COL" not in plans
+    assert len(re.findall(r"hashpartitioning\(station_id\S+ \d+\), REPARTITION_BY_NUM", plans)) == 4
+    assert_same_rows(run("weekly_eda_report"), wanted)
