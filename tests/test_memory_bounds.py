@@ -113,10 +113,11 @@ def test_the_ingest_spreads_answers_and_station_joins(run, plans_of, shrink_task
     assert_same_rows(run("hourly_ingest"), wanted)
 
 
-def test_the_weekly_report_sorts_and_ranks_in_bounded_tasks(run, plans_of, shrink_tasks):
+def test_the_weekly_report_sorts_and_ranks_in_bounded_tasks(run, shrink_tasks, request):
     wanted = run("weekly_eda_report")
     shrink_tasks()
-    plans = plans_of("weekly_eda_report")
+    # Plans are recorded only from here on, without those of the unshrunk run.
+    plans = request.getfixturevalue("plans_of")("weekly_eda_report")
     assert "REPARTITION_BY_COL" not in plans
     assert len(re.findall(r"hashpartitioning\(station_id\S+ \d+\), REPARTITION_BY_NUM", plans)) == 4
     assert_same_rows(run("weekly_eda_report"), wanted)
