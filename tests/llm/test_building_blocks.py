@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from hazeline.llm.arrays import HashIndex
 from hazeline.llm.components import connected_components, stars
 from hazeline.llm.skew import TILE, join_groups, tiles
 from hazeline.llm.staging import materialize
+from hazeline.llm.tasks import SMALL_BATCHES, small_batches
 from hazeline.session import small_frame
 from tests.llm.corpora import as_texts, least_reachable, rows_of
 
@@ -47,6 +49,15 @@ def test_components_of_a_long_chain_and_a_hub_across_partitions(spark, at_scale)
     assert dict(rows_of(found)) == least_reachable(links)
 
 
+def test_small_batches_keep_the_sessions_own_sizes_and_end_with_their_block(spark):
+    session, (own, other) = spark.newSession(), SMALL_BATCHES
+    session.conf.set(own, "7")
+    with pytest.raises(InterruptedError), small_batches(session):
+        assert [session.conf.get(name) for name in (own, other)] == ["7", SMALL_BATCHES[other]]
+        raise InterruptedError
+    assert [session.conf.get(name, None) for name in (own, other)] == ["7", None]
+
+
 def test_a_hot_key_is_joined_in_many_partitions(spark, at_scale):
     rows = spark.range(9000).withColumn("key", F.greatest("id", F.lit(5999)))
     groups = materialize(rows.groupBy("key").agg(F.count("*").alias("size")))

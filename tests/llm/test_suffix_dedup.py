@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm import queries, suffix_sort
+from hazeline.llm import queries, suffix_dedup, suffix_sort
 from hazeline.llm.anchors import Sampling, without_periodic
 from hazeline.llm.suffix_dedup import remove_repeated_bytes
 from hazeline.llm.suffix_sort import Suffixes, sort_suffixes
@@ -94,6 +94,26 @@ def test_odd_rows_match_brute_force(spark):
     assert removed_from(spark, rows, 400) == in_order(brute_force(rows, 400))
 
 
+def test_long_texts_are_searched_whole_in_small_batches(spark, tmp_path, monkeypatch):
+    # Made-up texts of random digits. The last is longer than a batch and ends as the first begins.
+    chance = random.Random(0)
+    texts = [chance.randbytes(size).hex() for size in [*[50_000] * 100, 1_200_000]]
+    rows = list(enumerate([*texts[:-1], texts[-1] + texts[0][:500]]))
+    documents(spark, rows).coalesce(1).write.parquet(path := str(tmp_path / "documents"))
+    text_chunks = suffix_dedup.text_chunks
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted_chunks(batch):
+        (small if batch.nbytes < 5_000_000 else large).add(1)
+        return text_chunks(batch)
+
+    monkeypatch.setattr(suffix_dedup, "text_chunks", counted_chunks)
+    cut = remove_repeated_bytes(spark.read.parquet(path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in cut] == [500, *[0] * 99, 500]
+    assert [row.remaining.decode() for row in cut] == [texts[0][500:], *texts[1:]]
+    assert large.value == 0 < small.value
+
+
 def test_no_documents_give_no_rows(spark):
     assert removed_from(spark, [], 400) == []
 
